@@ -15,6 +15,12 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """Location of table ``name`` as a file-stream source: a glob that matches the
+    table's file or folder, since a stream source lists a directory for new files."""
+    return os.path.join(base_dir, f"[{name[0]}]{name[1:]}.parquet")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """A stored table by name; the format is a parameter, Parquet by default."""
     return spark.read.format(fmt).load(table_path(base_dir, name))
