@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from regflow.operators import cleaning, graph, profiling, quality, resolution, similarity, sketches
 from regflow.operators import history as H
+from regflow.plans.cleaning import clean_partners_sql
 from regflow.schemas import COMPANY_FIELDS, PARTNER_FIELDS
 from regflow.session import work_dir
 from regflow.sources import tables
@@ -86,3 +87,85 @@ def partner_churn(spark: SparkSession, base_dir: str, old: str = "2025-08", new:
 def partner_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid partner row of every release with the entity it resolves to."""
     return resolution.resolve(tables.partner_rows(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) of the jobs above with exact results, over views named
+# after the tables.
+
+_P08, _P09 = clean_partners_sql("2025-08"), clean_partners_sql(PARTNER_PERIOD)
+
+QUARANTINE_REPORT_SQL = """
+SELECT 'company' AS entity, period, rule, count(*) AS rows FROM (
+  SELECT period, 'key' AS rule FROM company_rows WHERE company_id IS NULL OR length(company_id) <> 8
+  UNION ALL SELECT period, 'name' FROM company_rows WHERE legal_name IS NULL) c GROUP BY period, rule
+UNION ALL
+SELECT 'partner', period, 'key', count(*) FROM partner_rows
+WHERE company_id IS NULL OR length(company_id) <> 8 GROUP BY period"""
+
+
+def _profile_sql(table: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, period, '{c}' AS column_name, count(*) AS rows,
+  count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(DISTINCT {c}) AS distinct_values,
+  CAST(min(length({c})) AS INTEGER) AS min_length, CAST(max(length({c})) AS INTEGER) AS max_length
+FROM {table} GROUP BY period""" for c in columns)
+
+
+COLUMN_PROFILE_SQL = _profile_sql("company_rows", COMPANY_FIELDS) + " UNION ALL " + _profile_sql(
+    "partner_rows", PARTNER_FIELDS)
+
+
+def _late_sql(table: str, entity: str) -> str:
+    return f"""
+SELECT '{entity}' AS entity, f.period, f.source_file, f.ingested_at, f.rows,
+  (SELECT count(DISTINCT company_id) FROM {table} r WHERE r.period = f.period AND r.source_file = f.source_file) AS keys,
+  (SELECT count(DISTINCT company_id) FROM {table} r WHERE r.period = f.period AND r.source_file = f.source_file
+     AND company_id IN (SELECT company_id FROM {table} o WHERE o.period = f.period AND o.source_file <> f.source_file)
+  ) AS overlapping_keys
+FROM (SELECT period, source_file, min(ingested_at) AS ingested_at, count(*) AS rows FROM {table}
+      GROUP BY period, source_file) f
+WHERE EXISTS (SELECT 1 FROM (SELECT period, min(ingested_at) AS first FROM {table} GROUP BY period) p
+              WHERE p.period > f.period AND f.ingested_at > p.first)"""
+
+
+LATE_ROWS_REPORT_SQL = _late_sql("company_rows", "company") + " UNION ALL " + _late_sql("partner_rows", "partner")
+
+DUPLICATE_PROFILE_SQL = """
+SELECT period, count(*) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT company_id, legal_name, legal_nature, officer_role, share_capital, size_code
+                         FROM company_rows r WHERE r.period = c.period) d) AS distinct_rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT company_id, legal_name, legal_nature, officer_role,
+                         share_capital, size_code FROM company_rows r WHERE r.period = c.period) d) AS repeated_rows,
+  (SELECT count(*) FROM (SELECT company_id FROM (SELECT DISTINCT company_id, legal_name, legal_nature, officer_role,
+                         share_capital, size_code FROM company_rows r WHERE r.period = c.period) d
+                         WHERE company_id IS NOT NULL GROUP BY company_id HAVING count(*) > 1) k) AS conflicting_keys
+FROM company_rows c GROUP BY period"""
+
+HEAVY_HITTER_KEYS_SQL = """
+SELECT company_id, CAST(count(*) AS DOUBLE) AS approx_rows,
+       count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM partner_rows WHERE company_id IS NOT NULL) AS share
+FROM partner_rows WHERE company_id IS NOT NULL GROUP BY company_id
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM partner_rows WHERE company_id IS NOT NULL)"""
+
+PARTNER_POSITIONS_SQL = f"""
+SELECT partner_name, document, count(DISTINCT company_id) AS companies, bool_or(is_foreign) AS is_foreign
+FROM ({_P09}) p WHERE document IS NOT NULL GROUP BY partner_name, document
+HAVING count(DISTINCT company_id) >= 2"""
+
+PARTNER_CHURN_SQL = f"""
+SELECT company_id, count(*) FILTER (WHERE n AND NOT o) AS added, count(*) FILTER (WHERE o AND NOT n) AS removed,
+       count(*) FILTER (WHERE o AND n) AS kept
+FROM (SELECT company_id, partner_type, partner_name, document, bool_or(side = 'old') AS o, bool_or(side = 'new') AS n
+      FROM (SELECT *, 'old' AS side FROM ({_P08}) a UNION ALL SELECT *, 'new' FROM ({_P09}) b) u
+      GROUP BY company_id, partner_type, partner_name, document) g
+GROUP BY company_id HAVING count(*) FILTER (WHERE n AND NOT o) + count(*) FILTER (WHERE o AND NOT n) > 0"""
+
+COMPANY_GROUPS_SQL = f"""
+WITH RECURSIVE p AS (SELECT * FROM ({_P09}) x),
+edges AS (SELECT DISTINCT a.company_id AS a, b.company_id AS b FROM p a JOIN p b
+          ON a.partner_name = b.partner_name AND a.document = b.document AND a.company_id <> b.company_id),
+reach(company_id, other) AS (
+  SELECT DISTINCT company_id, company_id FROM p
+  UNION SELECT r.company_id, e.b FROM reach r JOIN edges e ON r.other = e.a),
+g AS (SELECT company_id, min(other) AS group_id FROM reach GROUP BY company_id)
+SELECT company_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g"""

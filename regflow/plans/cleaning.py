@@ -138,3 +138,131 @@ def load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             F.lit(entity).alias("entity"), "period", "raw_rows", "valid_rows",
             F.coalesce("clean_rows", F.lit(0)).cast("bigint").alias("clean_rows")))
     return out[0].unionByName(out[1])
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, over views named after the tables.
+# Each states what its job returns; tests compare the job with it.
+
+_INT = r"'^ *([+-]?[0-9]+)(\.[0-9]+)? *$'"
+
+
+def _lenient_sql(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, {_INT}) THEN TRY_CAST(regexp_extract({c}, {_INT}, 1) AS INTEGER) END"
+
+
+_AMOUNT_SQL = ("CASE WHEN regexp_matches(coalesce(share_capital, '0'), '^[+-]?[0-9]+(\\.[0-9]+)?$') "
+               "THEN TRY_CAST(coalesce(share_capital, '0') AS DECIMAL(18,2)) END")
+_MASK_SQL = ("CASE WHEN document IS NULL THEN NULL WHEN starts_with(document, '***') THEN document "
+             "WHEN length(document) <= 6 THEN '***' || document || '**' "
+             "ELSE '***' || right(document, 6) || '**' END")
+
+TYPED_COMPANIES_SQL = f"""
+SELECT period, company_id, upper(trim(legal_name, ' ')) AS legal_name,
+       {_lenient_sql('legal_nature')} AS legal_nature, {_lenient_sql('officer_role')} AS officer_role,
+       {_AMOUNT_SQL} AS share_capital, coalesce(size_code, '99') AS size_code
+FROM company_rows WHERE length(company_id) = 8 AND legal_name IS NOT NULL"""
+
+CLEAN_COMPANIES_BY_PERIOD_SQL = f"""
+SELECT period, company_id, legal_name, legal_nature, officer_role, share_capital, size_code FROM (
+  SELECT *, row_number() OVER (PARTITION BY period, company_id ORDER BY legal_name ASC NULLS LAST,
+         legal_nature ASC NULLS LAST, officer_role ASC NULLS LAST, share_capital ASC NULLS LAST,
+         size_code ASC NULLS LAST) AS rn
+  FROM ({TYPED_COMPANIES_SQL}) t) d WHERE rn = 1"""
+
+TYPED_PARTNERS_SQL = f"""
+SELECT period, company_id, {_lenient_sql('partner_type')} AS partner_type,
+       coalesce(upper(trim(partner_name, ' ')), 'NAO INFORMADO') AS partner_name,
+       {_MASK_SQL} AS document, role_code,
+       coalesce(regexp_matches(document, '^9+$'), false) AS is_foreign
+FROM partner_rows WHERE length(company_id) = 8"""
+
+CLEAN_PARTNERS_BY_PERIOD_SQL = f"""
+SELECT period, company_id, partner_type, partner_name, document, role_code, is_foreign FROM (
+  SELECT *, row_number() OVER (PARTITION BY period, company_id, partner_type, partner_name, document
+         ORDER BY is_foreign DESC, role_code ASC NULLS LAST) AS rn
+  FROM ({TYPED_PARTNERS_SQL}) t) d WHERE rn = 1"""
+
+
+def clean_companies_sql(period: str) -> str:
+    return (f"SELECT company_id, legal_name, legal_nature, officer_role, share_capital, size_code "
+            f"FROM ({CLEAN_COMPANIES_BY_PERIOD_SQL}) c WHERE period = '{period}'")
+
+
+def clean_partners_sql(period: str) -> str:
+    return (f"SELECT company_id, partner_type, partner_name, document, role_code, is_foreign "
+            f"FROM ({CLEAN_PARTNERS_BY_PERIOD_SQL}) p WHERE period = '{period}'")
+
+
+CLEAN_COMPANIES_SQL = clean_companies_sql(DEFAULT_PERIOD)
+CLEAN_PARTNERS_SQL = clean_partners_sql(DEFAULT_PERIOD)
+
+DEDUP_BY_KEY_SQL = """
+SELECT company_id, legal_name, legal_nature, officer_role, share_capital, size_code, copies FROM (
+  SELECT *, count(*) OVER (PARTITION BY company_id) AS copies,
+         row_number() OVER (PARTITION BY company_id ORDER BY legal_name ASC NULLS LAST,
+           legal_nature ASC NULLS LAST, officer_role ASC NULLS LAST, share_capital ASC NULLS LAST,
+           size_code ASC NULLS LAST) AS rn
+  FROM company_rows WHERE period = '2025-09') d WHERE rn = 1"""
+
+DEDUP_COMPOSITE_SQL = """
+SELECT company_id, partner_type, partner_name, document, min(role_code) AS role_code, count(*) AS copies
+FROM partner_rows WHERE period = '2025-09'
+GROUP BY company_id, partner_type, partner_name, document"""
+
+QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT *, list_filter([CASE WHEN company_id IS NULL OR length(company_id) <> 8 THEN 'key' END,
+                         CASE WHEN legal_name IS NULL THEN 'name' END], lambda x: x IS NOT NULL) AS failed_rules
+  FROM company_rows) q WHERE len(failed_rules) > 0"""
+
+VALID_KEYS_SQL = "SELECT * FROM partner_rows WHERE length(company_id) = 8"
+VALID_KEYS_NUMERIC_SQL = "SELECT * FROM company_rows WHERE regexp_matches(company_id, '^[0-9]{8}$')"
+REQUIRED_FIELDS_SQL = "SELECT * FROM company_rows WHERE legal_name IS NOT NULL"
+
+NORMALIZE_TEXT_SQL = """
+SELECT raw, upper(trim(raw, ' ')) AS normalized FROM (
+  SELECT legal_name AS raw FROM company_rows UNION SELECT partner_name FROM partner_rows) n
+WHERE raw IS NOT NULL"""
+
+LENIENT_INT_SQL = f"""
+SELECT raw, {_lenient_sql('raw')} AS value FROM (
+  SELECT legal_nature AS raw FROM company_rows UNION SELECT officer_role FROM company_rows
+  UNION SELECT partner_type FROM partner_rows) c WHERE raw IS NOT NULL"""
+
+PARSE_AMOUNT_SQL = f"""
+SELECT share_capital AS raw, {_AMOUNT_SQL} AS amount FROM (SELECT DISTINCT share_capital FROM company_rows) a"""
+
+FILL_DEFAULTS_SQL = """
+SELECT 'size_code' AS field, size_code AS raw, coalesce(size_code, '99') AS value
+FROM (SELECT DISTINCT size_code FROM company_rows) s
+UNION ALL
+SELECT 'partner_name', partner_name, coalesce(partner_name, 'NAO INFORMADO')
+FROM (SELECT DISTINCT partner_name FROM partner_rows) p"""
+
+MASK_DOCUMENT_SQL = f"SELECT document AS raw, {_MASK_SQL} AS masked FROM (SELECT DISTINCT document FROM partner_rows) d"
+
+FOREIGN_FLAG_SQL = """
+SELECT document AS raw, coalesce(regexp_matches(document, '^9+$'), false) AS is_foreign
+FROM (SELECT DISTINCT document FROM partner_rows) d"""
+
+ENCODE_BOOLEANS_SQL = """
+SELECT company_id, valid_from, coalesce(CAST(is_current AS INTEGER), 0) AS is_current FROM company_history"""
+
+ROW_FINGERPRINT_SQL = f"""
+SELECT company_id, sha256(concat_ws('||', legal_name, CAST(legal_nature AS VARCHAR), CAST(officer_role AS VARCHAR),
+                                    CAST(share_capital AS VARCHAR), size_code)) AS row_hash
+FROM ({CLEAN_COMPANIES_SQL}) c"""
+
+LOAD_COUNTS_SQL = f"""
+SELECT 'company' AS entity, r.period, r.raw_rows, r.valid_rows, coalesce(c.clean_rows, 0) AS clean_rows
+FROM (SELECT period, count(*) AS raw_rows,
+             count(*) FILTER (WHERE length(company_id) = 8 AND legal_name IS NOT NULL) AS valid_rows
+      FROM company_rows GROUP BY period) r
+LEFT JOIN (SELECT period, count(*) AS clean_rows FROM ({CLEAN_COMPANIES_BY_PERIOD_SQL}) x GROUP BY period) c
+  USING (period)
+UNION ALL
+SELECT 'partner', r.period, r.raw_rows, r.valid_rows, coalesce(c.clean_rows, 0)
+FROM (SELECT period, count(*) AS raw_rows, count(*) FILTER (WHERE length(company_id) = 8) AS valid_rows
+      FROM partner_rows GROUP BY period) r
+LEFT JOIN (SELECT period, count(*) AS clean_rows FROM ({CLEAN_PARTNERS_BY_PERIOD_SQL}) x GROUP BY period) c
+  USING (period)"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from regflow.operators import cleaning
 from regflow.operators import history as H
+from regflow.plans.cleaning import clean_companies_sql
 from regflow.sinks import files as sinks
 from regflow.session import work_dir
 from regflow.sources import tables
@@ -145,3 +146,141 @@ def history_integrity_check(spark: SparkSession, base_dir: str, gap_seconds: int
 
 def size_code_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.size_code_transitions(tables.company_history(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, over views named after the tables.
+# New versions carry the null-safe fingerprint of their five attributes.
+
+_ATTRS = ["legal_name", "legal_nature", "officer_role", "share_capital", "size_code"]
+_HISTORY_COLS = ("company_id, legal_name, legal_nature, officer_role, share_capital, size_code, "
+                 "row_hash, valid_from, valid_to, is_current")
+
+
+def _differs_sql(a: str, b: str) -> str:
+    return " OR ".join(f"{a}.{c} IS DISTINCT FROM {b}.{c}" for c in _ATTRS)
+
+
+def _fingerprint_sql(t: str) -> str:
+    parts = ", ".join(
+        f"coalesce(CAST(length(CAST({t}.{c} AS VARCHAR)) AS VARCHAR) || ':' || CAST({t}.{c} AS VARCHAR), '~')"
+        for c in _ATTRS)
+    return f"sha256(concat_ws('|', {parts}))"
+
+
+def effective_sql(period: str) -> str:
+    return f"(SELECT min(ingested_at) FROM company_rows WHERE period = '{period}')"
+
+
+def opened_sql(history: str, snapshot: str, at: str) -> str:
+    return f"""
+SELECT s.company_id, s.legal_name, s.legal_nature, s.officer_role, s.share_capital, s.size_code,
+       {_fingerprint_sql('s')} AS row_hash, {at} AS valid_from, CAST(NULL AS TIMESTAMPTZ) AS valid_to,
+       true AS is_current
+FROM ({snapshot}) s LEFT JOIN (SELECT * FROM ({history}) h0 WHERE is_current) h USING (company_id)
+WHERE h.company_id IS NULL OR {_differs_sql('h', 's')}"""
+
+
+def closed_sql(history: str, snapshot: str, at: str) -> str:
+    return f"""
+SELECT h.company_id, h.legal_name, h.legal_nature, h.officer_role, h.share_capital, h.size_code,
+       h.row_hash, h.valid_from, {at} AS valid_to, false AS is_current
+FROM (SELECT * FROM ({history}) h0 WHERE is_current) h JOIN ({snapshot}) s USING (company_id)
+WHERE {_differs_sql('h', 's')}"""
+
+
+def apply_sql(history: str, snapshot: str, at: str) -> str:
+    return f"""
+SELECT {_HISTORY_COLS} FROM ({history}) h0 WHERE NOT is_current
+UNION ALL
+SELECT h.* FROM (SELECT {_HISTORY_COLS} FROM ({history}) h1 WHERE is_current) h
+  LEFT JOIN ({snapshot}) s USING (company_id)
+WHERE s.company_id IS NULL OR NOT ({_differs_sql('h', 's')})
+UNION ALL {closed_sql(history, snapshot, at)}
+UNION ALL {opened_sql(history, snapshot, at)}"""
+
+
+def initial_sql(snapshot: str, at: str) -> str:
+    return opened_sql(f"SELECT {_HISTORY_COLS} FROM company_history WHERE false", snapshot, at)
+
+
+_SNAP_08 = clean_companies_sql(PENDING_PERIOD)
+_SNAP_09 = clean_companies_sql("2025-09")
+_AT_08 = effective_sql(PENDING_PERIOD)
+_AT_09 = effective_sql("2025-09")
+
+SCD2_INITIAL_SQL = initial_sql(_SNAP_08, _AT_08)
+SCD2_CURRENT_SQL = "SELECT * FROM company_history WHERE is_current"
+SCD2_AS_OF_SQL = """
+SELECT * FROM company_history WHERE valid_from <= TIMESTAMPTZ '2025-05-20 00:00:00+00'
+  AND (valid_to IS NULL OR TIMESTAMPTZ '2025-05-20 00:00:00+00' < valid_to)"""
+KEYS_WITHOUT_CURRENT_SQL = f"""
+SELECT * FROM ({_SNAP_08}) s WHERE company_id NOT IN (SELECT company_id FROM company_history WHERE is_current)"""
+CHANGED_KEYS_SQL = f"""
+SELECT company_id, valid_from, changed FROM (
+  SELECT h.company_id, h.valid_from,
+         list_filter([{", ".join(f"CASE WHEN h.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in _ATTRS)}],
+                     lambda x: x IS NOT NULL) AS changed
+  FROM (SELECT * FROM company_history WHERE is_current) h JOIN ({_SNAP_08}) s USING (company_id)) d
+WHERE len(changed) > 0"""
+SCD2_CLOSED_SQL = closed_sql("SELECT * FROM company_history", _SNAP_08, _AT_08)
+SCD2_OPENED_SQL = opened_sql("SELECT * FROM company_history", _SNAP_08, _AT_08)
+SCD2_APPLY_SQL = apply_sql(f"SELECT {_HISTORY_COLS} FROM company_history", _SNAP_08, _AT_08)
+PENDING_RELEASE_REPLAY_SQL = apply_sql(SCD2_APPLY_SQL, _SNAP_09, _AT_09)
+HISTORY_REBUILD_SQL = apply_sql(SCD2_INITIAL_SQL, _SNAP_09, _AT_09)
+
+
+def release_diff_sql(history: str, snapshot: str) -> str:
+    return f"""
+SELECT coalesce(k.company_id, s.company_id) AS company_id,
+  CASE WHEN s.company_id IS NULL THEN 'absent'
+       WHEN k.company_id IS NULL THEN 'new'
+       WHEN NOT k.has_current THEN 'reopened'
+       WHEN {_differs_sql('c', 's')} THEN 'changed' ELSE 'unchanged' END AS status
+FROM (SELECT company_id, bool_or(is_current) AS has_current FROM ({history}) h GROUP BY company_id) k
+FULL OUTER JOIN ({snapshot}) s ON k.company_id = s.company_id
+LEFT JOIN (SELECT * FROM ({history}) h2 WHERE is_current) c ON c.company_id = k.company_id
+WHERE s.company_id IS NOT NULL OR k.has_current"""
+
+
+RELEASE_DIFF_SQL = release_diff_sql("SELECT * FROM company_history", _SNAP_08)
+
+CHANGES_PER_RELEASE_SQL = " UNION ALL ".join(
+    f"""SELECT '{p}' AS period, count(*) FILTER (WHERE status = 'unchanged') AS unchanged,
+  count(*) FILTER (WHERE status = 'changed') AS changed, count(*) FILTER (WHERE status = 'new') AS new,
+  count(*) FILTER (WHERE status = 'reopened') AS reopened, count(*) FILTER (WHERE status = 'absent') AS absent
+FROM ({release_diff_sql(h, s)}) d"""
+    for p, h, s in ((PENDING_PERIOD, "SELECT * FROM company_history", _SNAP_08),
+                    ("2025-09", SCD2_APPLY_SQL, _SNAP_09)))
+
+
+def _text_sql(c: str) -> str:
+    return f"CAST({c} AS VARCHAR)"
+
+
+ATTRIBUTE_CHANGE_LOG_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"""SELECT company_id, valid_from AS changed_at, '{c}' AS attribute, {_text_sql('prev_' + c)} AS old_value,
+       {_text_sql(c)} AS new_value FROM (
+  SELECT *, lag({c}) OVER w AS prev_{c}, row_number() OVER w AS n FROM company_history
+  WINDOW w AS (PARTITION BY company_id ORDER BY valid_from)) x
+WHERE n > 1 AND prev_{c} IS DISTINCT FROM {c}""" for c in _ATTRS) + ") a"
+
+HISTORY_INTEGRITY_CHECK_SQL = """
+WITH v AS (
+  SELECT *, lag(valid_to) OVER w AS prev_to, row_number() OVER w AS n,
+         sum(CAST(is_current AS INTEGER)) OVER (PARTITION BY company_id) AS currents,
+         max(valid_from) OVER (PARTITION BY company_id) AS latest
+  FROM company_history WINDOW w AS (PARTITION BY company_id ORDER BY valid_from))
+SELECT company_id, 'no_current' AS rule, valid_from FROM v WHERE currents = 0 AND valid_from = latest
+UNION ALL SELECT company_id, 'many_current', valid_from FROM v WHERE currents > 1 AND valid_from = latest
+UNION ALL SELECT company_id, 'flag', valid_from FROM v
+  WHERE (is_current AND valid_to IS NOT NULL) OR (NOT is_current AND valid_to IS NULL)
+UNION ALL SELECT company_id, 'bad_interval', valid_from FROM v WHERE valid_to IS NOT NULL AND valid_to <= valid_from
+UNION ALL SELECT company_id, 'overlap', valid_from FROM v WHERE n > 1 AND (prev_to IS NULL OR valid_from < prev_to)
+UNION ALL SELECT company_id, 'gap', valid_from FROM v
+  WHERE n > 1 AND prev_to IS NOT NULL AND epoch_us(valid_from) - epoch_us(prev_to) > 60000000"""
+
+SIZE_CODE_TRANSITIONS_SQL = """
+SELECT from_code, to_code, count(*) AS transitions, count(DISTINCT company_id) AS companies FROM (
+  SELECT company_id, lag(size_code) OVER w AS from_code, size_code AS to_code, row_number() OVER w AS n
+  FROM company_history WINDOW w AS (PARTITION BY company_id ORDER BY valid_from)) t
+WHERE n > 1 AND from_code IS DISTINCT FROM to_code GROUP BY from_code, to_code"""
