@@ -40,37 +40,43 @@ def connected_groups(partners: DataFrame, work: str, max_rounds: int = 100) -> D
     """Companies grouped by the connected components of "shares a partner identity".
 
     Label propagation on the bipartite company–identity graph: each round every
-    identity takes the smallest label of its companies and every company the smallest
-    label of its identities, then labels jump to their own label's label. Only
-    identities held by two or more companies are edges, and each round is two grouped
-    minimums (combined map-side) and two joins. The labels of each round are written
-    under ``work`` to cut the lineage, so a lost executor recomputes one round at most.
+    identity takes the smallest label of its companies, every company the smallest
+    label of its identities, and then each label jumps to its own label's label
+    (pointer jumping, which shortens long chains). Only identities held by two or more
+    companies are edges; they get integer ids once, so rounds join on numbers. Each
+    round is grouped minimums (combined map-side) and joins, and its labels are written
+    under ``work``: that cuts the lineage, so a lost executor costs one round at most,
+    and the stored change flags tell whether another round is needed.
     Returns company_id, group_id (smallest company of the component), group_size.
     """
     spark = partners.sparkSession
     companies = partners.select("company_id").distinct()
     links = partners.filter(F.col("document").isNotNull()).select("company_id", *IDENTITY).distinct()
-    shared = links.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_k")).filter("_k > 1").drop("_k")
-    edges = links.join(shared, IDENTITY, "left_semi").select(
-        "company_id", F.xxhash64(*IDENTITY).alias("_h"), *IDENTITY)
+    shared = (links.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_k")).filter("_k > 1")
+              .select(*IDENTITY, F.monotonically_increasing_id().alias("_ident")))
     edges_path = os.path.join(work, "edges")
-    edges.write.mode("overwrite").parquet(edges_path)
+    links.join(shared, IDENTITY).select("company_id", "_ident").write.mode("overwrite").parquet(edges_path)
     edges = spark.read.parquet(edges_path)
 
     labels = edges.select("company_id").distinct().select("company_id", F.col("company_id").alias("label"))
     for rnd in range(max_rounds):
-        ident = edges.join(labels, "company_id").groupBy("_h", *IDENTITY).agg(F.min("label").alias("label"))
-        pushed = edges.join(ident, ["_h", *IDENTITY]).groupBy("company_id").agg(F.min("label").alias("label"))
-        merged = labels.unionByName(pushed).groupBy("company_id").agg(F.min("label").alias("label"))
+        ident = edges.join(labels, "company_id").groupBy("_ident").agg(F.min("label").alias("_l"))
+        pushed = edges.join(ident, "_ident").select("company_id", F.col("_l").alias("label"),
+                                                    F.lit(None).cast("string").alias("_old"))
+        merged = (labels.select("company_id", "label", F.col("label").alias("_old")).unionByName(pushed)
+                  .groupBy("company_id").agg(F.min("label").alias("label"), F.min("_old").alias("_old")))
         # Pointer jump: a company's label takes the label of the company it points to.
-        hop = merged.alias("a").join(merged.alias("b"), F.col("a.label") == F.col("b.company_id"), "left").select(
-            F.col("a.company_id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+        a, b = merged.alias("a"), merged.alias("b")
+        hop = a.join(b, F.col("a.label") == F.col("b.company_id"), "left").select(
+            F.col("a.company_id").alias("company_id"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+            F.col("a._old").alias("_old"))
         path = os.path.join(work, f"labels-{rnd}")
-        hop.write.mode("overwrite").parquet(path)
-        nxt = spark.read.parquet(path)
-        changed = nxt.join(labels, "company_id").filter(nxt["label"] != labels["label"]).limit(1).count()
-        labels = nxt
-        if changed == 0:
+        hop.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old") \
+            .write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+        labels = stored.select("company_id", "label")
+        if stored.filter("_changed").isEmpty():
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")

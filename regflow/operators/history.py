@@ -135,7 +135,7 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame,
     when ``effective_at`` is not after the start of a version it closes.
     """
     t = _ts(effective_at)
-    closed = history.filter(F.col("is_current") != F.lit(True))
+    closed = history.filter(~F.coalesce(F.col("is_current"), F.lit(False)))
     cur = current_versions(history).select(F.col(KEY), F.struct(*HISTORY_COLUMNS).alias("h"))
     snap = with_fingerprint(snapshot).select(F.col(KEY), F.struct(*CLEAN_COMPANY_COLUMNS, "row_hash").alias("s"))
     j = cur.join(snap, KEY, "full_outer")

@@ -84,7 +84,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: str = "period", fmt
 def read_partitions(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """A partitioned table read with an explicit schema, so partition values such as
     '2025-09' or '03' keep their text form."""
-    return spark.read.schema(schema).format(fmt).load(path)
+    return spark.read.schema(schema).format(fmt).load(path).select(*[f.name for f in schema.fields])
 
 
 def compact(df: DataFrame, path: str, files: int, fmt: str = "parquet") -> None:
