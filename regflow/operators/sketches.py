@@ -1,6 +1,6 @@
 """Cheap estimates over large groups: distinct partners, capital quantiles and the keys
-that dominate a table. Every estimate is a fixed-size sketch merged map-side, so a
-company holding a large share of the rows costs one small buffer per task."""
+that dominate a table. Every estimate combines map-side, so a company holding a large
+share of the rows costs one small buffer or a few compact rows per task."""
 
 from __future__ import annotations
 
@@ -14,10 +14,24 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct(df: DataFrame, key: str, columns: list[str], rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct combinations of ``columns`` per ``key``; NULL counts as a value."""
-    return df.groupBy(key).agg(
-        F.approx_count_distinct(F.struct(*columns), rsd).cast("double").alias("approx_partners"))
+def approx_distinct(df: DataFrame, key: str, columns: list[str], method: str = "fingerprint",
+                    rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Distinct combinations of ``columns`` per ``key``; NULL counts as a value.
+
+    ``fingerprint`` (the default) counts distinct 64-bit hashes of the combination in
+    two grouped steps: (key, hash) pairs are deduplicated map-side and shuffled by the
+    pair, so a key with a huge membership spreads over all tasks, and only 16-byte rows
+    move. It is exact unless two combinations of one key share a hash. ``hll`` keeps a
+    HyperLogLog++ sketch per key instead, one shuffle but a register array per key and
+    task, and at small counts two values may share a register.
+    """
+    if method == "hll":
+        return df.groupBy(key).agg(
+            F.approx_count_distinct(F.struct(*columns), rsd).cast("double").alias("approx_partners"))
+    hashed = df.select(key, F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in columns],
+                                       *[F.col(c).isNull() for c in columns]).alias("_h"))
+    pairs = hashed.distinct()
+    return pairs.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("approx_partners"))
 
 
 def approx_quantiles(df: DataFrame, key: str, value: str, quantiles=(0.5, 0.9, 0.99),
