@@ -69,20 +69,34 @@ def duplicate_profile(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
         F.coalesce("conflicting_keys", F.lit(0)).cast("bigint").alias("conflicting_keys"))
 
 
+def _uniform(seed: int, cols: list, j) -> Column:
+    """A seeded pseudo-random number in (0, 1) from a hash of the row and ``j``."""
+    h = F.xxhash64(F.lit(seed), *cols, j)
+    return (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
 def stratified_sample(rows: DataFrame, strata: Sequence[str], n: int, seed: int,
                       columns: Sequence[str]) -> DataFrame:
     """Up to ``n`` rows per stratum, uniformly at random without replacement.
 
-    The random order is a seeded hash of the row and its copy number among exact
-    repeats, so repeats are drawn independently and the same seed gives the same sample
-    on any partitioning. Each task keeps only its own best ``n`` rows per stratum before
-    the shuffle (a partial top-n), so a huge stratum never lands whole in one task.
+    Every row, exact repeats included, gets an independent seeded random key and each
+    stratum keeps its ``n`` smallest keys. Repeats are first counted (map-side), and a
+    row repeated ``m`` times gets only the ``min(m, n)`` smallest of its ``m`` keys,
+    drawn directly from their order statistics: ``1 - U(k) = prod_{j<k} V_j^(1/(m-j))``.
+    So a group of copies holding a large share of the rows costs at most ``n`` rows, and
+    each task keeps only its own best ``n`` per stratum before the shuffle (a partial
+    top-n). The same seed gives the same sample on any partitioning.
     """
     from pyspark.sql import Window
     keys = [*strata, *[c for c in columns if c not in strata]]
     copies = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
-    each = copies.select(*keys, F.explode(F.sequence(F.lit(1), F.col("_m").cast("int"))).alias("_copy"))
-    ranked = each.withColumn("_order", F.xxhash64(F.lit(seed), *[F.col(c) for c in keys], F.col("_copy")))
-    w = Window.partitionBy(*strata).orderBy("_order", "_copy")
+    row_cols = [F.col(c) for c in keys]
+    take = F.least(F.col("_m"), F.lit(n)).cast("int")
+    steps = F.transform(F.sequence(F.lit(0), take - 1),
+                        lambda j: F.log(_uniform(seed, row_cols, j)) / (F.col("_m") - j))
+    order = F.transform(F.sequence(F.lit(1), take),
+                        lambda k: 1 - F.exp(F.aggregate(F.slice(steps, 1, k), F.lit(0.0), lambda a, x: a + x)))
+    ranked = copies.select(*keys, F.posexplode(order).alias("_copy", "_order"))
+    w = Window.partitionBy(*strata).orderBy("_order", *keys, "_copy")
     return (ranked.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n)
             .drop("_rank", "_order", "_copy"))

@@ -128,3 +128,18 @@ def test_summary_rules(spark):
     got = {r[0]: tuple(r[1:]) for r in rollup.company_summary(hist, partners).collect()}
     assert got == {"00000001": (2, True, True), "00000002": (1, False, False),
                    "00000003": (2, False, False), "00000004": (3, False, False)}
+
+
+def test_sample_of_heavy_copies_is_bounded_and_fair(spark):
+    # One row repeated many times next to a few distinct rows: the sample stays at n rows,
+    # and over many seeds the heavy row's share matches its share of the stratum.
+    heavy = spark.range(100000).select(F.lit("p").alias("period"), F.lit("key").alias("rule"),
+                                       F.lit("heavy").alias("v"))
+    light = spark.createDataFrame([("p", "key", f"l{i}") for i in range(100000 // 9)], "period string, rule string, v string")
+    df = heavy.unionByName(light)
+    share = []
+    for seed in range(12):
+        got = [r["v"] for r in profiling.stratified_sample(df, ["period", "rule"], 20, seed, ["v"]).collect()]
+        assert len(got) == 20
+        share.append(sum(v == "heavy" for v in got) / 20)
+    assert 0.8 <= sum(share) / len(share) <= 0.98
