@@ -65,7 +65,8 @@ def heavy_hitter_keys(spark: SparkSession, base_dir: str, phi: float = 0.001) ->
 
 def near_duplicate_names(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
     cur = H.current_versions(tables.company_history(spark, base_dir))
-    return similarity.similar_pairs(cur, "company_id", "legal_name", threshold)
+    return similarity.similar_pairs(cur, "company_id", "legal_name", threshold,
+                                    work=work_dir(spark, "names"))
 
 
 def _clean_partners(spark: SparkSession, base_dir: str, period: str = PARTNER_PERIOD) -> DataFrame:
