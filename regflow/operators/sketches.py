@@ -55,3 +55,9 @@ def heavy_hitters(df: DataFrame, key: str, phi: float = 0.001) -> DataFrame:
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("approx_rows"))
     return counts.filter(F.col("approx_rows") >= F.lit(phi * total)).select(
         key, "approx_rows", (F.col("approx_rows") / F.lit(float(total))).alias("share"))
+
+
+def hot_keys(df: DataFrame, key: str, phi: float = 0.001) -> list[str]:
+    """Keys holding at least ``phi`` of the rows. At most ``1/phi`` keys can, so the
+    fetched list has a proven size bound whatever the data size."""
+    return [r[0] for r in heavy_hitters(df, key, phi).select(key).collect()]

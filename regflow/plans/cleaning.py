@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from regflow.functions import columns as C
 from regflow.operators import cleaning, quality
-from regflow.schemas import COMPANY_FIELDS, PARTNER_FIELDS
+from regflow.schemas import COMPANY_FIELDS
 from regflow.sources import tables
 
 DEFAULT_PERIOD = "2025-09"
