@@ -87,12 +87,11 @@ def replay(spark: SparkSession, history: DataFrame | None, rows: DataFrame, stat
     current = history
     if done is not None:
         current = spark.read.parquet(sinks.progress_path(state_dir, done))
-    for period in tables.periods(rows):
+    for period, at in tables.release_starts(rows):
         if done is not None and period <= done:
             continue
         raw = rows.filter(F.col("period") == period)
         snap = cleaning.clean_companies(raw)
-        at = tables.earliest_ingest(raw)
         if on_period is not None:
             on_period(period, current, snap)
         nxt = H.initial_history(snap, at) if current is None else H.apply_snapshot(current, snap, at)

@@ -52,3 +52,10 @@ def earliest_ingest(rows: DataFrame):
 def periods(rows: DataFrame) -> list[str]:
     """Distinct release periods of raw rows, ascending (a handful per table)."""
     return sorted(r[0] for r in rows.select("period").distinct().collect())
+
+
+def release_starts(rows: DataFrame) -> list[tuple[str, object]]:
+    """(period, earliest ingested_at) of every release in raw rows, ascending by period:
+    one small grouped job, a handful of rows."""
+    out = rows.groupBy("period").agg(F.min("ingested_at").alias("t")).collect()
+    return sorted((r[0], r[1]) for r in out)
