@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from regflow.operators import cleaning, graph, profiling, quality, resolution, similarity, sketches
 from regflow.operators import history as H
-from regflow.plans.cleaning import clean_partners_sql
+from regflow.plans.cleaning import MASK_EXPR_SQL, clean_partners_sql
 from regflow.schemas import COMPANY_FIELDS, PARTNER_FIELDS
 from regflow.session import work_dir
 from regflow.sources import tables
@@ -90,6 +90,11 @@ def partner_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     return resolution.resolve(tables.partner_rows(spark, base_dir))
 
 
+def partner_entity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per resolved partner entity: its rows, the companies and the releases it appears in."""
+    return resolution.entity_summary(partner_entity_resolution(spark, base_dir))
+
+
 # Reference SQL (DuckDB dialect) of the jobs above with exact results, over views named
 # after the tables.
 
@@ -170,3 +175,29 @@ reach(company_id, other) AS (
   UNION SELECT r.company_id, e.b FROM reach r JOIN edges e ON r.other = e.a),
 g AS (SELECT company_id, min(other) AS group_id FROM reach GROUP BY company_id)
 SELECT company_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g"""
+
+_NAME_SQL = "coalesce(upper(trim(partner_name, ' ')), 'NAO INFORMADO')"
+_RULE_SQL = """CASE WHEN regexp_matches(document, '^[0-9]{14}$') THEN 'corporate'
+     WHEN regexp_matches(document, '^9+$') OR document = '***999999**' THEN 'foreign'
+     WHEN regexp_matches(document, '^[0-9]{11}$') OR regexp_matches(document, '^[*][*][*][0-9]{6}[*][*]$')
+       THEN 'person'
+     ELSE 'unresolved' END"""
+
+PARTNER_ENTITY_RESOLUTION_SQL = f"""
+SELECT period, source_file, company_id, partner_type, partner_name, document,
+  sha256(CASE match_rule WHEN 'corporate' THEN 'c|' || raw_document WHEN 'foreign' THEN 'f|' || partner_name
+         WHEN 'person' THEN 'p|' || partner_name || '|' || document
+         ELSE 'u|' || company_id || '|' || partner_name END) AS entity_id,
+  match_rule
+FROM (SELECT period, source_file, company_id,
+        CASE WHEN regexp_matches(partner_type, '^ *([+-]?[0-9]+)(\\.[0-9]+)? *$')
+             THEN TRY_CAST(regexp_extract(partner_type, '^ *([+-]?[0-9]+)(\\.[0-9]+)? *$', 1) AS INTEGER) END
+          AS partner_type,
+        {_NAME_SQL} AS partner_name, {MASK_EXPR_SQL} AS document, document AS raw_document,
+        {_RULE_SQL} AS match_rule
+      FROM partner_rows WHERE length(company_id) = 8) r"""
+
+PARTNER_ENTITY_SUMMARY_SQL = f"""
+SELECT entity_id, match_rule, count(*) AS rows, count(DISTINCT company_id) AS companies,
+       count(DISTINCT period) AS periods
+FROM ({PARTNER_ENTITY_RESOLUTION_SQL}) e GROUP BY entity_id, match_rule"""

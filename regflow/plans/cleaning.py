@@ -152,7 +152,7 @@ def _lenient_sql(c: str) -> str:
 
 _AMOUNT_SQL = ("CASE WHEN regexp_matches(coalesce(share_capital, '0'), '^[+-]?[0-9]+(\\.[0-9]+)?$') "
                "THEN TRY_CAST(coalesce(share_capital, '0') AS DECIMAL(18,2)) END")
-_MASK_SQL = ("CASE WHEN document IS NULL THEN NULL WHEN starts_with(document, '***') THEN document "
+MASK_EXPR_SQL = ("CASE WHEN document IS NULL THEN NULL WHEN starts_with(document, '***') THEN document "
              "WHEN length(document) <= 6 THEN '***' || document || '**' "
              "ELSE '***' || right(document, 6) || '**' END")
 
@@ -172,7 +172,7 @@ SELECT period, company_id, legal_name, legal_nature, officer_role, share_capital
 TYPED_PARTNERS_SQL = f"""
 SELECT period, company_id, {_lenient_sql('partner_type')} AS partner_type,
        coalesce(upper(trim(partner_name, ' ')), 'NAO INFORMADO') AS partner_name,
-       {_MASK_SQL} AS document, role_code,
+       {MASK_EXPR_SQL} AS document, role_code,
        coalesce(regexp_matches(document, '^9+$'), false) AS is_foreign
 FROM partner_rows WHERE length(company_id) = 8"""
 
@@ -239,7 +239,7 @@ UNION ALL
 SELECT 'partner_name', partner_name, coalesce(partner_name, 'NAO INFORMADO')
 FROM (SELECT DISTINCT partner_name FROM partner_rows) p"""
 
-MASK_DOCUMENT_SQL = f"SELECT document AS raw, {_MASK_SQL} AS masked FROM (SELECT DISTINCT document FROM partner_rows) d"
+MASK_DOCUMENT_SQL = f"SELECT document AS raw, {MASK_EXPR_SQL} AS masked FROM (SELECT DISTINCT document FROM partner_rows) d"
 
 FOREIGN_FLAG_SQL = """
 SELECT document AS raw, coalesce(regexp_matches(document, '^9+$'), false) AS is_foreign
