@@ -6,12 +6,16 @@ tables, plus its own parameters, and returns a DataFrame without running it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.functions import columns as C
 from regflow.operators import cleaning, quality
 from regflow.schemas import COMPANY_FIELDS
+from regflow.session import work_dir
+from regflow.sinks import files as sinks
 from regflow.sources import tables
 
 DEFAULT_PERIOD = "2025-09"
@@ -43,9 +47,22 @@ def dedup_composite(spark: SparkSession, base_dir: str, period: str = DEFAULT_PE
                                   F.count(F.lit(1)).alias("copies"))
 
 
-def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw company rows failing the key or name rule, unchanged, with the failed rules."""
-    return quality.quarantine(tables.company_rows(spark, base_dir), quality.company_rules())
+def quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw company rows failing the key or name rule, unchanged and unmasked, with the
+    failed rules: written to a quarantine table partitioned by period and read back."""
+    path = os.path.join(out_dir or work_dir(spark, "quarantine"), "company_quarantine")
+    rejected = quality.quarantine(tables.company_rows(spark, base_dir), quality.company_rules())
+    sinks.write_partitions(rejected, path)
+    schema = rejected.schema
+    return sinks.read_partitions(spark, path, schema)
+
+
+def split_for_cleaning(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
+    """Quarantine the rejected company rows under ``out_dir`` and return the passing
+    rows, which go on to cleaning."""
+    passing, rejected = quality.split_valid(rows, quality.company_rules())
+    sinks.write_partitions(rejected, os.path.join(out_dir, "company_quarantine"))
+    return passing
 
 
 def valid_keys(spark: SparkSession, base_dir: str) -> DataFrame:
