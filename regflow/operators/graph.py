@@ -36,7 +36,8 @@ def churn(old: DataFrame, new: DataFrame, identity: Sequence[str] = ("partner_ty
     return out.filter((F.col("added") + F.col("removed")) > 0)
 
 
-def connected_groups(partners: DataFrame, work: str, max_rounds: int = 100) -> DataFrame:
+def connected_groups(partners: DataFrame, work: str, max_rounds: int = 100,
+                     hot_share: float = 0.001) -> DataFrame:
     """Companies grouped by the connected components of "shares a partner identity".
 
     Label propagation on the bipartite company–identity graph: each round every
@@ -83,5 +84,19 @@ def connected_groups(partners: DataFrame, work: str, max_rounds: int = 100) -> D
 
     groups = companies.join(labels, "company_id", "left").select(
         "company_id", F.coalesce("label", "company_id").alias("group_id"))
-    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return groups.join(sizes, "group_id").select("company_id", "group_id", "group_size")
+    sizes_path = os.path.join(work, "sizes")
+    groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).write.mode("overwrite").parquet(sizes_path)
+    sizes = spark.read.parquet(sizes_path)
+    # A component can hold a large share of all companies. Groups holding at least
+    # ``hot_share`` of them (at most 1/hot_share groups, so a bounded list) join by
+    # broadcast; the others join by key.
+    total = sizes.agg(F.sum("group_size")).first()[0] or 0
+    hot = sizes.filter(F.col("group_size") >= F.lit(hot_share * total))
+    hot_ids = [r[0] for r in hot.select("group_id").collect()]
+    cols = ["company_id", "group_id", "group_size"]
+    if not hot_ids:
+        return groups.join(sizes, "group_id").select(*cols)
+    is_hot = F.col("group_id").isin(hot_ids)
+    heavy = groups.filter(is_hot).join(F.broadcast(hot), "group_id").select(*cols)
+    rest = groups.filter(~is_hot).join(sizes.filter(~is_hot), "group_id").select(*cols)
+    return heavy.unionByName(rest)
