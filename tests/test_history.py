@@ -7,6 +7,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from regflow.operators import history as H
@@ -121,3 +123,36 @@ def test_integrity_violations(spark):
     assert ("00000003", "many_current") in got and ("00000003", "overlap") in got
     assert ("00000004", "bad_interval") in got and ("00000004", "no_current") in got
     assert not any(k == "00000001" and r != "gap" for k, r in got)
+
+
+_VALUES = st.sampled_from([("A", 1), ("B", 1), ("A", None), ("A", 2)])
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from(["00000001", "00000002", "00000003"]), _VALUES, max_size=3),
+                min_size=1, max_size=4))
+def test_history_laws(spark, snapshots):
+    times = [dt.datetime(2025, 1 + i, 1, tzinfo=UTC) for i in range(len(snapshots))]
+    hist = None
+    last_seen = {}
+    for snapshot, t in zip(snapshots, times):
+        s = snap(spark, [row(k, name, nature) for k, (name, nature) in sorted(snapshot.items())])
+        nxt = H.initial_history(s, t) if hist is None else H.apply_snapshot(hist, s, t)
+        hist = spark.createDataFrame(nxt.collect(), HISTORY_SCHEMA)
+        last_seen.update(snapshot)
+    rows = hist.collect()
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r["company_id"], []).append(r)
+    for key, versions in by_key.items():
+        versions.sort(key=lambda r: r["valid_from"])
+        assert sum(r["is_current"] for r in versions) == 1
+        for a, b in zip(versions, versions[1:]):
+            assert a["valid_to"] is not None and a["valid_to"] <= b["valid_from"]
+        cur = versions[-1]
+        assert cur["is_current"] and cur["valid_to"] is None
+        assert (cur["legal_name"], cur["legal_nature"]) == last_seen[key]
+    assert set(by_key) == set(last_seen)
+    again = H.apply_snapshot(hist, snap(spark, [row(k, n, v) for k, (n, v) in sorted(snapshots[-1].items())]),
+                             times[-1] + dt.timedelta(days=1))
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rows), key=str)
