@@ -17,24 +17,28 @@ PARTNER_PERIOD = "2025-09"
 
 
 def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected raw rows per entity, release and validation rule."""
     c = profiling.rejected_counts(tables.company_rows(spark, base_dir), quality.company_rules(), "company")
     p = profiling.rejected_counts(tables.partner_rows(spark, base_dir), quality.partner_rules(), "partner")
     return c.unionByName(p)
 
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per table, release and delivered column: rows, NULLs, distinct values and lengths."""
     c = profiling.column_profile(tables.company_rows(spark, base_dir), "company_rows", COMPANY_FIELDS)
     p = profiling.column_profile(tables.partner_rows(spark, base_dir), "partner_rows", PARTNER_FIELDS)
     return c.unionByName(p)
 
 
 def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw files loaded after a later release had been loaded, and their overlap with their own release."""
     c = profiling.late_files(tables.company_rows(spark, base_dir), "company")
     p = profiling.late_files(tables.partner_rows(spark, base_dir), "partner")
     return c.unionByName(p)
 
 
 def duplicate_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact repeats and conflicting keys per raw company release."""
     return profiling.duplicate_profile(tables.company_rows(spark, base_dir), COMPANY_FIELDS)
 
 
@@ -50,20 +54,24 @@ def rejected_row_sample(spark: SparkSession, base_dir: str, n: int = 20, seed: i
 
 
 def approx_distinct_partners(spark: SparkSession, base_dir: str, period: str = PARTNER_PERIOD) -> DataFrame:
+    """Distinct clean (name, document) partners per company of a release, counted by fingerprint."""
     typed = cleaning.type_partners(tables.partner_rows(spark, base_dir, period))
     return sketches.approx_distinct(typed, "company_id", ["partner_name", "document"])
 
 
 def approx_capital_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share-capital count and 50th, 90th and 99th percentiles per size code of current versions."""
     cur = H.current_versions(tables.company_history(spark, base_dir))
     return sketches.approx_quantiles(cur, "size_code", "share_capital")
 
 
 def heavy_hitter_keys(spark: SparkSession, base_dir: str, phi: float = 0.001) -> DataFrame:
+    """Company keys holding at least ``phi`` of the partner rows, to expose skew before joins."""
     return sketches.heavy_hitters(tables.partner_rows(spark, base_dir), "company_id", phi)
 
 
 def near_duplicate_names(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of current companies whose legal names have shingle similarity of at least ``threshold``."""
     cur = H.current_versions(tables.company_history(spark, base_dir))
     return similarity.similar_pairs(cur, "company_id", "legal_name", threshold,
                                     work=work_dir(spark, "names"))
@@ -74,14 +82,17 @@ def _clean_partners(spark: SparkSession, base_dir: str, period: str = PARTNER_PE
 
 
 def partner_positions(spark: SparkSession, base_dir: str, min_companies: int = 2) -> DataFrame:
+    """Partner identities holding positions in at least ``min_companies`` companies."""
     return graph.positions(_clean_partners(spark, base_dir), min_companies)
 
 
 def company_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies grouped by the connected components of shared partner identities."""
     return graph.connected_groups(_clean_partners(spark, base_dir), work_dir(spark, "groups"))
 
 
 def partner_churn(spark: SparkSession, base_dir: str, old: str = "2025-08", new: str = "2025-09") -> DataFrame:
+    """Per company, partner identities added, removed and kept between two releases."""
     return graph.churn(_clean_partners(spark, base_dir, old), _clean_partners(spark, base_dir, new))
 
 

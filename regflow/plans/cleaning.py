@@ -66,14 +66,17 @@ def split_for_cleaning(spark: SparkSession, rows: DataFrame, out_dir: str) -> Da
 
 
 def valid_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw partner rows whose company key is present and exactly eight characters."""
     return quality.valid_keys(tables.partner_rows(spark, base_dir))
 
 
 def valid_keys_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw company rows whose key is exactly eight ASCII digits."""
     return quality.valid_keys_numeric(tables.company_rows(spark, base_dir))
 
 
 def required_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw company rows that have a legal name (blank names count as present)."""
     return quality.required_fields(tables.company_rows(spark, base_dir), ["legal_name"])
 
 
@@ -117,11 +120,13 @@ def fill_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mask_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct partner document, NULL once, with its display mask."""
     docs = _distinct_values(tables.partner_rows(spark, base_dir), "document", True)
     return docs.select("raw", C.mask_document("raw").alias("masked"))
 
 
 def foreign_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct partner document, NULL once, with whether it marks a foreign partner."""
     docs = _distinct_values(tables.partner_rows(spark, base_dir), "document", True)
     return docs.select("raw", C.is_foreign_document("raw").alias("is_foreign"))
 
@@ -201,11 +206,13 @@ SELECT period, company_id, partner_type, partner_name, document, role_code, is_f
 
 
 def clean_companies_sql(period: str) -> str:
+    """Reference SQL of the clean companies of one release."""
     return (f"SELECT company_id, legal_name, legal_nature, officer_role, share_capital, size_code "
             f"FROM ({CLEAN_COMPANIES_BY_PERIOD_SQL}) c WHERE period = '{period}'")
 
 
 def clean_partners_sql(period: str) -> str:
+    """Reference SQL of the clean partners of one release."""
     return (f"SELECT company_id, partner_type, partner_name, document, role_code, is_foreign "
             f"FROM ({CLEAN_PARTNERS_BY_PERIOD_SQL}) p WHERE period = '{period}'")
 

@@ -27,48 +27,57 @@ def _snapshot(spark: SparkSession, base_dir: str, period: str):
 
 def scd2_initial(spark: SparkSession, base_dir: str, period: str = PENDING_PERIOD,
                  effective_at: dt.datetime | None = None) -> DataFrame:
+    """A history started from one clean release when none is stored."""
     snap, first = _snapshot(spark, base_dir, period)
     return H.initial_history(snap, effective_at or first)
 
 
 def scd2_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current version of each company in the stored history."""
     return H.current_versions(tables.company_history(spark, base_dir))
 
 
 def scd2_as_of(spark: SparkSession, base_dir: str,
                at: dt.datetime = dt.datetime(2025, 5, 20, tzinfo=UTC)) -> DataFrame:
+    """The versions of the stored history valid at instant ``at``."""
     return H.as_of(tables.company_history(spark, base_dir), at)
 
 
 def keys_without_current(spark: SparkSession, base_dir: str, period: str = PENDING_PERIOD) -> DataFrame:
+    """Clean companies of a release that have no current stored version."""
     snap = cleaning.clean_companies(tables.company_rows(spark, base_dir, period))
     return H.keys_without_current(tables.company_history(spark, base_dir), snap)
 
 
 def changed_keys(spark: SparkSession, base_dir: str, period: str = PENDING_PERIOD) -> DataFrame:
+    """Current versions that differ from a release's clean rows, with the differing attributes."""
     snap = cleaning.clean_companies(tables.company_rows(spark, base_dir, period))
     return H.changed_keys(tables.company_history(spark, base_dir), snap)
 
 
 def scd2_closed(spark: SparkSession, base_dir: str, period: str = PENDING_PERIOD,
                 effective_at: dt.datetime | None = None) -> DataFrame:
+    """Current versions of changed companies, closed at the release's effective time."""
     snap, first = _snapshot(spark, base_dir, period)
     return H.closed_versions(tables.company_history(spark, base_dir), snap, effective_at or first)
 
 
 def scd2_opened(spark: SparkSession, base_dir: str, period: str = PENDING_PERIOD,
                 effective_at: dt.datetime | None = None) -> DataFrame:
+    """New current versions for a release's new, changed and version-less companies."""
     snap, first = _snapshot(spark, base_dir, period)
     return H.opened_versions(tables.company_history(spark, base_dir), snap, effective_at or first)
 
 
 def scd2_apply(spark: SparkSession, base_dir: str, period: str = PENDING_PERIOD,
                effective_at: dt.datetime | None = None) -> DataFrame:
+    """The whole stored history after applying one clean release."""
     snap, first = _snapshot(spark, base_dir, period)
     return H.apply_snapshot(tables.company_history(spark, base_dir), snap, effective_at or first)
 
 
 def release_diff(spark: SparkSession, base_dir: str, period: str = PENDING_PERIOD) -> DataFrame:
+    """What a release does to every company key: unchanged, changed, absent, reopened or new."""
     snap = cleaning.clean_companies(tables.company_rows(spark, base_dir, period))
     return H.classify(tables.company_history(spark, base_dir), snap)
 
@@ -136,14 +145,17 @@ def changes_per_release(spark: SparkSession, base_dir: str, state_dir: str | Non
 
 
 def attribute_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every attribute change between consecutive versions of each company."""
     return H.attribute_changes(tables.company_history(spark, base_dir))
 
 
 def history_integrity_check(spark: SparkSession, base_dir: str, gap_seconds: int = 60) -> DataFrame:
+    """Violations of the history rules, one row each."""
     return H.integrity_violations(tables.company_history(spark, base_dir), gap_seconds)
 
 
 def size_code_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of moves between size codes across consecutive versions."""
     return H.size_code_transitions(tables.company_history(spark, base_dir))
 
 
@@ -167,10 +179,12 @@ def _fingerprint_sql(t: str) -> str:
 
 
 def effective_sql(period: str) -> str:
+    """Reference SQL of a release's effective time: its earliest load."""
     return f"(SELECT min(ingested_at) FROM company_rows WHERE period = '{period}')"
 
 
 def opened_sql(history: str, snapshot: str, at: str) -> str:
+    """Reference SQL of the versions a release opens."""
     return f"""
 SELECT s.company_id, s.legal_name, s.legal_nature, s.officer_role, s.share_capital, s.size_code,
        {_fingerprint_sql('s')} AS row_hash, {at} AS valid_from, CAST(NULL AS TIMESTAMPTZ) AS valid_to,
@@ -180,6 +194,7 @@ WHERE h.company_id IS NULL OR {_differs_sql('h', 's')}"""
 
 
 def closed_sql(history: str, snapshot: str, at: str) -> str:
+    """Reference SQL of the versions a release closes."""
     return f"""
 SELECT h.company_id, h.legal_name, h.legal_nature, h.officer_role, h.share_capital, h.size_code,
        h.row_hash, h.valid_from, {at} AS valid_to, false AS is_current
@@ -188,6 +203,7 @@ WHERE {_differs_sql('h', 's')}"""
 
 
 def apply_sql(history: str, snapshot: str, at: str) -> str:
+    """Reference SQL of a history after a release is applied."""
     return f"""
 SELECT {_HISTORY_COLS} FROM ({history}) h0 WHERE NOT is_current
 UNION ALL
@@ -199,6 +215,7 @@ UNION ALL {opened_sql(history, snapshot, at)}"""
 
 
 def initial_sql(snapshot: str, at: str) -> str:
+    """Reference SQL of a history started from one release."""
     return opened_sql(f"SELECT {_HISTORY_COLS} FROM company_history WHERE false", snapshot, at)
 
 
@@ -229,6 +246,7 @@ HISTORY_REBUILD_SQL = apply_sql(SCD2_INITIAL_SQL, _SNAP_09, _AT_09)
 
 
 def release_diff_sql(history: str, snapshot: str) -> str:
+    """Reference SQL of the status of every key under a release."""
     return f"""
 SELECT coalesce(k.company_id, s.company_id) AS company_id,
   CASE WHEN s.company_id IS NULL THEN 'absent'

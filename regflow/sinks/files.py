@@ -107,6 +107,7 @@ def cluster_by(df: DataFrame, path: str, key: str, files: int, fmt: str = "parqu
 
 
 def progress_path(state_dir: str, period: str) -> str:
+    """Folder holding the history after applying ``period``."""
     return os.path.join(state_dir, f"period={period}")
 
 

@@ -27,20 +27,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
 
 
 def company_rows(spark: SparkSession, base_dir: str, period: str | None = None) -> DataFrame:
+    """Raw company rows, of one release when ``period`` is given."""
     df = read_table(spark, base_dir, "company_rows")
     return df if period is None else df.filter(F.col("period") == period)
 
 
 def partner_rows(spark: SparkSession, base_dir: str, period: str | None = None) -> DataFrame:
+    """Raw partner rows, of one release when ``period`` is given."""
     df = read_table(spark, base_dir, "partner_rows")
     return df if period is None else df.filter(F.col("period") == period)
 
 
 def company_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored type-2 company history."""
     return read_table(spark, base_dir, "company_history")
 
 
 def landing_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed archive files: path, file time, length and bytes."""
     return read_table(spark, base_dir, "landing_archives")
 
 

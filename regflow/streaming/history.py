@@ -28,19 +28,22 @@ def _history_path(out_dir: str, period: str) -> str:
 
 
 def apply_batch(batch: DataFrame, batch_id: int, base_history: str, out_dir: str) -> None:
+    """Store one micro-batch of raw rows and re-apply every release from the earliest it touches."""
     spark = batch.sparkSession
     batch.write.mode("overwrite").parquet(os.path.join(out_dir, "raw", f"batch={batch_id}"))
-    touched = tables.periods(batch)
+    touched = [p for p, _ in tables.release_starts(batch)]
     if not touched:
         return
     raw = spark.read.schema(COMPANY_ROW_SCHEMA).parquet(os.path.join(out_dir, "raw"))
-    all_periods = tables.periods(raw)
-    earlier = [p for p in all_periods if p < touched[0]]
+    starts = tables.release_starts(raw)
+    earlier = [p for p, _ in starts if p < touched[0]]
     current = (spark.read.parquet(_history_path(out_dir, earlier[-1])) if earlier
                else spark.read.parquet(base_history))
-    for period in [p for p in all_periods if p >= touched[0]]:
+    for period, at in starts:
+        if period < touched[0]:
+            continue
         rows = raw.filter(F.col("period") == period)
-        nxt = H.apply_snapshot(current, cleaning.clean_companies(rows), tables.earliest_ingest(rows))
+        nxt = H.apply_snapshot(current, cleaning.clean_companies(rows), at)
         path = _history_path(out_dir, period)
         nxt.write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
@@ -48,6 +51,7 @@ def apply_batch(batch: DataFrame, batch_id: int, base_history: str, out_dir: str
 
 def start(stream: DataFrame, base_history: str, out_dir: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
+    """Start applying a stream of raw company rows to the history kept under ``out_dir``."""
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, i: apply_batch(df, i, base_history, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

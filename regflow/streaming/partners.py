@@ -22,11 +22,13 @@ KEY = ["period", *cleaning.PARTNER_KEY]
 
 
 def identities(stream: DataFrame) -> DataFrame:
+    """Clean partner identities of a stream, each kept once per foreign flag."""
     typed = cleaning.type_partners(stream, by=["period"])
     return typed.select(*KEY, "is_foreign").dropDuplicates([*KEY, "is_foreign"])
 
 
 def start(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start storing the new clean partner identities of a stream per micro-batch."""
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out_dir, "identities", f"batch={batch_id}"))
 
