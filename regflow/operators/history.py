@@ -217,3 +217,15 @@ def size_code_transitions(history: DataFrame) -> DataFrame:
     moves = moves.filter((F.col("_n") > 1) & ~F.col("from_code").eqNullSafe(F.col("to_code")))
     return moves.groupBy("from_code", "to_code").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct(KEY).alias("companies"))
+
+
+def lifecycle(history: DataFrame) -> DataFrame:
+    """Per company: first version start, latest version start (its last change), number
+    of versions, whether one is open, and when the last closed version ended. One grouped
+    pass that combines map-side."""
+    return history.groupBy(KEY).agg(
+        F.min("valid_from").alias("first_seen"),
+        F.max("valid_from").alias("last_change"),
+        F.count(F.lit(1)).alias("versions"),
+        F.bool_or(F.coalesce(F.col("is_current"), F.lit(False))).alias("is_open"),
+        F.max("valid_to").alias("last_closed"))

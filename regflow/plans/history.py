@@ -154,6 +154,12 @@ def history_integrity_check(spark: SparkSession, base_dir: str, gap_seconds: int
     return H.integrity_violations(tables.company_history(spark, base_dir), gap_seconds)
 
 
+def company_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company of the stored history: first seen, last change, versions, whether a
+    version is open and when the last closed one ended."""
+    return H.lifecycle(tables.company_history(spark, base_dir))
+
+
 def size_code_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of moves between size codes across consecutive versions."""
     return H.size_code_transitions(tables.company_history(spark, base_dir))
@@ -301,3 +307,8 @@ SELECT from_code, to_code, count(*) AS transitions, count(DISTINCT company_id) A
   SELECT company_id, lag(size_code) OVER w AS from_code, size_code AS to_code, row_number() OVER w AS n
   FROM company_history WINDOW w AS (PARTITION BY company_id ORDER BY valid_from)) t
 WHERE n > 1 AND from_code IS DISTINCT FROM to_code GROUP BY from_code, to_code"""
+
+COMPANY_LIFECYCLE_SQL = """
+SELECT company_id, min(valid_from) AS first_seen, max(valid_from) AS last_change, count(*) AS versions,
+       bool_or(coalesce(is_current, false)) AS is_open, max(valid_to) AS last_closed
+FROM company_history GROUP BY company_id"""
