@@ -37,7 +37,7 @@ def churn(old: DataFrame, new: DataFrame, identity: Sequence[str] = ("partner_ty
 
 
 def connected_groups(partners: DataFrame, work: str, max_rounds: int = 100,
-                     hot_share: float = 0.001) -> DataFrame:
+                     hot_share: float = 0.001, jump: bool = True) -> DataFrame:
     """Companies grouped by the connected components of "shares a partner identity".
 
     Label propagation on the bipartite company–identity graph: each round every
@@ -66,12 +66,14 @@ def connected_groups(partners: DataFrame, work: str, max_rounds: int = 100,
                                                     F.lit(None).cast("string").alias("_old"))
         merged = (labels.select("company_id", "label", F.col("label").alias("_old")).unionByName(pushed)
                   .groupBy("company_id").agg(F.min("label").alias("label"), F.min("_old").alias("_old")))
-        # Pointer jump: a company's label takes the label of the company it points to.
-        a, b = merged.alias("a"), merged.alias("b")
-        hop = a.join(b, F.col("a.label") == F.col("b.company_id"), "left").select(
-            F.col("a.company_id").alias("company_id"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            F.col("a._old").alias("_old"))
+        hop = merged
+        if jump:
+            # Pointer jump: a company's label takes the label of the company it points to.
+            a, b = merged.alias("a"), merged.alias("b")
+            hop = a.join(b, F.col("a.label") == F.col("b.company_id"), "left").select(
+                F.col("a.company_id").alias("company_id"),
+                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+                F.col("a._old").alias("_old"))
         path = os.path.join(work, f"labels-{rnd}")
         hop.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old") \
             .write.mode("overwrite").parquet(path)
