@@ -61,7 +61,9 @@ def connected_groups(partners: DataFrame, work: str, max_rounds: int = 100,
 
     labels = edges.select("company_id").distinct().select("company_id", F.col("company_id").alias("label"))
     for rnd in range(max_rounds):
-        ident = edges.join(labels, "company_id").groupBy("_ident").agg(F.min("label").alias("_l"))
+        # In the first round every label is the company itself, so no join is needed.
+        labelled = edges.withColumnRenamed("company_id", "label") if rnd == 0 else edges.join(labels, "company_id")
+        ident = labelled.groupBy("_ident").agg(F.min("label").alias("_l"))
         pushed = edges.join(ident, "_ident").select("company_id", F.col("_l").alias("label"),
                                                     F.lit(None).cast("string").alias("_old"))
         merged = (labels.select("company_id", "label", F.col("label").alias("_old")).unionByName(pushed)
@@ -84,8 +86,10 @@ def connected_groups(partners: DataFrame, work: str, max_rounds: int = 100,
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
-    groups = companies.join(labels, "company_id", "left").select(
-        "company_id", F.coalesce("label", "company_id").alias("group_id"))
+    groups_path = os.path.join(work, "groups")
+    companies.join(labels, "company_id", "left").select(
+        "company_id", F.coalesce("label", "company_id").alias("group_id")).write.mode("overwrite").parquet(groups_path)
+    groups = spark.read.parquet(groups_path)
     sizes_path = os.path.join(work, "sizes")
     groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).write.mode("overwrite").parquet(sizes_path)
     sizes = spark.read.parquet(sizes_path)
