@@ -124,19 +124,17 @@ def opened_versions(history: DataFrame, snapshot: DataFrame,
     return initial_history(opens, effective_at)
 
 
-def apply_snapshot(history: DataFrame, snapshot: DataFrame,
-                   effective_at: dt.datetime | str | Column) -> DataFrame:
-    """The whole history after applying one clean snapshot at ``effective_at``.
-
-    Closed versions pass through untouched. Current versions are full-outer-joined
-    with the fingerprinted snapshot on the company key (the only shuffle); each joined
-    row emits the kept version, or the closed version plus the new one, through one
-    ``inline`` of an array of structs. Replaying a snapshot is a no-op. The job fails
-    when ``effective_at`` is not after the start of a version it closes.
+def advance(current: DataFrame, snapshot: DataFrame, effective_at: dt.datetime | str | Column) -> DataFrame:
+    """Current versions after one clean snapshot, plus the versions it closes.
+
+    ``current`` holds only open versions. They are full-outer-joined with the
+    fingerprinted snapshot on the company key (the only shuffle); each joined row emits
+    the kept version, or the closed version plus the new one, through one ``inline`` of
+    an array of structs. The job fails when ``effective_at`` is not after the start of a
+    version it closes.
     """
     t = _ts(effective_at)
-    closed = history.filter(~F.coalesce(F.col("is_current"), F.lit(False)))
-    cur = current_versions(history).select(F.col(KEY), F.struct(*HISTORY_COLUMNS).alias("h"))
+    cur = current.select(F.col(KEY), F.struct(*HISTORY_COLUMNS).alias("h"))
     snap = with_fingerprint(snapshot).select(F.col(KEY), F.struct(*CLEAN_COMPANY_COLUMNS, "row_hash").alias("s"))
     j = cur.join(snap, KEY, "full_outer")
 
@@ -146,11 +144,11 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame,
         differs = differs | ~F.col(f"h.{c}").eqNullSafe(F.col(f"s.{c}"))
     change = has_h & has_s & differs
 
-    def version(src: str, valid_from: Column, valid_to: Column, current: Column) -> Column:
+    def version(src: str, valid_from: Column, valid_to: Column, current_flag: Column) -> Column:
         return F.struct(*[F.col(f"{src}.{c}").alias(c) for c in CLEAN_COMPANY_COLUMNS],
                         F.col(f"{src}.row_hash").alias("row_hash"),
                         valid_from.alias("valid_from"), valid_to.cast("timestamp").alias("valid_to"),
-                        current.alias("is_current"))
+                        current_flag.alias("is_current"))
 
     kept = version("h", F.col("h.valid_from"), F.col("h.valid_to"), F.col("h.is_current"))
     closing = version("h", F.col("h.valid_from"),
@@ -161,8 +159,23 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame,
     opened = version("s", t, F.lit(None), F.lit(True))
     first = F.when(change, closing).when(has_h, kept)
     second = F.when(~has_h | change, opened)
-    rows = j.select(F.inline(F.filter(F.array(first, second), lambda x: x.isNotNull())))
-    return rows.select(*HISTORY_COLUMNS).unionByName(closed.select(*HISTORY_COLUMNS))
+    return j.select(F.inline(F.filter(F.array(first, second), lambda x: x.isNotNull()))).select(*HISTORY_COLUMNS)
+
+
+def closed_part(history: DataFrame) -> DataFrame:
+    """Versions that are not open (a NULL flag counts as closed)."""
+    return history.filter(~F.coalesce(F.col("is_current"), F.lit(False)))
+
+
+def apply_snapshot(history: DataFrame, snapshot: DataFrame,
+                   effective_at: dt.datetime | str | Column) -> DataFrame:
+    """The whole history after applying one clean snapshot at ``effective_at``.
+
+    Closed versions pass through untouched and never enter the shuffle; current
+    versions advance as in :func:`advance`. Replaying a snapshot is a no-op.
+    """
+    moved = advance(current_versions(history), snapshot, effective_at)
+    return moved.unionByName(closed_part(history).select(*HISTORY_COLUMNS))
 
 
 def attribute_changes(history: DataFrame) -> DataFrame:

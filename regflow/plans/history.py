@@ -4,13 +4,16 @@ application, replay of pending releases and audits."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regflow.operators import cleaning
 from regflow.operators import history as H
 from regflow.plans.cleaning import clean_companies_sql
+from regflow.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from regflow.sinks import files as sinks
 from regflow.session import work_dir
 from regflow.sources import tables
@@ -87,28 +90,48 @@ def replay(spark: SparkSession, history: DataFrame | None, rows: DataFrame, stat
     """Apply every release of raw company rows in period order, each at its earliest
     load time; with no ``history`` the first release starts one.
 
-    After each release the history is written under ``state_dir`` together with the
-    name of the last applied period, so a restarted job resumes after it and applies
-    each release once. Writing also cuts the lineage between releases.
+    Each release writes only what it changes: the current versions after it and the
+    versions it closes, as its own partition of a delta table under ``state_dir``. Closed
+    versions are never rewritten, so a release costs the size of the current history,
+    not of the whole history. The name of the last applied period is recorded after its
+    partition is written, so a restarted job resumes after it and applies each release
+    once; the writes also cut the lineage between releases.
     ``on_period(period, history_before, snapshot)`` is called before each release.
+    Returns the whole history after the last release.
     """
+    deltas = os.path.join(state_dir, "deltas")
+    schema = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("period", T.StringType())])
+    base_closed = (H.closed_part(history).select(*HISTORY_COLUMNS) if history is not None
+                   else spark.createDataFrame([], HISTORY_SCHEMA))
+
+    def history_after(period: str | None) -> DataFrame:
+        if period is None:
+            return history if history is not None else base_closed
+        stored = sinks.read_partitions(spark, deltas, schema)
+        closed = stored.filter((F.col("period") <= period) & ~F.col("is_current"))
+        current = stored.filter((F.col("period") == period) & F.col("is_current"))
+        return base_closed.unionByName(closed.unionByName(current).select(*HISTORY_COLUMNS))
+
+    def current_after(period: str | None) -> DataFrame:
+        if period is None:
+            return (H.current_versions(history).select(*HISTORY_COLUMNS) if history is not None
+                    else spark.createDataFrame([], HISTORY_SCHEMA))
+        stored = sinks.read_partitions(spark, deltas, schema)
+        return stored.filter((F.col("period") == period) & F.col("is_current")).select(*HISTORY_COLUMNS)
+
     done = sinks.read_progress(spark, state_dir)
-    current = history
-    if done is not None:
-        current = spark.read.parquet(sinks.progress_path(state_dir, done))
+    last = done
     for period, at in tables.release_starts(rows):
         if done is not None and period <= done:
             continue
-        raw = rows.filter(F.col("period") == period)
-        snap = cleaning.clean_companies(raw)
+        snap = cleaning.clean_companies(rows.filter(F.col("period") == period))
         if on_period is not None:
-            on_period(period, current, snap)
-        nxt = H.initial_history(snap, at) if current is None else H.apply_snapshot(current, snap, at)
-        path = sinks.progress_path(state_dir, period)
-        nxt.write.mode("overwrite").parquet(path)
+            on_period(period, history_after(last), snap)
+        delta = H.advance(current_after(last), snap, at).withColumn("period", F.lit(period))
+        sinks.write_partitions(delta, deltas, partitions=[period])
         sinks.write_progress(spark, state_dir, period)
-        current = spark.read.parquet(path)
-    return current
+        last = period
+    return history_after(last)
 
 
 def pending_release_replay(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -73,10 +73,19 @@ def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     return True
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: str = "period", fmt: str = "parquet") -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: str = "period", fmt: str = "parquet",
+                     partitions: list[str] | None = None) -> None:
     """Write one folder per value of ``partition_by``, replacing only the partitions
-    present in ``df`` (dynamic partition overwrite); others stay as they are."""
-    check_not_reading(df, path)
+    present in ``df`` (dynamic partition overwrite); others stay as they are.
+
+    When ``partitions`` names the values being written, ``df`` may read other partitions
+    of the same table; only the replaced folders must not be among its inputs.
+    """
+    if partitions is None:
+        check_not_reading(df, path)
+    else:
+        for value in partitions:
+            check_not_reading(df, os.path.join(path, f"{partition_by}={value}"))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).format(fmt).save(path))
 
