@@ -85,6 +85,27 @@ def release_diff(spark: SparkSession, base_dir: str, period: str = PENDING_PERIO
     return H.classify(tables.company_history(spark, base_dir), snap)
 
 
+DELTA_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("period", T.StringType())])
+
+
+def _closed(history: DataFrame | None, spark: SparkSession) -> DataFrame:
+    return (H.closed_part(history).select(*HISTORY_COLUMNS) if history is not None
+            else spark.createDataFrame([], HISTORY_SCHEMA))
+
+
+def replayed_history(spark: SparkSession, history: DataFrame | None, state_dir: str,
+                     period: str | None) -> DataFrame:
+    """The whole history after ``period`` as stored by :func:`replay` under ``state_dir``:
+    the starting history's closed versions, every version closed by a release up to
+    ``period``, and the current versions after ``period``."""
+    if period is None:
+        return history if history is not None else spark.createDataFrame([], HISTORY_SCHEMA)
+    stored = sinks.read_partitions(spark, os.path.join(state_dir, "deltas"), DELTA_SCHEMA)
+    closed = stored.filter((F.col("period") <= period) & ~F.col("is_current"))
+    current = stored.filter((F.col("period") == period) & F.col("is_current"))
+    return _closed(history, spark).unionByName(closed.unionByName(current).select(*HISTORY_COLUMNS))
+
+
 def replay(spark: SparkSession, history: DataFrame | None, rows: DataFrame, state_dir: str,
            on_period=None) -> DataFrame:
     """Apply every release of raw company rows in period order, each at its earliest
@@ -100,25 +121,6 @@ def replay(spark: SparkSession, history: DataFrame | None, rows: DataFrame, stat
     Returns the whole history after the last release.
     """
     deltas = os.path.join(state_dir, "deltas")
-    schema = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("period", T.StringType())])
-    base_closed = (H.closed_part(history).select(*HISTORY_COLUMNS) if history is not None
-                   else spark.createDataFrame([], HISTORY_SCHEMA))
-
-    def history_after(period: str | None) -> DataFrame:
-        if period is None:
-            return history if history is not None else base_closed
-        stored = sinks.read_partitions(spark, deltas, schema)
-        closed = stored.filter((F.col("period") <= period) & ~F.col("is_current"))
-        current = stored.filter((F.col("period") == period) & F.col("is_current"))
-        return base_closed.unionByName(closed.unionByName(current).select(*HISTORY_COLUMNS))
-
-    def current_after(period: str | None) -> DataFrame:
-        if period is None:
-            return (H.current_versions(history).select(*HISTORY_COLUMNS) if history is not None
-                    else spark.createDataFrame([], HISTORY_SCHEMA))
-        stored = sinks.read_partitions(spark, deltas, schema)
-        return stored.filter((F.col("period") == period) & F.col("is_current")).select(*HISTORY_COLUMNS)
-
     done = sinks.read_progress(spark, state_dir)
     last = done
     for period, at in tables.release_starts(rows):
@@ -126,12 +128,20 @@ def replay(spark: SparkSession, history: DataFrame | None, rows: DataFrame, stat
             continue
         snap = cleaning.clean_companies(rows.filter(F.col("period") == period))
         if on_period is not None:
-            on_period(period, history_after(last), snap)
-        delta = H.advance(current_after(last), snap, at).withColumn("period", F.lit(period))
+            on_period(period, replayed_history(spark, history, state_dir, last), snap)
+        if last is None:
+            current = (H.current_versions(history).select(*HISTORY_COLUMNS) if history is not None
+                       else spark.createDataFrame([], HISTORY_SCHEMA))
+        else:
+            # Read the previous release's partition folder itself, so the write below can
+            # tell it is not replacing what it reads.
+            current = (spark.read.schema(HISTORY_SCHEMA).parquet(os.path.join(deltas, f"period={last}"))
+                       .filter(F.col("is_current")).select(*HISTORY_COLUMNS))
+        delta = H.advance(current, snap, at).withColumn("period", F.lit(period))
         sinks.write_partitions(delta, deltas, partitions=[period])
         sinks.write_progress(spark, state_dir, period)
         last = period
-    return history_after(last)
+    return replayed_history(spark, history, state_dir, last)
 
 
 def pending_release_replay(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -120,8 +120,8 @@ def progress_path(state_dir: str, period: str) -> str:
     return os.path.join(state_dir, f"period={period}")
 
 
-def write_progress(spark: SparkSession, state_dir: str, period: str) -> None:
-    """Record the last applied period after its output is written."""
+def write_progress(spark: SparkSession, state_dir: str, period: str | None) -> None:
+    """Record the last applied period after its output is written (None: none yet)."""
     spark.createDataFrame([(period,)], "period string").coalesce(1).write.mode("overwrite").json(
         os.path.join(state_dir, "_progress"))
 

@@ -1,9 +1,9 @@
 """Keeping the company history current while raw company rows stream in.
 
 Every micro-batch is first stored under its batch id (so a replayed batch overwrites
-itself). The history after each release is kept as its own table; when a batch
-brings rows of release P, every release from P on is re-applied, in period order,
-starting from the history stored before P. Late correction rows therefore land in
+itself). Releases are applied as per-release deltas; when a batch brings rows of
+release P, every release from P on is re-applied, in period order, starting from the
+history stored before P. Late correction rows therefore land in
 their own release, and the final history equals one built with all rows present from
 the start.
 """
@@ -13,40 +13,27 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from regflow.operators import cleaning
-from regflow.operators import history as H
+from regflow.plans.history import replay, replayed_history
 from regflow.schemas import COMPANY_ROW_SCHEMA
-from regflow.sinks import files as S
+from regflow.sinks import files as sinks
 from regflow.sources import tables
 
 
-def _history_path(out_dir: str, period: str) -> str:
-    return os.path.join(out_dir, "history", f"period={period}")
-
-
 def apply_batch(batch: DataFrame, batch_id: int, base_history: str, out_dir: str) -> None:
-    """Store one micro-batch of raw rows and re-apply every release from the earliest it touches."""
+    """Store one micro-batch of raw rows and re-apply every release from the earliest it
+    touches, as per-release deltas (see :func:`regflow.plans.history.replay`)."""
     spark = batch.sparkSession
     batch.write.mode("overwrite").parquet(os.path.join(out_dir, "raw", f"batch={batch_id}"))
     touched = [p for p, _ in tables.release_starts(batch)]
     if not touched:
         return
     raw = spark.read.schema(COMPANY_ROW_SCHEMA).parquet(os.path.join(out_dir, "raw"))
-    starts = tables.release_starts(raw)
-    earlier = [p for p, _ in starts if p < touched[0]]
-    current = (spark.read.parquet(_history_path(out_dir, earlier[-1])) if earlier
-               else spark.read.parquet(base_history))
-    for period, at in starts:
-        if period < touched[0]:
-            continue
-        rows = raw.filter(F.col("period") == period)
-        nxt = H.apply_snapshot(current, cleaning.clean_companies(rows), at)
-        path = _history_path(out_dir, period)
-        nxt.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
+    earlier = [p for p, _ in tables.release_starts(raw) if p < touched[0]]
+    state = os.path.join(out_dir, "history")
+    sinks.write_progress(spark, state, earlier[-1] if earlier else None)
+    replay(spark, spark.read.parquet(base_history), raw, state)
 
 
 def start(stream: DataFrame, base_history: str, out_dir: str, checkpoint: str,
@@ -60,10 +47,8 @@ def start(stream: DataFrame, base_history: str, out_dir: str, checkpoint: str,
 
 def latest_history(spark: SparkSession, out_dir: str, base_history: str) -> DataFrame:
     """The history after the latest release applied so far."""
-    raw = S.read_stored(spark, os.path.join(out_dir, "raw"))
-    if raw is None:
-        return spark.read.parquet(base_history)
-    return spark.read.parquet(_history_path(out_dir, tables.periods(raw)[-1]))
+    state = os.path.join(out_dir, "history")
+    return replayed_history(spark, spark.read.parquet(base_history), state, sinks.read_progress(spark, state))
 
 
 def row_stream(spark: SparkSession, source: str, schema=COMPANY_ROW_SCHEMA, files_per_batch: int = 1) -> DataFrame:
