@@ -21,12 +21,10 @@ KEY = "company_id"
 
 
 def _ts(value: dt.datetime | str | Column) -> Column:
+    """A timestamp literal. Aware datetimes are exact instants; naive ones follow
+    PySpark's convention of the Python process's local time; text is parsed by Spark."""
     if isinstance(value, Column):
         return value
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
-        return F.lit(value).cast("timestamp")
     return F.lit(value).cast("timestamp")
 
 

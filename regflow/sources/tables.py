@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +49,18 @@ def landing_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "landing_archives")
 
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _instant(micros):
+    """A timezone-aware UTC datetime of epoch microseconds (None stays None)."""
+    return None if micros is None else _EPOCH + dt.timedelta(microseconds=micros)
+
+
 def earliest_ingest(rows: DataFrame):
-    """Earliest ``ingested_at`` of a set of raw rows: a single value, so it is fetched."""
-    return rows.agg(F.min("ingested_at")).first()[0]
+    """Earliest ``ingested_at`` of a set of raw rows as an aware UTC datetime: a single
+    value, fetched as epoch microseconds so no local time zone is involved."""
+    return _instant(rows.agg(F.unix_micros(F.min("ingested_at"))).first()[0])
 
 
 def periods(rows: DataFrame) -> list[str]:
@@ -61,5 +71,5 @@ def periods(rows: DataFrame) -> list[str]:
 def release_starts(rows: DataFrame) -> list[tuple[str, object]]:
     """(period, earliest ingested_at) of every release in raw rows, ascending by period:
     one small grouped job, a handful of rows."""
-    out = rows.groupBy("period").agg(F.min("ingested_at").alias("t")).collect()
-    return sorted((r[0], r[1]) for r in out)
+    out = rows.groupBy("period").agg(F.unix_micros(F.min("ingested_at")).alias("t")).collect()
+    return sorted((r[0], _instant(r[1])) for r in out)
