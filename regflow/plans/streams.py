@@ -39,6 +39,8 @@ def history_stream_apply(spark: SparkSession, base_dir: str, out_dir: str | None
 def partner_count_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean partner counts per company and release over a stream of raw partner rows."""
     out_dir = out_dir or work_dir(spark, "partner-stream")
-    stream = SH.row_stream(spark, tables.stream_path(base_dir, "partner_rows"), PARTNER_ROW_SCHEMA)
-    SP.start(stream, out_dir, os.path.join(out_dir, "_checkpoint")).awaitTermination()
+    source = tables.stream_path(base_dir, "partner_rows")
+    for query in SP.start(lambda: SH.row_stream(spark, source, PARTNER_ROW_SCHEMA), out_dir,
+                          os.path.join(out_dir, "_checkpoint")):
+        query.awaitTermination()
     return SP.counts(spark, out_dir)

@@ -62,10 +62,12 @@ def test_partner_count_stream(spark, sf_dir, scratch):
     os.makedirs(landing)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     _offer(staged[0], landing, "a")
-    SP.start(SH.row_stream(spark, landing, PARTNER_ROW_SCHEMA), out, ckpt).awaitTermination()
+    for q in SP.start(lambda: SH.row_stream(spark, landing, PARTNER_ROW_SCHEMA), out, ckpt):
+        q.awaitTermination()
     for i, path in enumerate(staged[1:]):
         _offer(path, landing, f"b{i}")
-    SP.start(SH.row_stream(spark, landing, PARTNER_ROW_SCHEMA), out, ckpt).awaitTermination()
+    for q in SP.start(lambda: SH.row_stream(spark, landing, PARTNER_ROW_SCHEMA), out, ckpt):
+        q.awaitTermination()
     got = Counter(tuple(r) for r in SP.counts(spark, out).collect())
     clean = cleaning.clean_partners(rows, by=["period"])
     want = Counter(tuple(r) for r in clean.groupBy("period", "company_id").agg(
