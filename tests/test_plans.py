@@ -34,4 +34,4 @@ def test_pushdown_and_partial_dedup(spark, sf_dir, capsys):
 
 def test_summary_aggregates_before_joining(spark, sf_dir, capsys):
     plan = _plan(rollups.company_summary(spark, sf_dir), capsys)
-    assert "partial_count" in plan and "partial_bool_or" in plan
+    assert "partial_count(1)" in plan and "partial_max(is_foreign" in plan
