@@ -37,7 +37,7 @@ def churn(old: DataFrame, new: DataFrame, identity: Sequence[str] = ("partner_ty
 
 
 def connected_groups(partners: DataFrame, work: str, max_rounds: int = 100,
-                     hot_share: float = 0.001, jump: bool = True) -> DataFrame:
+                     hot_share: float = 0.001, jump: bool = True, steps_per_round: int = 1) -> DataFrame:
     """Companies grouped by the connected components of "shares a partner identity".
 
     Label propagation on the bipartite company–identity graph: each round every
@@ -45,9 +45,10 @@ def connected_groups(partners: DataFrame, work: str, max_rounds: int = 100,
     label of its identities, and then each label jumps to its own label's label
     (pointer jumping, which shortens long chains). Only identities held by two or more
     companies are edges; they get integer ids once, so rounds join on numbers. Each
-    round is grouped minimums (combined map-side) and joins, and its labels are written
-    under ``work``: that cuts the lineage, so a lost executor costs one round at most,
-    and the stored change flags tell whether another round is needed.
+    step is grouped minimums (combined map-side) and joins; every ``steps_per_round``
+    steps the labels are written under ``work``: that cuts the lineage, so a lost
+    executor costs one round at most, and the stored change flags tell whether another
+    round is needed.
     Returns company_id, group_id (smallest company of the component), group_size.
     """
     spark = partners.sparkSession
@@ -60,24 +61,28 @@ def connected_groups(partners: DataFrame, work: str, max_rounds: int = 100,
     edges = spark.read.parquet(edges_path)
 
     labels = edges.select("company_id").distinct().select("company_id", F.col("company_id").alias("label"))
-    for rnd in range(max_rounds):
-        # In the first round every label is the company itself, so no join is needed.
-        labelled = edges.withColumnRenamed("company_id", "label") if rnd == 0 else edges.join(labels, "company_id")
+
+    def step(current: DataFrame, first: bool) -> DataFrame:
+        # In the first step every label is the company itself, so no join is needed.
+        labelled = edges.withColumnRenamed("company_id", "label") if first else edges.join(current, "company_id")
         ident = labelled.groupBy("_ident").agg(F.min("label").alias("_l"))
-        pushed = edges.join(ident, "_ident").select("company_id", F.col("_l").alias("label"),
-                                                    F.lit(None).cast("string").alias("_old"))
-        merged = (labels.select("company_id", "label", F.col("label").alias("_old")).unionByName(pushed)
-                  .groupBy("company_id").agg(F.min("label").alias("label"), F.min("_old").alias("_old")))
-        hop = merged
-        if jump:
-            # Pointer jump: a company's label takes the label of the company it points to.
-            a, b = merged.alias("a"), merged.alias("b")
-            hop = a.join(b, F.col("a.label") == F.col("b.company_id"), "left").select(
-                F.col("a.company_id").alias("company_id"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-                F.col("a._old").alias("_old"))
+        pushed = edges.join(ident, "_ident").select("company_id", F.col("_l").alias("label"))
+        merged = current.unionByName(pushed).groupBy("company_id").agg(F.min("label").alias("label"))
+        if not jump:
+            return merged
+        # Pointer jump: a company's label takes the label of the company it points to.
+        a, b = merged.alias("a"), merged.alias("b")
+        return a.join(b, F.col("a.label") == F.col("b.company_id"), "left").select(
+            F.col("a.company_id").alias("company_id"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+
+    for rnd in range(max_rounds):
+        nxt = labels
+        for k in range(steps_per_round):
+            nxt = step(nxt, rnd == 0 and k == 0)
+        old = labels.select("company_id", F.col("label").alias("_old"))
         path = os.path.join(work, f"labels-{rnd}")
-        hop.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old") \
+        nxt.join(old, "company_id").withColumn("_changed", F.col("label") != F.col("_old")).drop("_old") \
             .write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
         labels = stored.select("company_id", "label")
