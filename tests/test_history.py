@@ -4,6 +4,7 @@ null-safe change detection, point-in-time reads and integrity checks."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -156,3 +157,16 @@ def test_history_laws(spark, snapshots):
     again = H.apply_snapshot(hist, snap(spark, [row(k, n, v) for k, (n, v) in sorted(snapshots[-1].items())]),
                              times[-1] + dt.timedelta(days=1))
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rows), key=str)
+
+
+def test_release_diff_partitions_the_keys(spark, sf_dir):
+    from regflow.operators import cleaning
+    from regflow.sources import tables
+    hist = tables.company_history(spark, sf_dir)
+    snap_df = cleaning.clean_companies(tables.company_rows(spark, sf_dir, "2025-08"))
+    counts = Counter(r[0] for r in H.classify(hist, snap_df).select("status").collect())
+    current = H.current_versions(hist).select("company_id").distinct().count()
+    assert counts["unchanged"] + counts["changed"] + counts["absent"] == current
+    assert counts["unchanged"] + counts["changed"] + counts["new"] + counts["reopened"] == snap_df.count()
+    opened = H.opened_versions(hist, snap_df, T3).count()
+    assert opened == counts["changed"] + counts["new"] + counts["reopened"]
