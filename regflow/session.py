@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a registry job runs best with; sized by the deployment, not hard-coded here.
 RECOMMENDED_CONF = {
@@ -60,3 +60,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "regflow", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared checkpoint folder, and read back.
+
+    That cuts the lineage: a lost executor costs later steps nothing that came before.
+    """
+    root = checkpoint_root(df.sparkSession)
+    path = f"{root.rstrip('/')}/regflow/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
