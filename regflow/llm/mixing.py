@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -96,26 +97,26 @@ def _rate(steps: list[list[float]], domains: int) -> Column:
 def document_rates(soft: DataFrame, targets: Mapping[str, float] = TARGETS, steps: int = STEPS) -> DataFrame:
     """``soft`` (n_tokens, chances by domain) with each document's ``rate``, 0 or more.
 
-    Minimises, over the domains, the squared gaps between expected and target tokens, each
-    relative to the domain's size. The first domain's present tokens set the total, so its
-    documents stay near rate 1. A domain without tokens can't be raised and is left out.
+    Minimises, over the domains, the squared gaps between expected and target tokens, in the measure
+    of how the domains overlap: there a step of size 1 closes every gap at once, unless rates would fall
+    below 0. The first domain's present tokens set the total, so its documents stay near
+    rate 1. A domain without tokens can't be raised and is left out.
     """
     weights = [w / sum(targets.values()) for w in targets.values()]
     k = len(weights)
+    belongs = [F.col("n_tokens") * F.get("chances", F.lit(i)) for i in range(k)]
 
-    def totals(rate: Column) -> list[float]:
-        sums = soft.agg(*[F.sum(rate * F.col("n_tokens") * F.get("chances", F.lit(i))) for i in range(k)]).first()
-        return [float(s or 0) for s in sums]
+    def totals(columns: list[Column]) -> np.ndarray:
+        return np.array([float(s or 0) for s in soft.agg(*map(F.sum, columns)).first()])
 
+    found = totals([*belongs, *[b * F.get("chances", F.lit(i)) for b in belongs for i in range(k)]])
+    now = size = found[:k]
+    closing = np.linalg.pinv(found[k:].reshape(k, k), rcond=1e-9)
+    goal = np.where(size > 0, size[0] / weights[0] * np.array(weights), 0) if size[0] else size
     taken: list[list[float]] = []
-    now = size = totals(F.lit(1.0))
-    goal = [size[0] / weights[0] * w if size[0] else s for w, s in zip(weights, size)]
-    for _ in range(steps):
-        gaps = [(a - g) / s if s > 0 else 0.0 for a, g, s in zip(now, goal, size)]
-        if max((abs(g) * s for g, s in zip(gaps, size)), default=0) <= TOLERANCE * sum(size):
-            break
-        taken.append(gaps)
-        now = totals(_rate(taken, k))
+    while len(taken) < steps and np.abs(now - goal).max() > TOLERANCE * size.sum():
+        taken.append((closing @ (now - goal)).tolist())
+        now = totals([_rate(taken, k) * b for b in belongs])
     return soft.withColumn("rate", _rate(taken, k))
 
 

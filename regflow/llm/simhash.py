@@ -13,10 +13,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regflow.llm.common import map_arrow, text_bytes
+from regflow.llm.common import map_arrow, row_key, text_bytes
 from regflow.operators.components import connected_components
 from regflow.operators.joins import salted_join
 from regflow.session import stored
@@ -180,25 +180,44 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE, bucket: int = BU
     return pairs.unionByName(stars).filter("a != b").distinct()
 
 
-def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE, shingle: int = SHINGLE,
-                    id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its id, ``fingerprint`` (16 hex digits) and ``component_id``.
+def _grouped(docs: DataFrame, distance: int, shingle: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every row (doc_id, key, fp), and the component of every fingerprint (fp, low, component)."""
+    found = stored(fingerprints(docs.select("doc_id", row_key().alias("key"), "text"), shingle), "simhash")
+    groups = found.groupBy("fp").agg(F.min("doc_id").alias("low"))
+    linked = connected_components(near_links(groups.select("fp"), distance), "simhash-groups")
+    return found, groups.join(linked, groups.fp == linked.node, "left").select(
+        "fp", "low", F.coalesce("component", "fp").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE, shingle: int = SHINGLE) -> DataFrame:
+    """One row per document of ``docs`` (doc_id, text): doc_id, ``fingerprint`` (16 hex digits), ``component_id``.
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked;
     ``component_id`` is the smallest id that links reach, the document's own included.
     A NULL id takes part but names no component; one of NULL ids alone is NULL. Repeated
     rows give repeated results, and an empty table an empty one.
     """
-    found = stored(fingerprints(docs.select(F.col(id_col).alias("doc_id"), F.col(text).alias("text")), shingle),
-                   "simhash")
-    groups = found.groupBy("fp").agg(F.min("doc_id").alias("low"))
-    linked = connected_components(near_links(groups.select("fp"), distance), "simhash-groups")
-    labelled = groups.join(linked, groups.fp == linked.node, "left").select(
-        "fp", "low", F.coalesce("component", "fp").alias("component"))
+    found, labelled = _grouped(docs, distance, shingle)
     smallest = labelled.groupBy("component").agg(F.min("low").alias("component_id"))
     labels = salted_join(labelled, smallest, ["component"], F.col("fp")).select("fp", "component_id")
-    return salted_join(found, labels, ["fp"], F.col("doc_id")).select(
-        F.col("doc_id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return salted_join(found, labels, ["fp"], F.col("key")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE, shingle: int = SHINGLE) -> DataFrame:
+    """``docs`` with one document of each component: that of the smallest id, NULL last. All columns stay.
+
+    Of rows that repeat its id and text, one is kept as well.
+    """
+    found, labelled = _grouped(docs, distance, shingle)
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
+    own = found.groupBy("fp").agg(F.min(place).alias("place"))
+    chosen = own.join(labelled, "fp").groupBy("component").agg(F.min("place").alias("place")).select("place.doc_id", "place.key")
+    whole = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
+    kept = whole.join(chosen.hint("shuffle_hash"), (whole.key == chosen.key)
+                      & F.col("doc.doc_id").eqNullSafe(chosen.doc_id), "left_semi")
+    first = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
+    return kept.withColumn("nth", first).filter("nth = 1").select("doc.*")
 
 
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:

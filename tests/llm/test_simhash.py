@@ -59,3 +59,6 @@ def test_documents_with_odd_rows(spark):
     wanted = [(5, same), (3, 3), (9, same), (9, same), (None, same), (7, 7), (8, 7), (2, 2), (None, None)]
     assert sorted(got, key=str) == sorted(wanted, key=str)
     assert S.near_duplicates(docs.limit(0)).count() == 0
+    kept = S.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, {same, 3} | {7, 2, None}))
