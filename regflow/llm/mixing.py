@@ -83,15 +83,25 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], sa
     return model.transform(_terms(counted)).select("doc_id", "key", tokens, chances.alias("chances"))
 
 
-def _rate(steps: list[list[float]], domains: int) -> Column:
-    """A document's rate after the given steps: each moves it by its chances' share, never below 0."""
-    def move(rate: Column, step: Column) -> Column:
-        return F.greatest(F.lit(0.0), rate - sum(
-            (F.get("chances", F.lit(k)) * F.get(step, F.lit(k)) for k in range(domains)), F.lit(0.0)))
+def _rates(chances: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
+    """Documents' rates after the given steps from 1.
 
-    if not steps:
-        return F.lit(1.0)
-    return F.aggregate(F.array(*[F.array(*map(F.lit, s)) for s in steps]), F.lit(1.0), move)
+    Each step moves a rate by the document's chances, never below 0, from a point a little further along the last move.
+    """
+    rate = ahead = np.ones(len(chances))
+    for t, step in enumerate(steps):
+        moved = np.maximum(0, ahead - chances @ step)
+        rate, ahead = moved, moved + _momentum(t) * (moved - rate)
+    return rate
+
+
+def _momentum(t: int) -> float:
+    return t / (t + 3)
+
+
+def _matrix(column) -> np.ndarray:
+    """Lists of equal length from Arrow as rows of a matrix."""
+    return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
 def document_rates(soft: DataFrame, targets: Mapping[str, float] = TARGETS, steps: int = STEPS) -> DataFrame:
@@ -102,22 +112,40 @@ def document_rates(soft: DataFrame, targets: Mapping[str, float] = TARGETS, step
     below 0. The first domain's present tokens set the total, so its documents stay near
     rate 1. A domain without tokens can't be raised and is left out.
     """
-    weights = [w / sum(targets.values()) for w in targets.values()]
-    k = len(weights)
-    belongs = [F.col("n_tokens") * F.get("chances", F.lit(i)) for i in range(k)]
+    import pyarrow as pa
 
-    def totals(columns: list[Column]) -> np.ndarray:
-        return np.array([float(s or 0) for s in soft.agg(*map(F.sum, columns)).first()])
+    weights = np.array(list(targets.values())) / sum(targets.values())
+    k = len(weights)
 
-    found = totals([*belongs, *[b * F.get("chances", F.lit(i)) for b in belongs for i in range(k)]])
-    now = size = found[:k]
-    closing = np.linalg.pinv(found[k:].reshape(k, k), rcond=1e-9)
-    goal = np.where(size > 0, size[0] / weights[0] * np.array(weights), 0) if size[0] else size
-    taken: list[list[float]] = []
+    def total(work, cells: int) -> np.ndarray:
+        """Sums of ``work(tokens, chances)`` over all documents, added up in every task first."""
+        def add(stream):
+            out = np.zeros(cells)
+            for batch in stream:
+                if batch.num_rows:
+                    out += np.ravel(work(batch.column(0).to_numpy(), _matrix(batch.column(1))))
+            yield pa.RecordBatch.from_arrays([pa.array([out.tolist()], pa.list_(pa.float64()))], names=["sums"])
+
+        sums = soft.select("n_tokens", "chances").mapInArrow(add, "sums array<double>")
+        found = sums.agg(*[F.sum(F.get("sums", F.lit(i))) for i in range(cells)]).first()
+        return np.array([float(x or 0) for x in found])
+
+    now = before = size = total(lambda n, p: n @ p, k)
+    closing = np.linalg.pinv(total(lambda n, p: p.T @ (n[:, None] * p), k * k).reshape(k, k), rcond=1e-9)
+    goal = np.where(size > 0, size[0] / weights[0] * weights, 0) if size[0] else size
+    taken: list[np.ndarray] = []
     while len(taken) < steps and np.abs(now - goal).max() > TOLERANCE * size.sum():
-        taken.append((closing @ (now - goal)).tolist())
-        now = totals([_rate(taken, k) * b for b in belongs])
-    return soft.withColumn("rate", _rate(taken, k))
+        ahead = now + (_momentum(len(taken) - 1) if taken else 0) * (now - before)
+        taken.append(closing @ (ahead - goal))
+        before, now = now, total(lambda n, p: (n * _rates(p, taken)) @ p, k)
+
+    def rate(stream):
+        for batch in stream:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(_matrix(batch.column("chances")), taken))],
+                                             names=[*batch.schema.names, "rate"])
+
+    soft = soft.drop("rate")
+    return soft.mapInArrow(rate, soft.withColumn("rate", F.lit(0.0)).schema)
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
