@@ -8,6 +8,9 @@ Counts and composition stay small for any corpus.
 
 from __future__ import annotations
 
+import os
+from itertools import chain
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,32 +23,52 @@ from regflow.sources.tables import read_table
 SIZE = 4096
 END = 1
 #: Distinct words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Pieces of one length that are ranked in one task.
 RANKED = 100_000
 
 
-class WordIds(dict):
-    """Token ids (little-endian unsigned 32-bit) of words without white space.
+class WordIds:
+    """Token ids (little-endian unsigned 32-bit) of texts, each distinct word being encoded once.
 
-    For tokenizers that split at white space and drop it: there a text's ids are those of its
-    words in a row.
+    For tokenizers that split at white space and drop it, split letters from marks and lower-case
+    everything: there a text's ids are those of its words in a row, and a word's do not
+    depend on capitals, nor on a comma or full stop after it but for that mark's own.
     """
 
     def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
         self.encode = Tokenizer.from_str(tokenizer).encode_batch_fast
-
-    def of(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self]
-        if new:
-            if len(self) > REMEMBERED:
-                self.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.encode(new, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _split(self, word: str) -> tuple[str, str]:
+        body, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") else (word, "")
+        if not body.isalpha():
+            return word, ""
+        return (body.lower() if body.isascii() or max(body) < "\u0130" else body), mark
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Make sure that ``words`` has all words of ``texts``."""
+        words = set().union(*texts)
+        if len(self.words) > REMEMBERED:
+            self.words, self.parts = {}, {"": b""}
+        split = {w: self._split(w) for w in words.difference(self.words)}
+        new = list({part for both in split.values() for part in both}.difference(self.parts))
+        found = [e.ids for e in self.encode(new, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        start = 0
+        for part, own in zip(new, found):
+            self.parts[part] = ids[start:start + 4 * len(own)]
+            start += 4 * len(own)
+        for word, (body, mark) in split.items():
+            self.words[word] = self.parts[body] + self.parts[mark] if mark else self.parts[body]
+
+    def of(self, texts: list[bytes]) -> list[bytes]:
+        split = [t.decode("utf-8", "replace").replace("\n", " ").split(" ") for t in texts]
+        self.learn(split)
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end: int = END) -> DataFrame:
@@ -63,10 +86,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end: int = E
 
     def cut(stream):
         known = WordIds(model)
-        for batch in batches(stream):
+        for batch in batches(stream, 1024):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = known.of(text.decode("utf-8", "replace")) + last
+            for doc_id, ids in zip(batch.column(0).to_pylist(), known.of(batch.column(1).to_pylist())):
+                ids += last
                 rows += [(doc_id, k, k * size, len(part) // 4, part) for k, part in enumerate(
                     ids[i:i + width] for i in range(0, len(ids), width))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
@@ -215,5 +238,4 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer: str | None =
 
 def default_tokenizer() -> str:
     """The word-based vocabulary in the folder that TOKENIZER_DIR names."""
-    import os
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from regflow.llm.packing import compose, default_tokenizer, pack, token_pieces
 
 TEXTS = ["Hello, World! it's 42 tests", "", None, "á e x y ́b \x1c z<|endoftext|> q\r\n\tTab",
-         "ΟΔΟΣ ΣΑΣ İstanbul", "word " * 9000, "x" * 5000, "  lead\n\n\ntrail  "]
+         "ΟΔΟΣ ΣΑΣ İstanbul", "word " * 9000, "x" * 5000, "  lead\n\n\ntrail  ",
+         "Word, word. Word., ÉTÉ, Été. it's, 42. a.b, ., , ... <|ENDOFTEXT|> ÀB́, e\u0301T, ς. ﬁn, Ǆa. \u1112\u1161, ĲA."]
 
 
 def test_ids_equal_the_tokenizers(spark):
