@@ -26,7 +26,7 @@ from regflow.sources.tables import read_table
 TARGETS = {"clean": 0.97, "low_quality": 0.02, "toxic": 0.01}
 #: Most labelled documents that the classifier is fitted on; they are drawn by a hash of their id.
 SAMPLE = 20_000
-FEATURES = 1 << 17
+FEATURES = 1 << 16
 STEPS = 40
 #: Steps end when no domain is off its target by more than this share of all tokens.
 TOLERANCE = 1e-4
@@ -53,7 +53,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], sample:
         found = {int(r[0]) for r in seen.select("label").distinct().collect()}
         if len(found) < 2:
             return sorted(found)
-        model = LogisticRegression(featuresCol="terms", labelCol="label", family="multinomial", maxIter=40,
+        model = LogisticRegression(featuresCol="terms", labelCol="label", family="multinomial", maxIter=25,
                                    regParam=1e-3, standardization=False)
         return model.fit(seen)
     finally:
@@ -104,13 +104,15 @@ def _matrix(column) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def document_rates(soft: DataFrame, targets: Mapping[str, float] = TARGETS, steps: int = STEPS) -> DataFrame:
+def document_rates(soft: DataFrame, targets: Mapping[str, float] = TARGETS, steps: int = STEPS,
+                   most: float = 1.0) -> DataFrame:
     """``soft`` (n_tokens, chances by domain) with each document's ``rate``, 0 or more.
 
     Minimises, over the domains, the squared gaps between expected and target tokens, in the measure
     of how the domains overlap: there a step of size 1 closes every gap at once, unless rates would fall
     below 0. The first domain's present tokens set the total, so its documents stay near
-    rate 1. A domain without tokens can't be raised and is left out.
+    rate 1. A domain with fewer tokens than its target gets ``most`` times those it has: a scarce
+    domain isn't repeated over and over.
     """
     import pyarrow as pa
 
@@ -132,7 +134,7 @@ def document_rates(soft: DataFrame, targets: Mapping[str, float] = TARGETS, step
 
     now = before = size = total(lambda n, p: n @ p, k)
     closing = np.linalg.pinv(total(lambda n, p: p.T @ (n[:, None] * p), k * k).reshape(k, k), rcond=1e-9)
-    goal = np.where(size > 0, size[0] / weights[0] * weights, 0) if size[0] else size
+    goal = np.minimum(size[0] / weights[0] * weights, most * size) if size[0] else size
     taken: list[np.ndarray] = []
     while len(taken) < steps and np.abs(now - goal).max() > TOLERANCE * size.sum():
         ahead = now + (_momentum(len(taken) - 1) if taken else 0) * (now - before)
