@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 KEY_LENGTH = 8
 
 # Text that reads as an integer: spaces, optional sign, digits, optional fraction, spaces.
-_LENIENT_INT = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *$"
+_LENIENT_INT = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *\z"
 
 # Text that reads as a plain decimal amount with '.' as the decimal mark.
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Default for a missing size code, and for a missing partner name.
 SIZE_CODE_DEFAULT = "99"
@@ -40,12 +40,13 @@ def has_valid_key(c: Column | str, length: int = KEY_LENGTH) -> Column:
 
 def has_numeric_key(c: Column | str, length: int = KEY_LENGTH) -> Column:
     """True when the key is exactly ``length`` ASCII digits; never NULL."""
-    return F.coalesce(_col(c).rlike(f"^[0-9]{{{length}}}$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(rf"^[0-9]{{{length}}}\z"), F.lit(False))
 
 
 def normalize_text(c: Column | str) -> Column:
-    """Strip outer U+0020 spaces and upper-case; accents, tabs and no-break spaces stay."""
-    return F.upper(F.trim(_col(c), F.lit(" ")))
+    """Strip outer U+0020 spaces and upper-case; accents, tabs, no-break spaces and ``ß`` stay."""
+    text = F.trim(_col(c), F.lit(" "))
+    return F.when(text.contains("ß"), F.array_join(F.transform(F.split(text, "ß"), F.upper), "ß")).otherwise(F.upper(text))
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -63,7 +64,7 @@ def parse_amount(c: Column | str, decimal_mark: str = ".", dtype: str = "decimal
     c = _col(c)
     text = F.coalesce(c, F.lit("0"))
     if decimal_mark != ".":
-        pattern = r"^[+-]?[0-9]+(" + "\\" + decimal_mark + r"[0-9]+)?$"
+        pattern = r"^[+-]?[0-9]+(" + "\\" + decimal_mark + r"[0-9]+)?\z"
         return F.when(text.rlike(pattern), F.translate(text, decimal_mark, ".").try_cast(dtype))
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(dtype))
 
@@ -82,7 +83,7 @@ def mask_document(c: Column | str) -> Column:
         F.concat(F.lit(MASK_PREFIX), tail, F.lit(MASK_SUFFIX)))
 
 
-def is_foreign_document(c: Column | str, pattern: str = "^9+$") -> Column:
+def is_foreign_document(c: Column | str, pattern: str = r"^9+\z") -> Column:
     """True when the delivered (unmasked) document matches ``pattern``; NULL gives False."""
     return F.coalesce(_col(c).rlike(pattern), F.lit(False))
 

@@ -3,12 +3,15 @@ groups of companies connected through shared partners."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regflow.operators.components import connected_components
+from regflow.operators.joins import salted_join
+from regflow.session import stored
+
 IDENTITY = ["partner_name", "document"]
 
 
@@ -36,78 +39,20 @@ def churn(old: DataFrame, new: DataFrame, identity: Sequence[str] = ("partner_ty
     return out.filter((F.col("added") + F.col("removed")) > 0)
 
 
-def connected_groups(partners: DataFrame, work: str, max_rounds: int = 100,
-                     hot_share: float = 0.001, jump: bool = True, steps_per_round: int = 1) -> DataFrame:
+def connected_groups(partners: DataFrame) -> DataFrame:
     """Companies grouped by the connected components of "shares a partner identity".
 
-    Label propagation on the bipartite company–identity graph: each round every
-    identity takes the smallest label of its companies, every company the smallest
-    label of its identities, and then each label jumps to its own label's label
-    (pointer jumping, which shortens long chains). Only identities held by two or more
-    companies are edges; they get integer ids once, so rounds join on numbers. Each
-    step is grouped minimums (combined map-side) and joins; every ``steps_per_round``
-    steps the labels are written under ``work``: that cuts the lineage, so a lost
-    executor costs one round at most, and the stored change flags tell whether another
-    round is needed.
-    Returns company_id, group_id (smallest company of the component), group_size.
+    Every company is linked to one company of each identity that it has, so links grow with the
+    partner rows, however many companies share a partner. Companies are compared as
+    64-bit hashes until the end. Returns company_id, group_id (smallest company of the
+    component), group_size.
     """
-    spark = partners.sparkSession
-    companies = partners.select("company_id").distinct()
-    links = partners.filter(F.col("document").isNotNull()).select("company_id", *IDENTITY).distinct()
-    shared = (links.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_k")).filter("_k > 1")
-              .select(*IDENTITY, F.monotonically_increasing_id().alias("_ident")))
-    edges_path = os.path.join(work, "edges")
-    links.join(shared, IDENTITY).select("company_id", "_ident").write.mode("overwrite").parquet(edges_path)
-    edges = spark.read.parquet(edges_path)
-
-    labels = edges.select("company_id").distinct().select("company_id", F.col("company_id").alias("label"))
-
-    def step(current: DataFrame, first: bool) -> DataFrame:
-        # In the first step every label is the company itself, so no join is needed.
-        labelled = edges.withColumnRenamed("company_id", "label") if first else edges.join(current, "company_id")
-        ident = labelled.groupBy("_ident").agg(F.min("label").alias("_l"))
-        pushed = edges.join(ident, "_ident").select("company_id", F.col("_l").alias("label"))
-        merged = current.unionByName(pushed).groupBy("company_id").agg(F.min("label").alias("label"))
-        if not jump:
-            return merged
-        # Pointer jump: a company's label takes the label of the company it points to.
-        a, b = merged.alias("a"), merged.alias("b")
-        return a.join(b, F.col("a.label") == F.col("b.company_id"), "left").select(
-            F.col("a.company_id").alias("company_id"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-
-    for rnd in range(max_rounds):
-        nxt = labels
-        for k in range(steps_per_round):
-            nxt = step(nxt, rnd == 0 and k == 0)
-        old = labels.select("company_id", F.col("label").alias("_old"))
-        path = os.path.join(work, f"labels-{rnd}")
-        nxt.join(old, "company_id").withColumn("_changed", F.col("label") != F.col("_old")).drop("_old") \
-            .write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        labels = stored.select("company_id", "label")
-        if stored.filter("_changed").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-    groups_path = os.path.join(work, "groups")
-    companies.join(labels, "company_id", "left").select(
-        "company_id", F.coalesce("label", "company_id").alias("group_id")).write.mode("overwrite").parquet(groups_path)
-    groups = spark.read.parquet(groups_path)
-    sizes_path = os.path.join(work, "sizes")
-    groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).write.mode("overwrite").parquet(sizes_path)
-    sizes = spark.read.parquet(sizes_path)
-    # A component can hold a large share of all companies. Groups holding at least
-    # ``hot_share`` of them (at most 1/hot_share groups, so a bounded list) join by
-    # broadcast; the others join by key.
-    total = sizes.agg(F.sum("group_size")).first()[0] or 0
-    hot = sizes.filter(F.col("group_size") >= F.lit(hot_share * total))
-    hot_ids = [r[0] for r in hot.select("group_id").collect()]
-    cols = ["company_id", "group_id", "group_size"]
-    if not hot_ids:
-        return groups.join(sizes, "group_id").select(*cols)
-    is_hot = F.col("group_id").isin(hot_ids)
-    heavy = groups.filter(is_hot).join(F.broadcast(hot), "group_id").select(*cols)
-    rest = groups.filter(~is_hot).join(sizes.filter(~is_hot), "group_id").select(*cols)
-    return heavy.unionByName(rest)
+    node = F.xxhash64("company_id")
+    companies = partners.select("company_id").distinct().withColumn("node", node)
+    held = partners.filter(F.col("document").isNotNull()).select(*IDENTITY, node.alias("node"))
+    lowest = held.groupBy(*IDENTITY).agg(F.min("node").alias("low"))
+    links = salted_join(held, lowest, IDENTITY, F.col("node")).select("node", "low")
+    labels = stored(companies.join(connected_components(links, "groups"), "node", "left").select(
+        "company_id", F.coalesce("component", "node").alias("component")), "groups")
+    groups = labels.groupBy("component").agg(F.min("company_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return salted_join(labels, groups, ["component"], F.col("company_id")).select("company_id", "group_id", "group_size")

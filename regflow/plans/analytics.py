@@ -88,7 +88,7 @@ def partner_positions(spark: SparkSession, base_dir: str, min_companies: int = 2
 
 def company_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Companies grouped by the connected components of shared partner identities."""
-    return graph.connected_groups(_clean_partners(spark, base_dir), work_dir(spark, "groups"))
+    return graph.connected_groups(_clean_partners(spark, base_dir))
 
 
 def partner_churn(spark: SparkSession, base_dir: str, old: str = "2025-08", new: str = "2025-09") -> DataFrame:

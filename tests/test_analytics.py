@@ -143,3 +143,23 @@ def test_sample_of_heavy_copies_is_bounded_and_fair(spark):
         assert len(got) == 20
         share.append(sum(v == "heavy" for v in got) / 20)
     assert 0.8 <= sum(share) / len(share) <= 0.98
+
+
+def test_similar_pairs_honour_lower_thresholds(spark):
+    import random
+    from regflow.operators import similarity
+    rng = random.Random(7)
+    names = []
+    for _ in range(60):
+        base = [rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(40)]
+        names.append("".join(base))
+        for at in rng.sample(range(40), rng.randrange(1, 5)):
+            base[at] = rng.choice("0123456789")
+        names.append("".join(base))
+    sets = [{n[i:i + 3] for i in range(len(n) - 2)} for n in names]
+    df = spark.createDataFrame([(f"{i:04}", n) for i, n in enumerate(names)], "company_id string, legal_name string")
+    for threshold in (0.5, 0.6, 0.7, 0.8):
+        wanted = {(f"{i:04}", f"{j:04}") for j in range(len(names)) for i in range(j)
+                  if len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= threshold}
+        got = {(r[0], r[1]) for r in similarity.similar_pairs(df, "company_id", "legal_name", threshold).collect()}
+        assert got <= wanted and len(got) >= 0.9 * len(wanted)
