@@ -54,7 +54,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], sample:
         if len(found) < 2:
             return sorted(found)
         model = LogisticRegression(featuresCol="terms", labelCol="label", family="multinomial", maxIter=25,
-                                   regParam=1e-3, standardization=False)
+                                   regParam=3e-4, standardization=False)
         return model.fit(seen)
     finally:
         seen.unpersist()
@@ -168,9 +168,10 @@ def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGE
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """``docs`` with each document as often as its rate says, on average; all columns stay.
 
-    A rate between two whole numbers is rounded by a hash of the document, so runs agree.
+    A rate within a quarter of a whole number is that number, so that documents whose chances are
+    only slightly mixed are neither lost nor doubled. Others are rounded by a hash of the document, so runs agree.
     """
-    draw = F.pmod(F.xxhash64("key", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
+    draw = 0.25 + F.pmod(F.xxhash64("key", F.lit("draw")), F.lit(1_000_000)) / 2_000_000
     copies = rates.select("doc_id", "key", F.floor(F.col("rate") + draw).cast("int").alias("copies")).distinct()
     whole = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
     joined = whole.join(copies.filter("copies != 1").hint("shuffle_hash"), (whole.key == copies.key)
