@@ -2,41 +2,89 @@
 replacement, appends, period partitions, compaction, key clustering and job progress.
 
 Plain Parquet has no transaction log, so two rules guard the data: a job never
-overwrites a location it is reading from, and a rewrite always goes to a new location.
+overwrites a location it is reading from, and a table is replaced only by one that is
+already written in full.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _norm(path: str) -> str:
-    p = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.normpath(p).rstrip("/")
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the full path with scheme and host."""
+    plain = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = plain.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(plain)
 
 
-def input_paths(df: DataFrame) -> list[str]:
-    """Files a DataFrame reads (empty when it reads none)."""
-    try:
-        return list(df.inputFiles())
-    except Exception:  # a frame without a file source has no input files
-        return []
+def input_roots(df: DataFrame) -> list[str]:
+    """Full paths of the tables, folders or files a DataFrame was told to read; the files
+    below them are not listed."""
+    out = []
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for i in range(leaves.length()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            roots = relation.location().rootPaths()
+            out += [roots.apply(j).toString() for j in range(roots.length())]
+    return [_located(df.sparkSession, root)[1].toString() for root in out]
 
 
 def check_not_reading(df: DataFrame, path: str) -> None:
-    """Refuse to write to ``path`` while ``df`` reads from it: on Parquet an overwrite
-    deletes the input before the job has read it."""
-    target = _norm(path)
-    for f in input_paths(df):
-        src = _norm(f)
-        if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
+    """Refuse to write to ``path`` while ``df`` reads from it, from a folder inside it or
+    from one around it, however either path is spelled."""
+    target = _located(df.sparkSession, path)[1].toString()
+    for root in input_roots(df):
+        if (root + "/").startswith(target + "/") or (target + "/").startswith(root + "/"):
             raise ValueError(f"refusing to write {path}: the frame reads from it")
 
 
+def check_schema(df: DataFrame, path: str, fmt: str) -> None:
+    """Refuse a frame whose column names or types differ from those of the table stored at
+    ``path``, if there is one."""
+    stored = read_stored(df.sparkSession, path, fmt)
+    if stored is not None:
+        want = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields]
+        got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+        if want != got:
+            raise ValueError(f"schema {got} differs from the stored schema {want}")
+
+
+def _switch(df: DataFrame, path: str, fmt: str, **options) -> None:
+    """Write ``df`` beside ``path`` and move it there once it is complete.
+
+    A write that fails leaves the stored table as it was. The replaced table stays beside the
+    new one, as ``_<name>.replaced-<id>``, for whoever runs the job to restore or delete.
+    """
+    spark = df.sparkSession
+    fs, target = _located(spark, path)
+    run = uuid.uuid4().hex[:12]
+    beside = {state: spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.{state}-{run}")
+              for state in ("new", "replaced")}
+    try:
+        df.write.format(fmt).options(**options).save(beside["new"].toString())
+    except Exception:
+        fs.delete(beside["new"], True)
+        raise
+    held = fs.exists(target)
+    if held and not fs.rename(target, beside["replaced"]):
+        fs.delete(beside["new"], True)
+        raise OSError(f"could not move the stored table away from {path}; it is unchanged")
+    if not fs.rename(beside["new"], target):
+        if held:
+            fs.rename(beside["replaced"], target)
+        raise OSError(f"could not move {beside['new'].toString()} to {path}")
+
+
 def read_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     """The table at ``path``, or None when nothing is stored there."""
     try:
@@ -49,24 +97,20 @@ def overwrite_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a table's rows, so reruns never accumulate. When a table is stored, the
     frame must have its column names and types, else nothing is written."""
     check_not_reading(df, path)
-    stored = read_stored(df.sparkSession, path, fmt)
-    if stored is not None:
-        want = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields]
-        got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-        if want != got:
-            raise ValueError(f"schema {got} differs from the stored schema {want}")
-    df.write.mode("overwrite").format(fmt).save(path)
+    check_schema(df, path, fmt)
+    _switch(df, path, fmt)
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a table's rows and schema together; nothing of the old schema remains."""
     check_not_reading(df, path)
-    df.write.mode("overwrite").format(fmt).save(path)
+    _switch(df, path, fmt)
 
 
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
-    """Add rows without touching stored ones; an empty frame writes nothing (no files).
-    Returns whether anything was written."""
+    """Add rows without touching stored ones; they must have the stored column names and
+    types. An empty frame writes nothing (no files). Returns whether anything was written."""
+    check_schema(df, path, fmt)
     if df.isEmpty():
         return False
     df.write.mode("append").format(fmt).save(path)
@@ -96,23 +140,33 @@ def read_partitions(spark: SparkSession, path: str, schema, fmt: str = "parquet"
     return spark.read.schema(schema).format(fmt).load(path).select(*[f.name for f in schema.fields])
 
 
-def compact(df: DataFrame, path: str, files: int, fmt: str = "parquet") -> None:
-    """Rewrite into at most ``files`` files of similar size at a new location.
+def empty_partitions(df: DataFrame, path: str, values: list[str], partition_by: str = "period",
+                     fmt: str = "parquet") -> None:
+    """Leave no rows in the partitions ``values``; ``df`` gives the table's columns."""
+    none = df.drop(partition_by).limit(0)
+    for value in values:
+        none.write.mode("overwrite").format(fmt).save(os.path.join(path, f"{partition_by}={value}"))
+
+
+def compact(df: DataFrame, path: str, files: int | None = None, fmt: str = "parquet") -> None:
+    """Rewrite into at most ``files`` files of similar size at a new location; without a number,
+    into files of about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
 
-    A round-robin repartition balances file sizes whatever the key skew, so one hot
-    company cannot make one file hold most of the table.
+    Rows are dealt out whatever their key, so one hot company cannot make one file hold most
+    of the table.
     """
     check_not_reading(df, path)
-    df.repartition(files).write.mode("overwrite").format(fmt).save(path)
+    _switch(df.repartition(files) if files else df.hint("rebalance"), path, fmt)
 
 
-def cluster_by(df: DataFrame, path: str, key: str, files: int, fmt: str = "parquet") -> None:
+def cluster_by(df: DataFrame, path: str, key: str, files: int | None = None, fmt: str = "parquet") -> None:
     """Rewrite clustered by ``key``: range partitioning gives each file a key range that
     does not overlap the others, and rows are sorted by key inside each file, so min/max
-    statistics let a key lookup skip all but one file."""
+    statistics let a key lookup skip all but one file. Without a number of ``files``, adaptive
+    execution joins neighbouring ranges up to its advisory size."""
     check_not_reading(df, path)
-    (df.repartitionByRange(files, F.col(key)).sortWithinPartitions(key)
-     .write.mode("overwrite").option("maxRecordsPerFile", 0).format(fmt).save(path))
+    ranges = df.repartitionByRange(files, F.col(key)) if files else df.repartitionByRange(F.col(key))
+    _switch(ranges.sortWithinPartitions(key), path, fmt, maxRecordsPerFile=0)
 
 
 def progress_path(state_dir: str, period: str) -> str:

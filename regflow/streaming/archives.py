@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,19 +27,18 @@ def _archive_id(path_col):
 
 
 def load_batch(batch: DataFrame, batch_id: int, out_dir: str, loaded_at: dt.datetime | None) -> None:
-    """Expand, parse, stamp and store one micro-batch of archives."""
+    """Expand, parse, stamp and store one micro-batch of archives; of a path offered more
+    than once, the newest file."""
     spark = batch.sparkSession
-    archives = A.normalize_archives(batch)
+    newest = Window.partitionBy("path").orderBy(F.desc("modification_time"), F.desc("length"))
+    archives = A.normalize_archives(batch).withColumn("_offer", F.row_number().over(newest)).filter(
+        F.col("_offer") == 1).drop("_offer")
     exp_path = os.path.join(out_dir, "_expanded", f"batch={batch_id}")
     A.expand(archives).write.mode("overwrite").parquet(exp_path)
     exp = spark.read.parquet(exp_path)
     at = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
     for entity in ("company", "partner"):
-        recs = D.records(exp, entity, keep=("path",))
-        src = A.archive_source(archives).select("path", "period", "source_version")
-        stamped = recs.join(src, "path").select(
-            "period", _archive_id(F.col("path")).alias("archive_id"), "source_file",
-            *D.FIELDS[entity], "source_version", at.alias("ingested_at"))
+        stamped = D.stamped_records(exp, entity, at, _archive_id(F.col("path")).alias("archive_id"))
         (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period", "archive_id").parquet(os.path.join(out_dir, f"{entity}_rows")))
     members = A.members(exp).select(
@@ -74,7 +73,7 @@ def member_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return stored.groupBy("entity", "source_file", "period").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 
-def archive_stream(spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int = 1) -> DataFrame:
+def archive_stream(spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int = 1000) -> DataFrame:
     """Stream of archive files: a landing folder read with ``binaryFile``, or stored
     archive rows read as Parquet."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)

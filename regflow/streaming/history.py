@@ -51,6 +51,6 @@ def latest_history(spark: SparkSession, out_dir: str, base_history: str) -> Data
     return replayed_history(spark, spark.read.parquet(base_history), state, sinks.read_progress(spark, state))
 
 
-def row_stream(spark: SparkSession, source: str, schema=COMPANY_ROW_SCHEMA, files_per_batch: int = 1) -> DataFrame:
+def row_stream(spark: SparkSession, source: str, schema=COMPANY_ROW_SCHEMA, files_per_batch: int = 1000) -> DataFrame:
     """Raw rows stored as Parquet files, read as a stream of new files."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
