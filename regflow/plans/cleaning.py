@@ -7,6 +7,7 @@ tables, plus its own parameters, and returns a DataFrame without running it.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,11 @@ def clean_companies(spark: SparkSession, base_dir: str, period: str = DEFAULT_PE
     return cleaning.clean_companies(tables.company_rows(spark, base_dir, period))
 
 
-def clean_partners(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """One clean, masked and flagged row per partner identity of a release."""
-    return cleaning.clean_partners(tables.partner_rows(spark, base_dir, period))
+def clean_partners(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD,
+                   masking: bool = True) -> DataFrame:
+    """One clean and flagged row per partner identity of a release, its document masked unless
+    ``masking`` is off."""
+    return cleaning.clean_partners(tables.partner_rows(spark, base_dir, period), masking)
 
 
 def dedup_by_key(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -52,16 +55,23 @@ def quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     failed rules: written to a quarantine table partitioned by period and read back."""
     path = os.path.join(out_dir or work_dir(spark, "quarantine"), "company_quarantine")
     rejected = quality.quarantine(tables.company_rows(spark, base_dir), quality.company_rules())
+    store_rejected(rejected, tables.company_rows(spark, base_dir), path)
+    return sinks.read_partitions(spark, path, rejected.schema)
+
+
+def store_rejected(rejected: DataFrame, rows: DataFrame, path: str) -> None:
+    """Replace the quarantined rows of every period in ``rows``, also of those that now have
+    none; other periods stay as they are."""
     sinks.write_partitions(rejected, path)
-    schema = rejected.schema
-    return sinks.read_partitions(spark, path, schema)
+    clean = rows.select("period").distinct().subtract(rejected.select("period"))
+    sinks.empty_partitions(rejected, path, [r[0] for r in clean.filter("period is not null").collect()])
 
 
 def split_for_cleaning(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
     """Quarantine the rejected company rows under ``out_dir`` and return the passing
     rows, which go on to cleaning."""
     passing, rejected = quality.split_valid(rows, quality.company_rules())
-    sinks.write_partitions(rejected, os.path.join(out_dir, "company_quarantine"))
+    store_rejected(rejected, rows, os.path.join(out_dir, "company_quarantine"))
     return passing
 
 
@@ -144,14 +154,20 @@ def row_fingerprint(spark: SparkSession, base_dir: str, period: str = DEFAULT_PE
     return clean.select("company_id", C.fingerprint(cols, null_safe=False).alias("row_hash"))
 
 
-def load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows per entity and release: raw, valid and clean. Fails when an entity has no rows."""
+def load_counts(spark: SparkSession, base_dir: str, periods: Sequence[str] | None = None) -> DataFrame:
+    """Rows per entity and release: raw, valid and clean. Fails when an entity has no rows of
+    one of ``periods``, by default every release that any entity has."""
+    found = {entity: {r[0] for r in rows.select("period").distinct().collect()}
+             for entity, rows in (("company", tables.company_rows(spark, base_dir)),
+                                  ("partner", tables.partner_rows(spark, base_dir)))}
+    expected = set(periods) if periods else set().union(*found.values())
+    for entity, present in found.items():
+        if not present or expected - present:
+            raise ValueError(f"no {entity} rows to load for {sorted(map(str, expected - present)) or 'any release'}")
     out = []
     for entity, rows, rules, clean in (
             ("company", tables.company_rows(spark, base_dir), quality.company_rules(), cleaning.clean_companies),
             ("partner", tables.partner_rows(spark, base_dir), quality.partner_rules(), cleaning.clean_partners)):
-        if rows.isEmpty():
-            raise ValueError(f"no {entity} rows to load")
         counts = rows.groupBy("period").agg(
             F.count(F.lit(1)).alias("raw_rows"),
             F.count_if(F.size(quality.failed_rules(rules)) == 0).alias("valid_rows"))

@@ -158,23 +158,24 @@ def history_rebuild(spark: SparkSession, base_dir: str, state_dir: str | None =
 
 
 def changes_per_release(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Per pending release, applied in order, the number of companies in each status."""
+    """Per pending release, applied in order, the number of companies in each status. Counts
+    are stored before their release is applied, so a restarted job still returns them all."""
     state_dir = state_dir or work_dir(spark, "changes")
-    counts = []
+    path = os.path.join(state_dir, "changes")
+    statuses = ("unchanged", "changed", "new", "reopened", "absent")
 
     def count(period, before, snap):
-        counts.append(H.classify(before, snap).groupBy().agg(
-            F.lit(period).alias("period"),
-            *[F.count_if(F.col("status") == s).alias(s)
-              for s in ("unchanged", "changed", "new", "reopened", "absent")]))
+        counts = H.classify(before, snap).groupBy().agg(
+            F.lit(period).alias("period"), *[F.count_if(F.col("status") == s).alias(s) for s in statuses])
+        sinks.write_partitions(counts, path)
 
     replay(spark, tables.company_history(spark, base_dir), tables.company_rows(spark, base_dir),
            state_dir, on_period=count)
-    # Each count reads the history as it stood before its release, which is stored.
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    schema = T.StructType([T.StructField("period", T.StringType()),
+                           *[T.StructField(s, T.LongType()) for s in statuses]])
+    if sinks.read_stored(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return sinks.read_partitions(spark, path, schema)
 
 
 def attribute_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
