@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from regflow.__main__ import jobs, main
-from regflow.plans import rollups
+from regflow.plans import cleaning, rollups
 
 
 def test_jobs_are_listed(capsys):
@@ -22,3 +23,12 @@ def test_job_output_is_stored(spark, data_root, scratch):
     out = os.path.join(scratch, "summary")
     main(["company_summary", base, out])
     assert pq.read_table(out).num_rows == rollups.company_summary(spark, base).count()
+
+
+def test_job_takes_its_parameters(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "clean")
+    main(["clean_companies", base, out, "--set", "period=2025-08"])
+    assert pq.read_table(out).num_rows == cleaning.clean_companies(spark, base, "2025-08").count()
+    with pytest.raises(SystemExit):
+        main(["clean_companies", base, out, "--set", "month=8"])

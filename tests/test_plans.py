@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from regflow.plans import analytics, cleaning, history, rollups
+from regflow.plans import analytics, cleaning, history, landing, rollups
 
 JOBS = [cleaning.clean_companies, cleaning.clean_partners, cleaning.load_counts, history.scd2_apply,
         history.release_diff, rollups.company_summary, rollups.company_partner_join, rollups.summary_as_of,
@@ -35,3 +35,17 @@ def test_pushdown_and_partial_dedup(spark, sf_dir, capsys):
 def test_summary_aggregates_before_joining(spark, sf_dir, capsys):
     plan = _plan(rollups.company_summary(spark, sf_dir), capsys)
     assert "partial_count(1)" in plan and "partial_max(is_foreign" in plan
+
+
+def test_lineage_needs_no_join(spark, sf_dir, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(landing.lineage_stamp(spark, sf_dir), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Join" not in plan and "hashpartitioning" not in plan
+
+
+def test_partners_are_cleaned_once_for_their_join(spark, sf_dir, capsys):
+    plan = _plan(rollups.company_partner_join(spark, sf_dir), capsys)
+    assert plan.count("partner_rows.parquet") == 1

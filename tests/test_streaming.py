@@ -102,3 +102,11 @@ def test_archive_stream_offered_twice(spark, sf_dir, scratch):
         for entity, df in loaded.items():
             want += [(entity, r[0], period, r[1]) for r in df.groupBy("source_file").count().collect()]
     assert got == sorted(want) and len(got) > 0
+
+
+def test_archive_twice_in_one_batch_counts_once(spark, sf_dir, scratch):
+    archives = tables.landing_archives(spark, sf_dir)
+    SA.load_batch(archives, 0, os.path.join(scratch, "once"), pipeline.RUN_AT)
+    SA.load_batch(archives.union(archives), 0, os.path.join(scratch, "twice"), pipeline.RUN_AT)
+    once, twice = (sorted(map(tuple, SA.member_counts(spark, os.path.join(scratch, d)).collect())) for d in ("once", "twice"))
+    assert once == twice and once
