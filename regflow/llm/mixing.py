@@ -168,10 +168,9 @@ def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGE
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """``docs`` with each document as often as its rate says, on average; all columns stay.
 
-    A rate within a quarter of a whole number is that number, so that documents whose chances are
-    only slightly mixed are neither lost nor doubled. Others are rounded by a hash of the document, so runs agree.
+    A rate of 1.3 is one copy, and a second one with a chance of 0.3. A hash of the document draws, so runs agree.
     """
-    draw = 0.25 + F.pmod(F.xxhash64("key", F.lit("draw")), F.lit(1_000_000)) / 2_000_000
+    draw = F.pmod(F.xxhash64("key", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
     copies = rates.select("doc_id", "key", F.floor(F.col("rate") + draw).cast("int").alias("copies")).distinct()
     whole = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
     joined = whole.join(copies.filter("copies != 1").hint("shuffle_hash"), (whole.key == copies.key)
