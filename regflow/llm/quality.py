@@ -4,7 +4,8 @@ Every document gets a few shares (symbols, capitals, repeated lines and words, .
 transformed so that ordinary documents spread evenly. Per language and source, a
 minimum-covariance-determinant estimate describes the ordinary ones: it repeatedly takes the
 mean and covariance of the three quarters of documents that are nearest by the last
-estimate, so junk cannot stretch it. Documents at a large Mahalanobis distance go.
+estimate, so junk cannot stretch it. Documents at a large Mahalanobis distance go. Small sources
+are held against their whole language, and small languages against all documents.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ MIN_WORDS = 50
 MAX_REPEATED = 50
 #: Share of a group's documents that an estimate rests on.
 CORE = 0.75
-#: Least number of documents for an estimate of their own; smaller sources of a language share one.
+#: Least number of documents for an estimate of their own; smaller sources use that of their language, or of all.
 MIN_GROUP = 200
 STEPS = 5
 #: An ordinary document exceeds the distance allowed once in so many times.
@@ -154,19 +155,23 @@ def judge_documents(docs: DataFrame, once_in: int = ONCE_IN, min_group: int = MI
 
     Needs doc_id, text, lang and source. Texts under 50 words (NULL and empty ones
     among them) or mostly of repeated phrases fail at once. The others are held against the
-    estimate of their language and source, NULL being a value of its own; sources with
-    fewer than ``min_group`` of them share their language's, and where that has too few as well,
-    documents are kept and ``distance`` is NULL. Repeated rows fare alike.
+    estimate of their language and source, NULL being a value of its own. A source with
+    fewer than ``min_group`` of them is held against the estimate from all documents of its language, and
+    where that has too few as well, from all documents. Repeated rows fare alike.
     """
     counted = stored(text_statistics(docs), "text-statistics").withColumn("base_failed", base_failed())
-    counted = counted.withColumn("own", F.to_json(F.struct("lang", "source"))).withColumn(
-        "shared", F.to_json(F.struct("lang")))
+    nulls = {"ignoreNullFields": "false"}
+    counted = counted.withColumn("own", F.to_json(F.struct("lang", "source"), nulls)).withColumn(
+        "shared", F.to_json(F.struct("lang"), nulls))
     fair = counted.filter("not base_failed")
     sizes = fair.groupBy("own", "shared").agg(F.count(F.lit(1)).alias("n"))
-    parts = sizes.withColumn("part", F.when(F.col("n") >= min_group, F.col("own")).otherwise(F.col("shared")))
-    enough = parts.groupBy("part").agg(F.sum("n").alias("all")).filter(F.col("all") >= min_group)
-    parts = stored(parts.join(enough, "part").select("own", "part"), "quality-parts")
-    points = salted_join(fair, parts, ["own"], F.col("key")).select("part", "key", _vector().alias("x"))
+    sizes = stored(sizes.join(sizes.groupBy("shared").agg(F.sum("n").alias("n_shared")), "shared"), "quality-sizes")
+    part = F.when(F.col("n") >= min_group, F.col("own")).when(F.col("n_shared") >= min_group, F.col("shared")).otherwise("all")
+    parts = sizes.select("own", part.alias("part"))
+    # A source's documents count in every estimate that some source is held against.
+    counts_in = sizes.select("own", F.explode(F.array("own", "shared", F.lit("all"))).alias("part")).join(
+        parts.select("part").distinct(), "part").groupBy("own").agg(F.collect_list("part").alias("parts"))
+    points = salted_join(fair, counts_in, ["own"], F.col("key")).select(F.explode("parts").alias("part"), "key", _vector().alias("x"))
     floor = list(LEAST_SPREAD.values())
     estimates = covariance_estimates(stored(points, "quality-points"), floor)
     known = parts.join(estimates, "part").drop("part")

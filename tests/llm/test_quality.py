@@ -54,3 +54,19 @@ def test_junk_goes_and_odd_rows_have_results(spark):
     assert [kept[i] for i in (2000, 2001, 2002, 2003, None)] == [False, False, True, True, True]
     assert Q.keep_ordinary(docs).columns == docs.columns
     assert Q.judge_documents(docs.limit(0)).count() == 0
+
+
+def test_small_sources_and_languages_are_judged(spark):
+    rng = random.Random(3)
+    prose = lambda: ". ".join(" ".join("".join(rng.choice("abcdeilmnorst") for _ in range(rng.randrange(2, 9)))
+                                       for _ in range(8)).capitalize() for _ in range(rng.randrange(8, 40))) + "."
+    junk = lambda: prose().replace(" ", "%%% ")
+    rows = [(i, prose(), "en", "big") for i in range(400)]
+    rows += [(1000 + i, prose(), *[("en", "small"), ("de", "web"), (None, None)][i % 3]) for i in range(30)]
+    rows += [(2000 + i, junk(), *[("en", "small"), ("de", "web"), (None, None), ("fr", "web")][i % 4]) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    out = Q.judge_documents(docs).collect()
+    assert len(out) == len(rows) and all(r.distance is not None for r in out)
+    assert {r.doc_id for r in out if not r.kept} == {r[0] for r in rows if r[0] >= 2000}
+    few = Q.judge_documents(docs.filter("doc_id < 5 or doc_id = 2000")).collect()
+    assert all(r.distance is not None and r.kept == (r.doc_id < 5) for r in few)
