@@ -23,7 +23,8 @@ from regflow.operators.joins import salted_join
 from regflow.session import stored
 from regflow.sources.tables import read_table
 
-DEPTH = 4
+#: Bytes of the longest contexts: most words with the blank before. With the next byte they must fit a 64-bit key.
+DEPTH = 6
 #: Bytes of text in a block, and in what is turned into numbers at once.
 BLOCK = 32 << 20
 SLICE = 2 << 20

@@ -85,3 +85,19 @@ def test_empty_tables_and_no_training(spark):
     docs = spark.createDataFrame([(1, "ab")], "doc_id long, text string")
     assert score_texts(docs.limit(0), docs.doc_id > 0).count() == 0
     assert score_texts(docs, docs.doc_id > 5).first().score == pytest.approx(-24 * math.log10(2))
+
+
+def test_held_out_texts_score_better_than_by_single_words(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcd") for _ in range(8)) for _ in range(200)]
+    after = {w: rng.sample(words, 3) for w in words}
+
+    def text():
+        out = [rng.choice(words)]
+        while len(out) < 60:
+            out.append(rng.choice(after[out[-1]]))
+        return " ".join(out)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(400)], "doc_id long, text string")
+    held = [r for r in score_texts(docs, docs.doc_id % 7 != 2).collect() if not r.trained]
+    assert len(held) == 57 and all(r.score > r.base_score for r in held)
