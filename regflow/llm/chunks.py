@@ -2,8 +2,8 @@
 
 A rolling gear hash cuts a text wherever its last bytes hash to a certain pattern. So the same
 passage is cut in the same places in every document, whatever stands before it; its
-chunks are found again by digest. Runs of repeated chunks go everywhere but where they
-occur first.
+chunks are found again by digest. The chunks at both ends of a passage differ with the text around it, so
+runs of repeated chunks are extended byte by byte. The passages go everywhere but where they occur first.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from regflow.sources.tables import read_table
 MASK = 0xF8000000
 LEAST = 12
 MOST = 1024
-#: Bytes that a run of repeated chunks has at least, to go: some 25 words.
+#: Bytes that a repeated passage has at least, to go: some 25 words.
 RUN = 160
+#: Bytes that are compared at first beyond each end of repeated chunks; where all agree, more are.
+NEAR = 128
 
 #: The gear: a fixed random number for each byte.
 GEAR = np.random.RandomState(7).randint(0, 1 << 32, 256, np.uint64).astype(np.uint32)
@@ -83,7 +85,7 @@ def text_chunks(docs: DataFrame) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, found): per document the chunks that occur earlier, [(start, length, first_id)].
+    """(doc_id, key, found): per document the chunks that occur earlier, [(start, length, first)].
 
     Occurrences are ordered by doc_id (NULL first), then text hash, then position.
     """
@@ -93,42 +95,127 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         "n > 1").select("digest", "first"), "repeated-chunks")
     later = salted_join(chunks, first, ["digest"], F.struct("key", "start")).filter(~place.eqNullSafe(F.col("first")))
     return later.groupBy("doc_id", "key").agg(F.sort_array(F.collect_list(
-        F.struct("start", "length", F.col("first.doc_id").alias("first_id")))).alias("found"))
+        F.struct("start", "length", "first"))).alias("found"))
 
 
-def _runs(found: list[dict], run: int) -> list[tuple[int, int, list]]:
-    """Repeated chunks merged where they touch, without short runs: (start, end, ids of first places)."""
-    merged: list[tuple[int, int, list]] = []
+def _ends(found: DataFrame) -> DataFrame:
+    """Ends of touching chunks that also follow each other where they occur first.
+
+    ``key`` and ``at`` are the place in the text, ``first_key`` and ``first_at`` that of the first occurrence;
+    the text goes on before it (``before``) or after it.
+    """
+    def follows(a, b):
+        return F.coalesce((a["start"] + a["length"] == b["start"]) & (a["first"]["key"] == b["first"]["key"])
+                          & (a["first"]["start"] + a["length"] == b["first"]["start"]), F.lit(False))
+
+    def end(c, before: bool, inside):
+        shift = F.lit(0) if before else c["length"]
+        return F.when(~inside, F.struct((c["start"] + shift).alias("at"), F.lit(before).alias("before"), c["first"]["key"].alias(
+            "first_key"), (c["first"]["start"] + shift).alias("first_at")))
+
+    chunks = F.col("found")
+    starts = F.transform(chunks, lambda c, i: end(c, True, follows(F.get(chunks, i - 1), c)))
+    stops = F.transform(chunks, lambda c, i: end(c, False, follows(c, F.get(chunks, i + 1))))
+    return found.select("key", F.explode(F.concat(starts, stops)).alias("end")).filter("end is not null").select("key", "end.*")
+
+
+def _common(a: bytes, b: bytes, before: bool) -> int:
+    """Number of equal bytes from the start, or from the end if ``before``."""
+    n = min(len(a), len(b))
+    if before:
+        a, b = a[:-n - 1:-1], b[:-n - 1:-1]
+    if a[:n] == b[:n]:
+        return n
+    return next(i for i in range(n) if a[i] != b[i])
+
+
+def extensions(docs: DataFrame, found: DataFrame, near: int = NEAR) -> DataFrame:
+    """(key, more): per document how far texts agree beyond the ends of repeated chunks, [(at, before, n)].
+
+    Each round compares ``near`` bytes; ends where all of them agree enter the next round, with many more bytes.
+    """
+    import pyarrow as pa
+
+    def compare(stream):
+        for batch in stream:
+            before, own, first = (batch.column(i).to_pylist() for i in (2, 5, 6))
+            n = pa.array(map(_common, own, first, before), pa.int32())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], n], names=[*batch.schema.names[:5], "n"])
+
+    texts = docs.select(row_key().alias("key"), text_bytes().alias("text"))
+    place = ["key", "at", "before"]
+    ends, done = stored(_ends(found), "passage-ends"), None
+    while True:
+        asked = ends.select(place).union(ends.select("first_key", "first_at", "before")).distinct()
+        start = F.when(F.col("before"), F.greatest(F.col("at") - near, F.lit(0))).otherwise(F.col("at"))
+        length = F.when(F.col("before"), F.least("at", F.lit(near))).otherwise(F.lit(near))
+        parts = stored(texts.join(asked, "key").select(*place, F.substr("text", start + 1, length).alias("part")).dropDuplicates(
+            place), "passage-surroundings")
+        first = parts.toDF("first_key", "first_at", "before", "first_part")
+        pairs = salted_join(ends.join(parts, place), first, ["first_key", "first_at", "before"], F.struct("key", "at"))
+        compared = stored(pairs.select(*place, "first_key", "first_at", "part", "first_part").mapInArrow(
+            compare, "key long, at int, before boolean, first_key long, first_at int, n int"), "passage-extensions")
+        closed = compared.filter(F.col("n") < near).select(*place, "n")
+        done = closed if done is None else done.union(closed)
+        ends = compared.filter(F.col("n") == near).drop("n")
+        if ends.isEmpty():
+            return done.filter("n > 0").groupBy("key").agg(F.collect_list(F.struct("at", "before", "n")).alias("more"))
+        near *= 16
+
+
+def _passages(text: bytes, found: list[dict], more: list[dict], run: int) -> list[tuple[int, int, list]]:
+    """Touching repeated chunks with what ``more`` adds, in whole characters: (start, end, ids of first places).
+
+    Those under ``run`` bytes are left out; the others are merged where they overlap.
+    """
+    beyond = {(m["at"], m["before"]): m["n"] for m in more}
+    runs: list[list] = []  # end of the chunks, start and end of the passage, ids
     for c in found:
         start, end = c["start"], c["start"] + c["length"]
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]), [*merged[-1][2], c["first_id"]])
+        low, high = start - beyond.get((start, True), 0), end + beyond.get((end, False), 0)
+        if runs and start <= runs[-1][0]:
+            last = runs[-1]
+            last[:3] = end, min(last[1], low), max(last[2], high)
+            last[3].append(c["first"]["doc_id"])
         else:
-            merged.append((start, end, [c["first_id"]]))
-    return [m for m in merged if m[1] - m[0] >= run]
+            runs.append([end, low, high, [c["first"]["doc_id"]]])
+    merged: list[tuple[int, int, list]] = []
+    for _, low, high, ids in runs:
+        while text[low] & 0xC0 == 0x80:
+            low += 1
+        while high < len(text) and text[high] & 0xC0 == 0x80:
+            high -= 1
+        if high - low < run:
+            continue
+        while merged and low <= merged[-1][1]:
+            a, b, before = merged.pop()
+            low, high, ids = min(a, low), max(b, high), [*before, *ids]
+        merged.append((low, high, ids))
+    return merged
 
 
 def dedup_substrings(docs: DataFrame, run: int = RUN) -> DataFrame:
     """doc_id, ``text`` without its repeated passages, and what was cut in ``removed``.
 
     ``removed`` lists (start, length, first_ids): bytes of the original text, and the documents
-    where the passage's chunks occur first. Runs under ``run`` bytes stay. A NULL text stays NULL, an empty one
+    where the passage's chunks occur first. Passages under ``run`` bytes stay. A NULL text stays NULL, an empty one
     empty; rows with the same id and text count as one document and fare alike.
     """
     import pyarrow as pa
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = repeated_chunks(docs)
+    found = stored(repeated_chunks(docs), "repeats")
+    found = found.join(extensions(docs, found), "key", "left")
     whole = docs.select("doc_id", F.col("text").cast("binary").alias("text"), row_key().alias("key"))
     joined = whole.join(found.hint("shuffle_hash"), (whole.key == found.key)
-                        & whole.doc_id.eqNullSafe(found.doc_id), "left").select(whole.doc_id, whole.text, found.found)
+                        & whole.doc_id.eqNullSafe(found.doc_id), "left").select(whole.doc_id, whole.text, found.found, found.more)
     schema = f"doc_id {kind}, text string, removed array<struct<start:int,length:int,first_ids:array<{kind}>>>"
 
     def cut(stream):
         for batch in batches(stream):
             texts, removed = [], []
-            for text, chunks in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                gone = _runs(chunks or [], run)
+            for text, chunks, more in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+                gone = _passages(text, chunks or [], more or [], run)
                 at, left = 0, []
                 for start, end, _ in gone:
                     left.append(text[at:start])

@@ -57,3 +57,20 @@ def test_odd_rows(spark):
     assert got["None"] == text and got["1"] == "" and got["2"] is None and got["3"] == "" and got["5"] == got["6"] == "short"
     assert 0 < len(got["4"]) < 3000  # one character over and over repeats itself
     assert dedup_substrings(docs.limit(0)).count() == 0
+
+
+def test_short_passages_go_whole(spark):
+    rng = random.Random(6)
+    passages = [words(rng, 51) for _ in range(100)]
+    rows = [(d, words(rng, 20) + " ", passages[d % 100], " " + words(rng, 20)) for d in range(300)]
+    rows.append((300, "", "ab" * 3000 + "!", ""))
+    rows.append((301, "x", "ab" * 3000 + "!", "y"))  # cuts that never fall in step
+    docs = spark.createDataFrame([(d, a + p + b) for d, a, p, b in rows], "doc_id long, text string")
+    got = {r.doc_id: r for r in dedup_substrings(docs).collect()}
+    whole = 0
+    for d, before, passage, _ in rows[:300]:
+        start, end = len(before.encode()), len((before + passage).encode())
+        whole += any(start - 8 <= r.start <= start and end <= r.start + r.length <= end + 8 for r in got[d].removed)
+        assert d >= 100 or not got[d].removed
+    assert whole >= 196  # of 200; a passage is not found where the texts have no whole chunk in common
+    assert got[301].text.endswith("!y") and len(got[301].text) < 1100
