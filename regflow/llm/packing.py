@@ -8,7 +8,9 @@ Counts and composition stay small for any corpus.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 from itertools import chain
 
 import numpy as np
@@ -16,59 +18,82 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regflow.llm.common import batches, text_bytes
-from regflow.operators.joins import salted_join
 from regflow.session import stored
 from regflow.sources.tables import read_table
 
 SIZE = 4096
 END = 1
-#: Distinct words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 500_000
-#: Pieces of one length that are ranked in one task.
-RANKED = 100_000
+#: Runs of letters or marks whose ids a worker remembers; beyond that it starts anew.
+REMEMBERED = 800_000
+#: New ones that are encoded together.
+TOGETHER = 10_000
+#: Marks that are split from the letters before them.
+MARKS = string.punctuation
+#: Pieces of one length that are ranked together, on average.
+RANKED = 1_000
 
 
 class WordIds:
     """Token ids (little-endian unsigned 32-bit) of texts, each distinct word being encoded once.
 
-    For tokenizers that split at white space and drop it, split letters from marks and lower-case
-    everything: there a text's ids are those of its words in a row, and a word's do not
-    depend on capitals, nor on a comma or full stop after it but for that mark's own.
+    For tokenizers that split at white space and drop it, split letters from marks, lower-case
+    everything and mark the last token of a run of letters: there a text's ids are those of its words in a row, and a
+    word's are those of its letters, whatever their case, and of the marks after them.
     """
 
+    #: By tokenizer. A worker process keeps what it knows from task to task.
+    known: dict[str, WordIds] = {}
+
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
-        self.encode = Tokenizer.from_str(tokenizer).encode_batch_fast
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def _split(self, word: str) -> tuple[str, str]:
-        body, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") else (word, "")
-        if not body.isalpha():
-            return word, ""
-        return (body.lower() if body.isascii() or max(body) < "\u0130" else body), mark
-
-    def learn(self, texts: list[list[str]]) -> None:
-        """Make sure that ``words`` has all words of ``texts``."""
-        words = set().union(*texts)
-        if len(self.words) > REMEMBERED:
-            self.words, self.parts = {}, {"": b""}
-        split = {w: self._split(w) for w in words.difference(self.words)}
-        new = list({part for both in split.values() for part in both}.difference(self.parts))
-        found = [e.ids for e in self.encode(new, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-        start = 0
-        for part, own in zip(new, found):
-            self.parts[part] = ids[start:start + 4 * len(own)]
-            start += 4 * len(own)
-        for word, (body, mark) in split.items():
-            self.words[word] = self.parts[body] + self.parts[mark] if mark else self.parts[body]
+        model = Tokenizer.from_str(tokenizer)
+        self.encode = model.encode_batch_fast
+        suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix") or "\0"
+        self.last = np.zeros(model.get_vocab_size(), bool)
+        self.last[[i for token, i in model.get_vocab().items() if token.endswith(suffix)]] = True
+        self.parts: dict[str, bytes] = {}
+
+    @classmethod
+    def of_model(cls, tokenizer: str) -> WordIds:
+        if tokenizer not in cls.known:
+            cls.known[tokenizer] = cls(tokenizer)
+        return cls.known[tokenizer]
+
+    def _learn(self, parts: list[str], letters: bool) -> None:
+        """Encode ``parts``; those of letters only go as one text, as it's known where each of them ends."""
+        if letters:
+            flat = np.array(self.encode([" ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.last[flat]) + 1
+            if len(ends) != len(parts) or ends[-1] != len(flat):
+                return self._learn(parts, False)
+        else:
+            found = [e.ids for e in self.encode(parts, add_special_tokens=False)]
+            flat, ends = np.fromiter(chain.from_iterable(found), "<u4"), np.cumsum([*map(len, found)])
+        ids, start = flat.tobytes(), 0
+        for part, end in zip(parts, (4 * ends).tolist()):
+            self.parts[part] = ids[start:end]
+            start = end
 
     def of(self, texts: list[bytes]) -> list[bytes]:
         split = [t.decode("utf-8", "replace").replace("\n", " ").split(" ") for t in texts]
-        self.learn(split)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        words = {}
+        for word in set().union(*split):
+            body = word.rstrip(MARKS)
+            if body.isalpha():
+                words[word] = body.lower() if body.isascii() or max(body) < "\u0130" else body, word[len(body):]
+            else:
+                words[word] = word, ""
+        if len(self.parts) > REMEMBERED:
+            self.parts = {}
+        new = {part for both in words.values() for part in both if part}.difference(self.parts)
+        letters = [part for part in new if part.isalpha()]
+        for some, whole in ((letters, True), (list(new.difference(letters)), False)):
+            for at in range(0, len(some), TOGETHER):
+                self._learn(some[at:at + TOGETHER], whole)
+        self.parts[""] = b""
+        ids = {word: self.parts[body] + self.parts[marks] if marks else self.parts[body] for word, (body, marks) in words.items()}
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end: int = END) -> DataFrame:
@@ -85,7 +110,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end: int = E
     last, width = np.array([end], "<u4").tobytes(), 4 * size
 
     def cut(stream):
-        known = WordIds(model)
+        known = WordIds.of_model(model)
         for batch in batches(stream, 1024):
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), known.of(batch.column(1).to_pylist())):
@@ -196,20 +221,17 @@ def pack(pieces: DataFrame, size: int = SIZE) -> DataFrame:
     import pyarrow as pa
 
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most ``size`` rows
-    dealt = _deal(compose(counts, size))
-
-    # Ranks among equal lengths, by groups that a task can sort.
-    groups = 1 + max(counts.values(), default=0) // RANKED
-    order = [F.xxhash64("doc_id", "piece", *[c for c in ("start", "ids", "ids_crc32") if c in pieces.columns])]
-    spread = pieces.select(F.struct("*").alias("row"), "length", F.pmod(order[0], F.lit(groups)).alias("part"))
+    lengths = pieces.groupBy("length").agg(F.count(F.lit(1)).alias("alike"))  # at most ``size`` rows
+    dealt = _deal(compose(dict(lengths.collect()), size))
+
+    # Ranks among equal lengths, by groups that stay small however many pieces are alike.
+    mixed = F.xxhash64("doc_id", "piece", *[c for c in ("start", "ids", "ids_crc32") if c in pieces.columns])
+    spread = pieces.select(F.struct("*").alias("row"), "length", mixed.alias("mixed")).join(F.broadcast(lengths), "length").select(
+        "row", "length", F.pmod("mixed", 1 + F.floor(F.col("alike") / RANKED)).alias("part"))
+    before = spread.groupBy("length", "part").count().withColumn("before", F.coalesce(F.sum("count").over(
+        Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     ranked = spread.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy(
-        "row.doc_id", "row.piece")) - 1)
-    if groups > 1:
-        before = pieces.groupBy("length", F.pmod(order[0], F.lit(groups)).alias("part")).count().withColumn(
-            "before", F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count"))
-        ranked = salted_join(ranked, before.drop("count"), ["length", "part"], F.col("rank")).withColumn(
-            "rank", F.col("rank") + F.col("before"))
+        "row.doc_id", "row.piece")) - 1).join(before.drop("count"), ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
 
     def place(stream):
         for batch in stream:

@@ -4,9 +4,10 @@ A text is read as bytes, each byte as eight binary decisions. Every context of t
 last 0 to DEPTH bytes keeps a Krichevsky-Trofimov estimate of each decision; context-tree weighting
 mixes them over all depths, by how well each has coded the training texts.
 
-The tree has no size limit and never is in one place. Documents are dealt into blocks; each
-block lists the byte sequences and words that it holds, gets their probabilities by a
-join, and scores its documents with that small table.
+The tree has no size limit and never is in one place. Contexts that share the two bytes nearest to the
+predicted one form a subtree that lies in one task, as sorted numbers; only the contexts of one byte or none are
+common to all. Documents are dealt into blocks; each block asks the subtrees for the byte sequences that
+it holds, and scores its documents with the answers.
 """
 
 from __future__ import annotations
@@ -19,26 +20,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.llm.common import row_key, text_bytes
-from regflow.operators.joins import salted_join
+from regflow.llm.vectors import meet
 from regflow.session import stored
 from regflow.sources.tables import read_table
 
 #: Bytes of the longest contexts: most words with the blank before. With the next byte they must fit a 64-bit key.
 DEPTH = 6
 #: Bytes of text in a block, and in what is turned into numbers at once.
-BLOCK = 32 << 20
+BLOCK = 48 << 20
 SLICE = 2 << 20
+#: Most tasks that subtrees and words are dealt to, and keys that a task merges at once.
+SHARES = 4096
+MERGED = 4 << 20
 
 
 def _sequences(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the ``depth`` before it (nearest lowest) as a number, text after text, and where texts start.
+    """Every byte with the ``depth`` before it as a number, text after text, and where texts start.
 
-    Before a text stand line ends, as if another had ended. Between two texts lie ``depth`` numbers of no use.
+    The byte itself is lowest, the one just before it highest. Before a text stand line ends, as if another had
+    ended. Between two texts lie ``depth`` numbers of no use.
     """
     data = np.frombuffer(b"".join(b"\n" * depth + t for t in texts), np.uint8).astype(np.int64)
     out = data[depth:].copy()
     for j in range(1, depth + 1):
-        out |= data[depth - j:len(data) - j] << (8 * j)
+        out |= data[depth - j:len(data) - j] << (8 * (depth + 1 - j))
     return out, np.cumsum([0, *[len(t) + depth for t in texts]])[:-1]
 
 
@@ -55,11 +60,29 @@ def _slices(texts: list[bytes]) -> list[slice]:
 
 def _word_number(word: bytes) -> int:
     import xxhash
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
+    return xxhash.xxh3_64_intdigest(word) >> 1
 
 
-def _listed(table, depth: int):
-    """A block's byte sequences and words with how often training texts hold them."""
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending numbers as the steps between them, which compress well."""
+    return np.diff(keys, prepend=0).tobytes()
+
+
+def _keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, np.int64))
+
+
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, with the sums of their counts."""
+    key, n = np.concatenate([np.zeros(0, np.int64), *keys]), np.concatenate([np.zeros(0, np.int64), *counts])
+    order = np.argsort(key, kind="stable")
+    key, n = key[order], n[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    return key[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def _listed(table, depth: int, shares: int):
+    """A block's byte sequences and words with how often training texts hold them, by the task that knows them."""
     import pyarrow as pa
 
     words, keys, counts = Counter(), [], []
@@ -76,74 +99,104 @@ def _listed(table, depth: int):
             key, n = np.unique(found[use], return_counts=True)
             keys.append(key)
             counts.append(n if train else np.zeros_like(n))
-    key, place = np.unique(np.concatenate([*keys, np.zeros(0, np.int64)]), return_inverse=True)
-    n = np.bincount(place, np.concatenate([*counts, np.zeros(0, np.int64)]), len(key)).astype(np.int64)
+            if len(keys) == 8:
+                keys, counts = ([x] for x in _merged(keys, counts))
+    rows, block = [], table["block"][0].as_py()
+    key, n = _merged(keys, counts)
+    subtree = (key >> (8 * (depth - min(depth, 2)) + 8)) * 2654435761 >> 12
     numbers = np.fromiter(map(_word_number, words), np.int64, len(words))
-    return pa.table({"block": pa.array(np.full(len(key) + len(words), table["block"][0].as_py(), np.int32)),
-                     "is_word": pa.array(np.arange(len(key) + len(words)) >= len(key)),
-                     "key": pa.array(np.concatenate([key, numbers])),
-                     "n": pa.array(np.concatenate([n, np.fromiter(words.values(), np.int64, len(words))]))})
+    order = np.argsort(numbers)
+    for is_word, key, n, share in ((False, key, n, subtree % shares),
+                                   (True, numbers[order], np.fromiter(words.values(), np.int64, len(words))[order], numbers[order] % shares)):
+        order = np.argsort(share, kind="stable")
+        cuts = np.flatnonzero(np.diff(share[order])) + 1
+        rows += [(block, is_word, int(share[at[0]]), _packed(key[at]), n[at].tobytes()) for at in np.split(order, cuts) if len(at)]
+    types = (pa.int32(), pa.bool_(), pa.int32(), pa.binary(), pa.binary())
+    return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["block", "is_word", "share", "keys", "n"])
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x > 0, by Stirling's series beyond 6."""
     w = x + 6
     below = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
-    return ((w - 0.5) * F.log(w) - w + 0.5 * math.log(2 * math.pi) + 1 / (12 * w) - 1 / (360 * w * w * w)
-            + 1 / (1260 * w * w * w * w * w) - F.log(below))
+    return ((w - 0.5) * np.log(w) - w + 0.5 * math.log(2 * math.pi) + 1 / (12 * w) - 1 / (360 * w ** 3)
+            + 1 / (1260 * w ** 5) - np.log(below))
 
 
-def _coded(a: Column, b: Column) -> Column:
+def _coded(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives ``a`` zeros and ``b`` ones."""
     return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1.0) - math.log(math.pi)
 
 
-def sequence_probabilities(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``key`` and ``logp``: log10 probability of each sequence's last byte after the ones before.
+def _parents(node: np.ndarray, a: np.ndarray, b: np.ndarray, weighted: np.ndarray) -> tuple:
+    """The nodes with a context one byte shorter: (node, a, b, weighted, share of the own estimate), and each child's place.
 
-    ``grams`` has every sequence once with its count ``n`` in the training texts; those with
-    count 0 get their probability too. From the leaves up, a node's weighted probability is the mean of its own
-    estimate and of the product over the contexts one byte longer; from the root down,
-    that gives each depth its share in the prediction.
+    A node is its context and, in the lowest byte, the decisions before it. Its weighted probability is
+    the mean of its own estimate and of the product over its children.
     """
-    byte = F.col("key").bitwiseAND(F.lit(255))
-    context = F.shiftright("key", 8)
-
-    def decision(j: int) -> Column:
-        node = F.shiftleft(context, 8) + (1 << j) + F.shiftright(byte, 8 - j)
-        return F.struct(node.alias("node"), F.shiftright(byte, 7 - j).bitwiseAND(F.lit(1)).alias("bit"))
-
-    steps = grams.select("n", F.explode(F.array(*[decision(j) for j in range(8)])).alias("d"))
-    level = steps.groupBy("d.node").agg(F.sum(F.when(F.col("d.bit") == 0, F.col("n")).otherwise(0)).cast("double").alias("a"),
-                                        F.sum(F.when(F.col("d.bit") == 1, F.col("n")).otherwise(0)).cast("double").alias("b"))
-    levels = [stored(level.withColumn("weighted", _coded(F.col("a"), F.col("b"))), "contexts")]
-    for d in range(depth - 1, -1, -1):
-        parent = F.col("node").bitwiseAND(F.lit((1 << (8 * d + 8)) - 1))
-        own = levels[-1].groupBy(parent.alias("node")).agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum("weighted").alias("below"))
-        own = own.withColumn("own", _coded(F.col("a"), F.col("b")))
-        high = F.greatest("own", "below")
-        weighted = high + F.log(F.exp(F.col("own") - high) + F.exp(F.col("below") - high)) - math.log(2)
-        levels.append(stored(own.select("node", "a", "b", weighted.alias("weighted"), (1 / (1 + F.exp(F.least(
-            F.col("below") - F.col("own"), F.lit(700.0))))).alias("share")), "contexts"))
-
-    one = (F.col("b") + 0.5) / (F.col("a") + F.col("b") + 1)
-    root = levels.pop()
-    above = root.select("node", (F.col("share") * one).alias("said"), (1 - F.col("share")).alias("open"))
-    for d in range(1, depth + 1):
-        level = levels.pop()
-        share = F.col("share") if d < depth else F.lit(1.0)
-        parent = F.col("node").bitwiseAND(F.lit((1 << (8 * d)) - 1))
-        above = level.withColumn("parent", parent).join(above.withColumnRenamed("node", "parent"), "parent").select(
-            "node", (F.col("said") + F.col("open") * share * one).alias("said"), (F.col("open") * (1 - share)).alias("open"))
-    # A context has at most 255 decisions; its sequences look theirs up.
-    tables = above.groupBy(F.shiftright("node", 8).alias("context")).agg(F.map_from_entries(F.collect_list(
-        F.struct(F.col("node").bitwiseAND(F.lit(255)).cast("int"), "said"))).alias("ones"))
-
-    def logp(j: int) -> Column:
-        p = F.try_element_at("ones", ((1 << j) + F.shiftright(byte, 8 - j)).cast("int"))
-        return F.log10(F.when(F.shiftright(byte, 7 - j).bitwiseAND(F.lit(1)) == 1, p).otherwise(1 - p))
-
-    return grams.withColumn("context", context).join(tables, "context").select("key", sum((logp(j) for j in range(8)), F.lit(0.0)).alias("logp"))
+    parent, place = np.unique(node >> 16 << 8 | node & 255, return_inverse=True)
+    a, b, below = (np.bincount(place, x, len(parent)) for x in (a, b, weighted))
+    own = _coded(a, b)
+    share = 1 / (1 + np.exp(np.minimum(below - own, 700.0)))
+    return (parent, a, b, np.logaddexp(own, below) - math.log(2), share), place
+
+
+class Subtrees:
+    """All contexts of ``top`` bytes or more that some sequences end in, and their predictions."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, depth: int, top: int):
+        self.keys, self.levels = keys, []
+        byte = keys & 255
+        for j in range(8):  # each decision has a tree of its own
+            node, place = np.unique(keys >> 8 << 8 | 1 << j | byte >> (8 - j), return_inverse=True)
+            one = byte >> (7 - j) & 1
+            a, b = (np.bincount(place, counts * (one == x), len(node)) for x in (0, 1))
+            levels, places = [(node, a, b, _coded(a, b), np.ones(len(node)))], [place]
+            for _ in range(depth - top):
+                level, place = _parents(*levels[-1][:4])
+                levels.append(level)
+                places.append(place)
+            self.levels.append((one, levels, places))
+
+    def tops(self) -> list[np.ndarray]:
+        """node, a, b and weighted probability of the shortest contexts here."""
+        return [np.concatenate([levels[-1][i] for _, levels, _ in self.levels]) for i in range(4)]
+
+    def predictions(self, above: tuple[np.ndarray, np.ndarray, np.ndarray] | None) -> np.ndarray:
+        """log10 probability of every key's last byte after the ones before.
+
+        ``above`` has, for the nodes one byte shorter than those here, what they and shorter ones ``said`` so far, and
+        the share left ``open``.
+        """
+        total = np.zeros(len(self.keys))
+        for one, levels, places in self.levels:
+            node = levels[-1][0]
+            said, left = np.zeros(len(node)), np.ones(len(node))
+            if above is not None:
+                place = np.searchsorted(above[0], node >> 16 << 8 | node & 255)
+                said, left = above[1][place], above[2][place]
+            for (_, a, b, _, share), place in zip(levels[::-1], places[::-1]):
+                said, left = said + left * share * (b + 0.5) / (a + b + 1), left * (1 - share)
+                said, left = said[place], left[place]
+            total += np.log10(np.where(one == 1, said, 1 - said))
+        return total
+
+
+def _common(tops: DataFrame, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """What the contexts shorter than ``top`` (1 or 2) bytes say: at most 65,280 nodes, whatever the corpus."""
+    if not top:
+        return None
+    parent = F.shiftleft(F.shiftright("node", 16), 8).bitwiseOR(F.col("node").bitwiseAND(F.lit(255)))
+    sums = tops.groupBy(parent.alias("node")).agg(*[F.sum(c).alias(c) for c in ("a", "b", "weighted")]).orderBy("node").toArrow()
+    node, a, b, below = (c.to_numpy() for c in sums.columns)
+    own = _coded(a, b)
+    level = node, a, b, np.logaddexp(own, below) - math.log(2), 1 / (1 + np.exp(np.minimum(below - own, 700.0)))
+    said, left = np.zeros(len(node)), np.ones(len(node))
+    if top == 2:
+        (_, a, b, _, share), place = _parents(*level[:4])
+        said, left = (share * (b + 0.5) / (a + b + 1))[place], (1 - share)[place]
+    _, a, b, _, share = level
+    return node, said + left * share * (b + 0.5) / (a + b + 1), left * (1 - share)
 
 
 def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame:
@@ -157,48 +210,108 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame
     import pyarrow as pa
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    top, n_blocks = min(depth, 2), 1 + size // BLOCK
+    shares = min(n_blocks, SHARES)
     blocks = docs.select("doc_id", text_bytes().alias("text"), F.coalesce(train, F.lit(False)).alias("train"),
-                         F.pmod(row_key(), F.lit(1 + size // BLOCK)).cast("int").alias("block"))
+                         F.pmod(row_key(), F.lit(n_blocks)).cast("int").alias("block"))
     listed = stored(blocks.groupBy("block").applyInArrow(
-        lambda t: _listed(t, depth), "block int, is_word boolean, key long, n long"), "sequences")
-    totals = stored(listed.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "sequence-counts")
-    words = totals.filter("is_word")
-    n_train, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+        lambda t: _listed(t, depth, shares), "block int, is_word boolean, share int, keys binary, n binary"), "sequences")
+
+    def merge(stream):
+        found: dict[bool, list] = {False: [[], []], True: [[], []]}
+        share = None
+        for batch in stream:
+            share = batch.column("share")[0].as_py() if batch.num_rows else share
+            for is_word, keys, n in zip(*(batch.column(c).to_pylist() for c in ("is_word", "keys", "n"))):
+                held = found[is_word]
+                held[0].append(_keys(keys))
+                held[1].append(np.frombuffer(n, np.int64))
+                if len(held[0]) > 1 and sum(map(len, held[0][1:])) > max(MERGED, len(held[0][0])):
+                    held[:] = ([x] for x in _merged(*held))
+        if share is None:
+            return
+        key, n = _merged(*found[False])
+        words, times = _merged(*found[True])
+        rows = [(share, is_word, _packed(k[i:i + MERGED]), c[i:i + MERGED].tobytes(), None, None, None, None)
+                for is_word, k, c in ((False, key, n), (True, words, times)) for i in range(0, len(k), MERGED)]
+        tops = [x.tobytes() for x in Subtrees(key, n, depth, top).tops()]
+        rows.append((share, None, None, None, *tops))
+        for row in rows:
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, (pa.int32(), pa.bool_(), *[pa.binary()] * 6))], names=[
+                "share", "is_word", "keys", "n", "node", "a", "b", "weighted"])
+
+    model = stored(listed.drop("block").repartitionById(shares, "share").mapInArrow(
+        merge, "share int, is_word boolean, keys binary, n binary, node binary, a binary, b binary, weighted binary"), "context-trees")
+
+    def numbers(stream):
+        for batch in stream:
+            for row in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x, t)) for x, t in zip(row, (np.int64, *[np.float64] * 3))],
+                                                 names=["node", "a", "b", "weighted"])
+
+    def known(stream):
+        for batch in stream:
+            counts = [np.frombuffer(n, np.int64) for n in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array([int(n.sum()) for n in counts], pa.int64()), pa.array(
+                [int((n > 0).sum()) for n in counts], pa.int64())], names=["n", "known"])
+
+    above = _common(model.filter("node is not null").select("node", "a", "b", "weighted").mapInArrow(
+        numbers, "node long, a double, b double, weighted double"), top)
+    n_train, distinct = model.filter("is_word").select("n").mapInArrow(known, "n long, known long").agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
     ends = docs.filter(train).count()  # every text has one
     n_train, distinct = n_train + ends, distinct + (ends > 0)
-    known = words.select("is_word", "key", F.col("n").cast("double").alias("value")).unionByName(
-        sequence_probabilities(totals.filter("not is_word").select("key", "n"), depth).select(
-            F.lit(False).alias("is_word"), "key", F.col("logp").alias("value")))
-    values = salted_join(listed.drop("n"), stored(known, "sequence-values"), ["is_word", "key"], F.col("block")).select(
-        "block", "is_word", "key", "value")
+
+    def load(batches):
+        rows = [r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("is_word", "keys", "n")))]
+        out = {}
+        for kind in (False, True):
+            keys = [_keys(k) for is_word, k, _ in rows if is_word is kind]
+            counts = [np.frombuffer(n, np.int64) for is_word, _, n in rows if is_word is kind]
+            out[kind] = _merged(keys, counts)
+        out[False] = out[False][0], Subtrees(*out[False], depth, top).predictions(above)
+        return out
+
+    def answer(index, batch):
+        kinds, keys = batch.column("is_word").to_pylist(), batch.column("keys").to_pylist()
+        values = [index[kind][1][np.searchsorted(index[kind][0], _keys(k))].astype(np.float64 if kind else np.float32).tobytes()
+                  for kind, k in zip(kinds, keys)]
+        return pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("block", "is_word", "keys")), pa.array(values, pa.binary())],
+                                          names=["block", "is_word", "keys", "answers"])
+
+    answers = meet(model.filter("keys is not null").select("share", "is_word", "keys", "n"), listed.drop("n"), shares, "is_word", load, answer,
+                   "block int, is_word boolean, keys binary, answers binary")
 
     def score(left, right):
-        is_word = right["is_word"].to_numpy()
-        key, value = right["key"].to_numpy(), right["value"].to_numpy()
-        order = np.argsort(key[~is_word])
-        key_b, value_b = key[~is_word][order], value[~is_word][order]
-        numbers = dict(zip(key[is_word].tolist(), value[is_word].tolist()))
+        rows = list(zip(*(right[c].to_pylist() for c in ("is_word", "keys", "answers"))))
+        table = {}
+        for kind, dtype in ((False, np.float32), (True, np.float64)):
+            key = np.concatenate([np.zeros(0, np.int64), *[_keys(k) for is_word, k, _ in rows if is_word is kind]])
+            value = np.concatenate([np.zeros(0, dtype), *[np.frombuffer(v, dtype) for is_word, _, v in rows if is_word is kind]])
+            order = np.argsort(key)
+            table[kind] = key[order], value[order]
+        (key, value), (numbers, counts) = table[False], table[True]
         count: dict[bytes, float] = {}
-        rows, texts = [], left["text"].to_pylist()
+        out, texts = [], left["text"].to_pylist()
         whole = n_train + distinct + 1
         for part in _slices(texts):
             split = [t.lower().split() for t in texts[part]]
+            new = list(set().union(*split).difference(count))
+            place = np.searchsorted(numbers, np.fromiter(map(_word_number, new), np.int64, len(new)))
+            count.update(zip(new, counts[place].tolist()))
             streams = [b" ".join(t) + b"\n" for t in split]
             found, starts = _sequences(streams, depth)
-            place = np.minimum(np.searchsorted(key_b, found), len(key_b) - 1)
-            logs = value_b[place]
+            logs = value[np.minimum(np.searchsorted(key, found), len(key) - 1)]
             for t, stream, start in zip(split, streams, starts):
-                for word in set(t).difference(count):
-                    count[word] = numbers[_word_number(word)]
                 c = np.array([*map(count.__getitem__, t), ends])
-                rows.append((len(c), int((c > 0).sum()), float(np.log10((c + 1) / whole).sum()),
-                             float(logs[start:start + len(stream)].sum())))
-        columns = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+                out.append((len(c), int((c > 0).sum()), float(np.log10((c + 1) / whole).sum()),
+                            float(logs[start:start + len(stream)].sum(dtype=np.float64))))
+        columns = [pa.array(c, k) for c, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
         return pa.table([left["doc_id"], left["train"], *columns],
                         names=["doc_id", "trained", "n_tokens", "n_known", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = blocks.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, trained boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(n_train).cast("long"))
 
