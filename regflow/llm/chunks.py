@@ -9,7 +9,7 @@ runs of repeated chunks are extended byte by byte. The passages go everywhere bu
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regflow.llm.common import batches, row_key, text_bytes
@@ -17,14 +17,12 @@ from regflow.operators.joins import salted_join
 from regflow.session import stored
 from regflow.sources.tables import read_table
 
-#: Bits of the gear hash that are zero at a cut: one byte in 32 on average, after LEAST bytes.
-MASK = 0xF8000000
-LEAST = 12
+#: Bits of the gear hash that are zero at a cut: one byte in 16 on average, after LEAST bytes.
+MASK = 0xF0000000
+LEAST = 20
 MOST = 1024
 #: Bytes that a repeated passage has at least, to go: some 25 words.
 RUN = 160
-#: Bytes that are compared at first beyond each end of repeated chunks; where all agree, more are.
-NEAR = 128
 
 #: The gear: a fixed random number for each byte.
 GEAR = np.random.RandomState(7).randint(0, 1 << 32, 256, np.uint64).astype(np.uint32)
@@ -58,65 +56,100 @@ def cuts(text: bytes, least: int = LEAST, most: int = MOST, mask: int = MASK) ->
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of every whole text: doc_id, key (of id and text), start, length (bytes), digest."""
+    """Chunks of every whole text: doc_id, key (of id and text), digest, and ``spot``, a number with their place.
+
+    A spot has the start in its upper half, then 16 bits for the length, and in 8 bits each the bytes from the start of the
+    third chunk before and to the end of the next one, in eights.
+    """
     import pyarrow as pa
 
     def work(stream):
         import xxhash
         for batch in batches(stream, 256):
-            owner, starts, lengths, digests = [], [], [], []
+            owner, spots, digests = [], [], []
             for i, text in enumerate(batch.column(2).to_pylist()):
-                start = 0
-                for end in cuts(text) if text else ():
-                    owner.append(i)
-                    starts.append(start)
-                    lengths.append(end - start)
-                    digests.append(xxhash.xxh3_64_intdigest(text[start:end]))
-                    start = end
-            own = pa.array(owner, pa.int32())
+                if not text:
+                    continue
+                ends = cuts(text)
+                starts = [0, *ends[:-1]]
+                end = np.array(ends)
+                start = np.array(starts)
+                back = start - np.concatenate([np.zeros(3, np.int64), start])[:len(start)]
+                after = np.append(end[1:], end[-1]) - end
+                spots.append(start << 32 | (end - start) << 16 | np.minimum(-(-back // 8), 255) << 8 | -(-after // 8))
+                owner.append(np.full(len(ends), i, np.int32))
+                digests += [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts, ends)]
+            own = pa.array(np.concatenate([np.zeros(0, np.int32), *owner]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(own), batch.column(1).take(own), pa.array(starts, pa.int32()),
-                 pa.array(lengths, pa.int32()), pa.array(np.array(digests, np.uint64).view(np.int64))],
-                names=["doc_id", "key", "start", "length", "digest"])
+                [batch.column(0).take(own), batch.column(1).take(own), pa.array(np.array(digests, np.uint64).view(np.int64)),
+                 pa.array(np.concatenate([np.zeros(0, np.int64), *spots]))], names=["doc_id", "key", "digest", "spot"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", row_key().alias("key"), text_bytes()).mapInArrow(
-        work, f"doc_id {kind}, key long, start int, length int, digest long")
+        work, f"doc_id {kind}, key long, digest long, spot long")
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, found): per document the chunks that occur earlier, [(start, length, first)].
+    """(key, found): per document the chunks that occur earlier, [(spot, first)].
 
-    Occurrences are ordered by doc_id (NULL first), then text hash, then position.
+    Occurrences are ordered by doc_id (NULL first), then text hash, then position; ``first`` is the first one's (doc_id, key, spot).
+    All chunks are shuffled once, and a frequent one's occurrences pass through a sort, not through memory.
     """
-    chunks = stored(text_chunks(docs), "chunks")
-    place = F.struct("doc_id", "key", "start")
-    first = stored(chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter(
-        "n > 1").select("digest", "first"), "repeated-chunks")
-    later = salted_join(chunks, first, ["digest"], F.struct("key", "start")).filter(~place.eqNullSafe(F.col("first")))
-    return later.groupBy("doc_id", "key").agg(F.sort_array(F.collect_list(
-        F.struct("start", "length", "first"))).alias("found"))
+    place = ["doc_id", "key", "spot"]
+    first = F.first(F.struct(*place)).over(Window.partitionBy("digest").orderBy(*place))
+    later = text_chunks(docs).withColumn("first", first).filter("key != first.key or spot != first.spot")
+    return later.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("spot", "first"))).alias("found"))
+
+
+def _place(spot: int) -> tuple[int, int, int, int]:
+    """Start and end of a chunk, and how far a passage may go on before and after it."""
+    start = spot >> 32
+    return start, start + (spot >> 16 & 0xFFFF), min(start, 8 * (spot >> 8 & 0xFF)), 8 * (spot & 0xFF)
 
 
-def _ends(found: DataFrame) -> DataFrame:
-    """Ends of touching chunks that also follow each other where they occur first.
+def _asked(found: list[dict], run: int) -> list[tuple[int, bool, int, int, int]]:
+    """Ends of runs of chunks that follow each other here and where they occur first: (at, before, first_key, first_at, n).
 
-    ``key`` and ``at`` are the place in the text, ``first_key`` and ``first_at`` that of the first occurrence;
-    the text goes on before it (``before``) or after it.
+    The texts may agree for up to ``n`` more bytes: from the first common cut on, both texts are cut alike, so the passage ends
+    within the next chunk, and few chunks lie between its start and that cut. Runs that can't reach ``run`` bytes are left out.
     """
-    def follows(a, b):
-        return F.coalesce((a["start"] + a["length"] == b["start"]) & (a["first"]["key"] == b["first"]["key"])
-                          & (a["first"]["start"] + a["length"] == b["first"]["start"]), F.lit(False))
+    runs: list[list] = []  # start, end, bytes before and after, first key, first start and end
+    for c in found:
+        (start, end, back, after), first = _place(c["spot"]), _place(c["first"]["spot"])
+        key = c["first"]["key"]
+        if runs and runs[-1][1] == start and runs[-1][4] == key and runs[-1][6] == first[0]:
+            runs[-1][1], runs[-1][3], runs[-1][6] = end, after, first[1]
+        else:
+            runs.append([start, end, back, after, key, first[0], first[1]])
+    out = []
+    for start, end, back, after, key, first_start, first_end in runs:
+        back = min(back, first_start)
+        if back + end - start + after >= run:
+            out += [(start, True, key, first_start, back)] if back else []
+            out += [(end, False, key, first_end, after)] if after else []
+    return out
+
 
-    def end(c, before: bool, inside):
-        shift = F.lit(0) if before else c["length"]
-        return F.when(~inside, F.struct((c["start"] + shift).alias("at"), F.lit(before).alias("before"), c["first"]["key"].alias(
-            "first_key"), (c["first"]["start"] + shift).alias("first_at")))
+def surroundings(docs: DataFrame, found: DataFrame, run: int) -> DataFrame:
+    """(key, more): what stands beyond the ends of repeated chunks where they occur first, [(at, before, part)]."""
+    import pyarrow as pa
 
-    chunks = F.col("found")
-    starts = F.transform(chunks, lambda c, i: end(c, True, follows(F.get(chunks, i - 1), c)))
-    stops = F.transform(chunks, lambda c, i: end(c, False, follows(c, F.get(chunks, i + 1))))
-    return found.select("key", F.explode(F.concat(starts, stops)).alias("end")).filter("end is not null").select("key", "end.*")
+    def ask(stream):
+        for batch in batches(stream):
+            rows = [(key, *end) for key, chunks in zip(*(c.to_pylist() for c in batch.columns)) for end in _asked(chunks, run)]
+            types = (pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)],
+                                             names=["key", "at", "before", "first_key", "first_at", "n"])
+
+    place = ["first_key", "first_at", "before"]
+    asked = stored(found.select("key", "found").mapInArrow(
+        ask, "key long, at int, before boolean, first_key long, first_at int, n int"), "passage-ends")
+    start = F.when(F.col("before"), F.col("first_at") - F.col("n")).otherwise(F.col("first_at"))
+    texts = docs.select(row_key().alias("first_key"), text_bytes().alias("text"))
+    parts = texts.join(asked.groupBy(place).agg(F.max("n").alias("n")), "first_key").select(
+        *place, F.substr("text", start + 1, F.col("n")).alias("part")).dropDuplicates(place)
+    return salted_join(asked, parts, place, F.struct("key", "at")).groupBy("key").agg(
+        F.collect_list(F.struct("at", "before", "part")).alias("more"))
 
 
 def _common(a: bytes, b: bytes, before: bool) -> int:
@@ -129,49 +162,18 @@ def _common(a: bytes, b: bytes, before: bool) -> int:
     return next(i for i in range(n) if a[i] != b[i])
 
 
-def extensions(docs: DataFrame, found: DataFrame, near: int = NEAR) -> DataFrame:
-    """(key, more): per document how far texts agree beyond the ends of repeated chunks, [(at, before, n)].
-
-    Each round compares ``near`` bytes; ends where all of them agree enter the next round, with many more bytes.
-    """
-    import pyarrow as pa
-
-    def compare(stream):
-        for batch in stream:
-            before, own, first = (batch.column(i).to_pylist() for i in (2, 5, 6))
-            n = pa.array(map(_common, own, first, before), pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], n], names=[*batch.schema.names[:5], "n"])
-
-    texts = docs.select(row_key().alias("key"), text_bytes().alias("text"))
-    place = ["key", "at", "before"]
-    ends, done = stored(_ends(found), "passage-ends"), None
-    while True:
-        asked = ends.select(place).union(ends.select("first_key", "first_at", "before")).distinct()
-        start = F.when(F.col("before"), F.greatest(F.col("at") - near, F.lit(0))).otherwise(F.col("at"))
-        length = F.when(F.col("before"), F.least("at", F.lit(near))).otherwise(F.lit(near))
-        parts = stored(texts.join(asked, "key").select(*place, F.substr("text", start + 1, length).alias("part")).dropDuplicates(
-            place), "passage-surroundings")
-        first = parts.toDF("first_key", "first_at", "before", "first_part")
-        pairs = salted_join(ends.join(parts, place), first, ["first_key", "first_at", "before"], F.struct("key", "at"))
-        compared = stored(pairs.select(*place, "first_key", "first_at", "part", "first_part").mapInArrow(
-            compare, "key long, at int, before boolean, first_key long, first_at int, n int"), "passage-extensions")
-        closed = compared.filter(F.col("n") < near).select(*place, "n")
-        done = closed if done is None else done.union(closed)
-        ends = compared.filter(F.col("n") == near).drop("n")
-        if ends.isEmpty():
-            return done.filter("n > 0").groupBy("key").agg(F.collect_list(F.struct("at", "before", "n")).alias("more"))
-        near *= 16
-
-
 def _passages(text: bytes, found: list[dict], more: list[dict], run: int) -> list[tuple[int, int, list]]:
-    """Touching repeated chunks with what ``more`` adds, in whole characters: (start, end, ids of first places).
+    """Touching repeated chunks, extended as far as the text agrees with ``more``, in whole characters: (start, end, ids of first places).
 
     Those under ``run`` bytes are left out; the others are merged where they overlap.
     """
-    beyond = {(m["at"], m["before"]): m["n"] for m in more}
+    beyond = {}
+    for at, before, part in ((m["at"], m["before"], m["part"]) for m in more):
+        own = text[max(0, at - len(part)):at] if before else text[at:at + len(part)]
+        beyond[at, before] = _common(own, part, before)
     runs: list[list] = []  # end of the chunks, start and end of the passage, ids
     for c in found:
-        start, end = c["start"], c["start"] + c["length"]
+        start, end, _, _ = _place(c["spot"])
         low, high = start - beyond.get((start, True), 0), end + beyond.get((end, False), 0)
         if runs and start <= runs[-1][0]:
             last = runs[-1]
@@ -205,10 +207,9 @@ def dedup_substrings(docs: DataFrame, run: int = RUN) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = stored(repeated_chunks(docs), "repeats")
-    found = found.join(extensions(docs, found), "key", "left")
+    found = found.join(surroundings(docs, found, run), "key", "left")
     whole = docs.select("doc_id", F.col("text").cast("binary").alias("text"), row_key().alias("key"))
-    joined = whole.join(found.hint("shuffle_hash"), (whole.key == found.key)
-                        & whole.doc_id.eqNullSafe(found.doc_id), "left").select(whole.doc_id, whole.text, found.found, found.more)
+    joined = whole.join(found.hint("shuffle_hash"), "key", "left").select("doc_id", "text", "found", "more")
     schema = f"doc_id {kind}, text string, removed array<struct<start:int,length:int,first_ids:array<{kind}>>>"
 
     def cut(stream):

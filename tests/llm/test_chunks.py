@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from regflow.llm.chunks import GEAR, LEAST, MASK, MOST, cuts, dedup_substrings
+from regflow.llm.chunks import GEAR, LEAST, MASK, MOST, RUN, cuts, dedup_substrings
 
 
 def words(rng, n):
@@ -74,3 +74,21 @@ def test_short_passages_go_whole(spark):
         assert d >= 100 or not got[d].removed
     assert whole >= 196  # of 200; a passage is not found where the texts have no whole chunk in common
     assert got[301].text.endswith("!y") and len(got[301].text) < 1100
+
+
+def test_passages_of_the_least_length_are_found(spark):
+    """A plain search finds every passage; chunks must find nine in ten, and nothing else."""
+    rng = random.Random(8)
+    rows, passages = [], []
+    for _ in range(400):
+        passage = words(rng, 24)
+        while len(passage.encode()) < RUN:
+            passage += " " + words(rng, 1)
+        passages.append(passage)
+    for d in range(800):
+        rows.append((d, words(rng, 15) + "|" + passages[d % 400] + "|" + words(rng, 15)))
+    got = {r.doc_id: r for r in dedup_substrings(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    gone = sum(passages[d % 400] in text and passages[d % 400] not in got[d].text for d, text in rows[400:])
+    assert gone >= 380
+    assert all(got[d].text == text for d, text in rows[:400])
+    assert all(len(text) - len(got[d].text) <= len(passages[d % 400]) + 2 for d, text in rows)
