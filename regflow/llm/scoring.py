@@ -63,13 +63,22 @@ def _word_number(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) >> 1
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with all their lowest bytes first, then the next ones: small numbers compress well so."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _packed(keys: np.ndarray) -> bytes:
-    """Ascending numbers as the steps between them, which compress well."""
-    return np.diff(keys, prepend=0).tobytes()
+    """Ascending numbers as the steps between them."""
+    return _planes(np.diff(keys, prepend=0))
 
 
 def _keys(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(packed, np.int64))
+    return np.cumsum(_numbers(packed))
 
 
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,12 +96,12 @@ def _listed(table, depth: int, shares: int):
 
     words, keys, counts = Counter(), [], []
     for train in (True, False):
-        texts = [t.lower().split() for t, x in zip(table["text"].to_pylist(), table["train"].to_pylist()) if x is train]
-        for t in texts:
-            words.update(t) if train else words.update(dict.fromkeys(t, 0))
-        streams = [b" ".join(t) + b"\n" for t in texts]
-        for part in _slices(streams):
-            found, starts = _sequences(streams[part], depth)
+        texts = [t for t, x in zip(table["text"].to_pylist(), table["train"].to_pylist()) if x is train]
+        for part in _slices(texts):
+            split = [t.lower().split() for t in texts[part]]
+            for t in split:
+                words.update(t) if train else words.update(dict.fromkeys(t, 0))
+            found, starts = _sequences([b" ".join(t) + b"\n" for t in split], depth)
             use = np.ones(len(found), bool)
             for start in starts[1:]:
                 use[start - depth:start] = False
@@ -110,7 +119,7 @@ def _listed(table, depth: int, shares: int):
                                    (True, numbers[order], np.fromiter(words.values(), np.int64, len(words))[order], numbers[order] % shares)):
         order = np.argsort(share, kind="stable")
         cuts = np.flatnonzero(np.diff(share[order])) + 1
-        rows += [(block, is_word, int(share[at[0]]), _packed(key[at]), n[at].tobytes()) for at in np.split(order, cuts) if len(at)]
+        rows += [(block, is_word, int(share[at[0]]), _packed(key[at]), _planes(n[at])) for at in np.split(order, cuts) if len(at)]
     types = (pa.int32(), pa.bool_(), pa.int32(), pa.binary(), pa.binary())
     return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["block", "is_word", "share", "keys", "n"])
 
@@ -225,14 +234,14 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame
             for is_word, keys, n in zip(*(batch.column(c).to_pylist() for c in ("is_word", "keys", "n"))):
                 held = found[is_word]
                 held[0].append(_keys(keys))
-                held[1].append(np.frombuffer(n, np.int64))
+                held[1].append(_numbers(n))
                 if len(held[0]) > 1 and sum(map(len, held[0][1:])) > max(MERGED, len(held[0][0])):
                     held[:] = ([x] for x in _merged(*held))
         if share is None:
             return
         key, n = _merged(*found[False])
         words, times = _merged(*found[True])
-        rows = [(share, is_word, _packed(k[i:i + MERGED]), c[i:i + MERGED].tobytes(), None, None, None, None)
+        rows = [(share, is_word, _packed(k[i:i + MERGED]), _planes(c[i:i + MERGED]), None, None, None, None)
                 for is_word, k, c in ((False, key, n), (True, words, times)) for i in range(0, len(k), MERGED)]
         tops = [x.tobytes() for x in Subtrees(key, n, depth, top).tops()]
         rows.append((share, None, None, None, *tops))
@@ -251,7 +260,7 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame
 
     def known(stream):
         for batch in stream:
-            counts = [np.frombuffer(n, np.int64) for n in batch.column(0).to_pylist()]
+            counts = [_numbers(n) for n in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([int(n.sum()) for n in counts], pa.int64()), pa.array(
                 [int((n > 0).sum()) for n in counts], pa.int64())], names=["n", "known"])
 
@@ -267,7 +276,7 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame
         out = {}
         for kind in (False, True):
             keys = [_keys(k) for is_word, k, _ in rows if is_word is kind]
-            counts = [np.frombuffer(n, np.int64) for is_word, _, n in rows if is_word is kind]
+            counts = [_numbers(n) for is_word, _, n in rows if is_word is kind]
             out[kind] = _merged(keys, counts)
         out[False] = out[False][0], Subtrees(*out[False], depth, top).predictions(above)
         return out
@@ -301,7 +310,9 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame
             count.update(zip(new, counts[place].tolist()))
             streams = [b" ".join(t) + b"\n" for t in split]
             found, starts = _sequences(streams, depth)
-            logs = value[np.minimum(np.searchsorted(key, found), len(key) - 1)]
+            listed_once = pa.array(found).dictionary_encode()  # few of them, so few are looked up
+            place = np.minimum(np.searchsorted(key, listed_once.dictionary.to_numpy()), len(key) - 1)
+            logs = value[place][listed_once.indices.to_numpy()]
             for t, stream, start in zip(split, streams, starts):
                 c = np.array([*map(count.__getitem__, t), ends])
                 out.append((len(c), int((c > 0).sum()), float(np.log10((c + 1) / whole).sum()),
