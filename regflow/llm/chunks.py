@@ -19,7 +19,7 @@ from regflow.sources.tables import read_table
 
 #: Bits of the gear hash that are zero at a cut: one byte in 16 on average, after LEAST bytes.
 MASK = 0xF0000000
-LEAST = 20
+LEAST = 16
 MOST = 1024
 #: Bytes that a repeated passage has at least, to go: some 25 words.
 RUN = 160
@@ -59,7 +59,7 @@ def text_chunks(docs: DataFrame) -> DataFrame:
     """Chunks of every whole text: doc_id, key (of id and text), digest, and ``spot``, a number with their place.
 
     A spot has the start in its upper half, then 16 bits for the length, and in 8 bits each the bytes from the start of the
-    third chunk before and to the end of the next one, in eights.
+    fourth chunk before and to the end of the next one, in eights.
     """
     import pyarrow as pa
 
@@ -74,7 +74,7 @@ def text_chunks(docs: DataFrame) -> DataFrame:
                 starts = [0, *ends[:-1]]
                 end = np.array(ends)
                 start = np.array(starts)
-                back = start - np.concatenate([np.zeros(3, np.int64), start])[:len(start)]
+                back = start - np.concatenate([np.zeros(4, np.int64), start])[:len(start)]
                 after = np.append(end[1:], end[-1]) - end
                 spots.append(start << 32 | (end - start) << 16 | np.minimum(-(-back // 8), 255) << 8 | -(-after // 8))
                 owner.append(np.full(len(ends), i, np.int32))

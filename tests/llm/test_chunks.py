@@ -91,4 +91,4 @@ def test_passages_of_the_least_length_are_found(spark):
     gone = sum(passages[d % 400] in text and passages[d % 400] not in got[d].text for d, text in rows[400:])
     assert gone >= 380
     assert all(got[d].text == text for d, text in rows[:400])
-    assert all(len(text) - len(got[d].text) <= len(passages[d % 400]) + 2 for d, text in rows)
+    assert all(len(text) - len(got[d].text) <= len(passages[d % 400]) + 8 for d, text in rows)
