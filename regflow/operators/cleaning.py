@@ -64,3 +64,15 @@ def clean_partners(raw: DataFrame, masking: bool = True, by: Sequence[str] = ())
     typed = type_partners(raw, masking, by)
     return keep_first(typed, [*by, *PARTNER_KEY], ["is_foreign", "role_code"], [True, False]).select(
         *by, *CLEAN_PARTNER_COLUMNS)
+
+
+def recover_companies(raw: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
+    """Clean rows of companies whose key only lost its leading zeros or gained outer spaces.
+
+    Their keys are mended, then they are cleaned like the others. A key that a row delivered intact gives no row here.
+    """
+    digits = F.trim("company_id")
+    lost = (F.length("company_id") != C.KEY_LENGTH) & digits.rlike(r"\A[0-9]{1,8}\z")
+    mended = raw.filter(lost).withColumn("company_id", F.lpad(digits, C.KEY_LENGTH, "0"))
+    intact = raw.filter(C.has_valid_key("company_id") & F.col("legal_name").isNotNull()).select(*by, "company_id")
+    return clean_companies(mended, by=by).join(intact, [*by, "company_id"], "left_anti")

@@ -105,11 +105,9 @@ def classify(history: DataFrame, snapshot: DataFrame) -> DataFrame:
 def closed_versions(history: DataFrame, snapshot: DataFrame,
                     effective_at: dt.datetime | str | Column) -> DataFrame:
     """Current versions of changed companies, closed at ``effective_at``."""
-    changed = changed_keys(history, snapshot).select(KEY)
-    t = _ts(effective_at)
-    return current_versions(history).join(changed, KEY, "left_semi").select(
-        *[c for c in HISTORY_COLUMNS if c not in ("valid_to", "is_current")],
-        t.alias("valid_to"), F.lit(False).alias("is_current")).select(*HISTORY_COLUMNS)
+    both = current_versions(history).alias("h").join(snapshot.alias("s"), F.col(f"h.{KEY}") == F.col(f"s.{KEY}"))
+    return both.filter(_differs("h", "s")).select("h.*").withColumns(
+        {"valid_to": _ts(effective_at), "is_current": F.lit(False)}).select(*HISTORY_COLUMNS)
 
 
 def opened_versions(history: DataFrame, snapshot: DataFrame,
@@ -176,6 +174,19 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame,
     return moved.unionByName(closed_part(history).select(*HISTORY_COLUMNS))
 
 
+def repair(history: DataFrame) -> DataFrame:
+    """Every version once, ending where the company's next one starts; the last one is open and current.
+
+    Only the order of the starts counts, not the stored ends and flags. So repairing twice equals repairing once.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy(KEY).orderBy("valid_from")
+    once = history.withColumn("_before", F.lag("valid_from").over(w)).filter(
+        ~F.col("_before").eqNullSafe(F.col("valid_from"))).drop("_before")
+    ends = once.withColumn("valid_to", F.lead("valid_from").over(w))
+    return ends.withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
+
+
 def attribute_changes(history: DataFrame) -> DataFrame:
     """One row per tracked attribute that differs between consecutive versions of a
     company (ordered by ``valid_from``), with old and new values as text."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regflow.operators import cleaning, graph, profiling, quality, resolution, similarity, sketches
+from regflow.operators import cleaning, graph, ownership, profiling, quality, resolution, similarity, sketches
 from regflow.operators import history as H
 from regflow.plans.cleaning import MASK_EXPR_SQL, clean_partners_sql
 from regflow.schemas import COMPANY_FIELDS, PARTNER_FIELDS
@@ -91,6 +91,11 @@ def company_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.connected_groups(_clean_partners(spark, base_dir))
 
 
+def ownership_levels(spark: SparkSession, base_dir: str, period: str = PARTNER_PERIOD) -> DataFrame:
+    """Per company with corporate owners: their number, and its nearest ultimate owner with the steps up to it."""
+    return ownership.ownership_levels(tables.partner_rows(spark, base_dir, period))
+
+
 def partner_churn(spark: SparkSession, base_dir: str, old: str = "2025-08", new: str = "2025-09") -> DataFrame:
     """Per company, partner identities added, removed and kept between two releases."""
     return graph.churn(_clean_partners(spark, base_dir, old), _clean_partners(spark, base_dir, new))

@@ -11,10 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regflow.functions import columns as C
 from regflow.operators import cleaning, quality
-from regflow.schemas import COMPANY_FIELDS
+from regflow.schemas import COMPANY_FIELDS, PARTNER_FIELDS
 from regflow.session import work_dir
 from regflow.sinks import files as sinks
 from regflow.sources import tables
@@ -75,6 +76,29 @@ def split_for_cleaning(spark: SparkSession, rows: DataFrame, out_dir: str) -> Da
     return passing
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("entity", "period", "rule", "source_file", *COMPANY_FIELDS, *PARTNER_FIELDS[1:])]
+    + [T.StructField("source_version", T.DateType()), T.StructField("ingested_at", T.TimestampType())])
+
+
+def quarantine_store(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Rejected company and partner rows of all releases, unmasked, once per rule they fail: stored in one table partitioned
+    by period and rule, and read back. A rerun replaces the whole table, so no row stays that isn't rejected any more."""
+    path = path or os.path.join(work_dir(spark, "quarantine"), "rejected_rows")
+    rejected = [quality.quarantine(rows, rules).select(
+        F.lit(entity).alias("entity"), F.explode("failed_rules").alias("rule"), *rows.columns)
+        for entity, rows, rules in (("company", tables.company_rows(spark, base_dir), quality.company_rules()),
+                                    ("partner", tables.partner_rows(spark, base_dir), quality.partner_rules()))]
+    both = rejected[0].unionByName(rejected[1], allowMissingColumns=True).select(*QUARANTINE_SCHEMA.names)
+    sinks.overwrite_snapshot(both, path, partition_by=["period", "rule"])
+    return sinks.read_partitions(spark, path, QUARANTINE_SCHEMA)
+
+
+def quarantine_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows of rejected companies whose key only lost its leading zeros or gained outer spaces, per release."""
+    return cleaning.recover_companies(tables.company_rows(spark, base_dir))
+
+
 def valid_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw partner rows whose company key is present and exactly eight characters."""
     return quality.valid_keys(tables.partner_rows(spark, base_dir))
@@ -306,3 +330,24 @@ FROM (SELECT period, count(*) AS raw_rows, count(*) FILTER (WHERE length(company
       FROM partner_rows GROUP BY period) r
 LEFT JOIN (SELECT period, count(*) AS clean_rows FROM ({CLEAN_PARTNERS_BY_PERIOD_SQL}) x GROUP BY period) c
   USING (period)"""
+
+
+def _rejected_sql(table: str, entity: str, rule: str, fails: str, missing: str) -> str:
+    return f"SELECT '{entity}' AS entity, '{rule}' AS rule, *, {missing} FROM {table} WHERE {fails}"
+
+
+_NO_PARTNER = "NULL AS partner_type, NULL AS partner_name, NULL AS document, NULL AS role_code"
+_NO_COMPANY = "NULL AS legal_name, NULL AS legal_nature, NULL AS officer_role, NULL AS share_capital, NULL AS size_code"
+_BAD_KEY = "company_id IS NULL OR length(company_id) != 8"
+QUARANTINE_STORE_SQL = " UNION ALL BY NAME ".join([
+    _rejected_sql("company_rows", "company", "key", _BAD_KEY, _NO_PARTNER),
+    _rejected_sql("company_rows", "company", "name", "legal_name IS NULL", _NO_PARTNER),
+    _rejected_sql("partner_rows", "partner", "key", _BAD_KEY, _NO_COMPANY)])
+
+_MENDED_SQL = """(
+  SELECT * REPLACE (lpad(trim(company_id, ' '), 8, '0') AS company_id) FROM company_rows
+  WHERE length(company_id) != 8 AND regexp_full_match(trim(company_id, ' '), '[0-9]{1,8}')) company_rows"""
+QUARANTINE_RECOVERY_SQL = f"""
+SELECT period, company_id, legal_name, legal_nature, officer_role, share_capital, size_code
+FROM ({CLEAN_COMPANIES_BY_PERIOD_SQL.replace("FROM company_rows", "FROM " + _MENDED_SQL)}) m
+ANTI JOIN ({CLEAN_COMPANIES_BY_PERIOD_SQL}) c USING (period, company_id)"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regflow.operators import cleaning
+from regflow.operators import cleaning, stock
 from regflow.operators import history as H
 from regflow.plans.cleaning import clean_companies_sql
 from regflow.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
@@ -188,6 +188,19 @@ def history_integrity_check(spark: SparkSession, base_dir: str, gap_seconds: int
     return H.integrity_violations(tables.company_history(spark, base_dir), gap_seconds)
 
 
+def history_repair(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The stored history with versions that follow each other, each company's last one current: written to a new location,
+    clustered by key, and read back. The stored history stays as it is."""
+    path = path or os.path.join(work_dir(spark, "repair"), "company_history")
+    sinks.cluster_by(H.repair(tables.company_history(spark, base_dir)), path, "company_id")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+
+
+def monthly_registry_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies and share capital per size code at the start of every month."""
+    return stock.monthly_stock(tables.company_history(spark, base_dir))
+
+
 def company_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per company of the stored history: first seen, last change, versions, whether a
     version is open and when the last closed one ended."""
@@ -346,3 +359,18 @@ COMPANY_LIFECYCLE_SQL = """
 SELECT company_id, min(valid_from) AS first_seen, max(valid_from) AS last_change, count(*) AS versions,
        bool_or(coalesce(is_current, false)) AS is_open, max(valid_to) AS last_closed
 FROM company_history GROUP BY company_id"""
+
+HISTORY_REPAIR_SQL = """
+SELECT * EXCLUDE (valid_to, is_current), lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+FROM company_history WINDOW w AS (PARTITION BY company_id ORDER BY valid_from)"""
+
+MONTHLY_REGISTRY_STOCK_SQL = """
+WITH months AS (
+  SELECT unnest(generate_series(date_trunc('month', lo) + INTERVAL 1 MONTH, date_trunc('month', hi) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS instant
+  FROM (SELECT min(valid_from) AS lo, greatest(max(valid_from), max(valid_to)) AS hi FROM company_history) r),
+held AS (
+  SELECT instant, company_id, max_by({'size_code': size_code, 'share_capital': share_capital}, valid_from) AS v
+  FROM company_history JOIN months ON valid_from <= instant AND (valid_to IS NULL OR instant < valid_to) GROUP BY instant, company_id)
+SELECT CAST(instant AS DATE) AS month, v.size_code AS size_code, count(*) AS companies,
+       CAST(sum(v.share_capital) AS DECIMAL(28, 2)) AS total_capital
+FROM held GROUP BY instant, v.size_code"""

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the full path with scheme and host."""
     plain = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = plain.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -36,42 +37,72 @@ def input_roots(df: DataFrame) -> list[str]:
         if relation.getClass().getSimpleName() == "HadoopFsRelation":
             roots = relation.location().rootPaths()
             out += [roots.apply(j).toString() for j in range(roots.length())]
-    return [_located(df.sparkSession, root)[1].toString() for root in out]
+    return [located(df.sparkSession, root)[1].toString() for root in out]
 
 
 def check_not_reading(df: DataFrame, path: str) -> None:
     """Refuse to write to ``path`` while ``df`` reads from it, from a folder inside it or
     from one around it, however either path is spelled."""
-    target = _located(df.sparkSession, path)[1].toString()
+    target = located(df.sparkSession, path)[1].toString()
     for root in input_roots(df):
         if (root + "/").startswith(target + "/") or (target + "/").startswith(root + "/"):
             raise ValueError(f"refusing to write {path}: the frame reads from it")
 
 
-def check_schema(df: DataFrame, path: str, fmt: str) -> None:
+def check_schema(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str] = ()) -> None:
     """Refuse a frame whose column names or types differ from those of the table stored at
-    ``path``, if there is one."""
+    ``path``, if there is one. Columns in ``partition_by`` are stored as folder names, without a type."""
     stored = read_stored(df.sparkSession, path, fmt)
     if stored is not None:
-        want = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields]
-        got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+        want, got = ([(f.name, f.dataType.simpleString()) for f in x.schema.fields if f.name not in partition_by]
+                     + sorted(set(partition_by).intersection(x.columns)) for x in (stored, df))
         if want != got:
             raise ValueError(f"schema {got} differs from the stored schema {want}")
 
 
-def _switch(df: DataFrame, path: str, fmt: str, **options) -> None:
+def _states(spark: SparkSession, path: str) -> dict[str, dict[str, str]]:
+    """Folders that table replacements left beside ``path``, by state (new or replaced) and run."""
+    fs, target = located(spark, path)
+    found: dict[str, dict[str, str]] = {"new": {}, "replaced": {}}
+    if fs.exists(target.getParent()):
+        for status in fs.listStatus(target.getParent()):
+            name = status.getPath().getName()
+            for state, runs in found.items():
+                if name.startswith(f"_{target.getName()}.{state}-"):
+                    runs[name.rpartition("-")[2]] = status.getPath().toString()
+    return found
+
+
+def replaced_tables(spark: SparkSession, path: str) -> list[str]:
+    """Earlier tables that replacements of ``path`` moved aside. Nothing reads them; delete or restore them as you see fit."""
+    return sorted(_states(spark, path)["replaced"].values())
+
+
+def finish_switch(spark: SparkSession, path: str) -> None:
+    """Complete a replacement that stopped between its two moves: the old table is away, the new one not yet in place."""
+    fs, target = located(spark, path)
+    if fs.exists(target):
+        return
+    states = _states(spark, path)
+    for run in set(states["new"]).intersection(states["replaced"]):
+        fs.rename(spark._jvm.org.apache.hadoop.fs.Path(states["new"][run]), target)
+        return
+
+
+def _switch(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str] = (), **options) -> None:
     """Write ``df`` beside ``path`` and move it there once it is complete.
 
-    A write that fails leaves the stored table as it was. The replaced table stays beside the
-    new one, as ``_<name>.replaced-<id>``, for whoever runs the job to restore or delete.
+    A write that fails leaves the stored table as it was; one that stops between the two moves is completed by the next
+    (:func:`finish_switch`). The replaced table stays beside the new one, see :func:`replaced_tables`.
     """
     spark = df.sparkSession
-    fs, target = _located(spark, path)
+    finish_switch(spark, path)
+    fs, target = located(spark, path)
     run = uuid.uuid4().hex[:12]
     beside = {state: spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.{state}-{run}")
               for state in ("new", "replaced")}
     try:
-        df.write.format(fmt).options(**options).save(beside["new"].toString())
+        df.write.format(fmt).options(**options).partitionBy(*partition_by).save(beside["new"].toString())
     except Exception:
         fs.delete(beside["new"], True)
         raise
@@ -93,12 +124,34 @@ def read_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
         return None
 
 
-def overwrite_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def overwrite_snapshot(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Replace a table's rows, so reruns never accumulate. When a table is stored, the
     frame must have its column names and types, else nothing is written."""
+    finish_switch(df.sparkSession, path)
     check_not_reading(df, path)
-    check_schema(df, path, fmt)
-    _switch(df, path, fmt)
+    check_schema(df, path, fmt, partition_by)
+    _switch(df, path, fmt, partition_by)
+
+
+def publish_together(frames: dict[str, DataFrame], path: str, fmt: str = "parquet") -> bool:
+    """Store several tables as folders of ``path`` that appear at once, by one rename, or not at all.
+
+    Returns False, and writes nothing, where ``path`` exists already.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    fs, target = located(spark, path)
+    if fs.exists(target):
+        return False
+    new = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.unfinished-{uuid.uuid4().hex[:12]}")
+    try:
+        for name, df in frames.items():
+            df.write.format(fmt).save(f"{new.toString()}/{name}")
+        if not fs.rename(new, target):
+            raise OSError(f"could not move {new.toString()} to {path}")
+    except Exception:
+        fs.delete(new, True)
+        raise
+    return True
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

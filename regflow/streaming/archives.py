@@ -41,13 +41,9 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, loaded_at: dt.date
         stamped = D.stamped_records(exp, entity, at, _archive_id(F.col("path")).alias("archive_id"))
         (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period", "archive_id").parquet(os.path.join(out_dir, f"{entity}_rows")))
-    members = A.members(exp).select(
-        "path", A.entity_of("member").alias("entity"), F.col("member").alias("source_file"))
-    counts = exp.filter(F.col("kind") == A.LINE).groupBy("path", "member").agg(
-        F.count(F.lit(1)).alias("rows")).withColumnRenamed("member", "source_file")
-    per_member = members.filter(F.col("entity").isNotNull()).join(counts, ["path", "source_file"], "left").select(
+    per_member = A.loaded_members(exp).select(
         A.period_of_path("path").alias("period"), _archive_id(F.col("path")).alias("archive_id"),
-        "entity", "source_file", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+        "entity", F.col("member").alias("source_file"), "rows")
     (per_member.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("archive_id").parquet(os.path.join(out_dir, "member_counts")))
     errors = exp.filter(F.col("error").isNotNull()).select(
