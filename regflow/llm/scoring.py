@@ -27,7 +27,7 @@ from regflow.sources.tables import read_table
 #: Bytes of the longest contexts: most words with the blank before. With the next byte they must fit a 64-bit key.
 DEPTH = 6
 #: Bytes of text in a block, and in what is turned into numbers at once.
-BLOCK = 48 << 20
+BLOCK = 20 << 20
 SLICE = 2 << 20
 #: Most tasks that subtrees and words are dealt to, and keys that a task merges at once.
 SHARES = 4096
@@ -95,8 +95,9 @@ def _listed(table, depth: int, shares: int):
     import pyarrow as pa
 
     words, keys, counts = Counter(), [], []
+    found_in = list(zip(table["text"].to_pylist(), table["train"].to_pylist()))
     for train in (True, False):
-        texts = [t for t, x in zip(table["text"].to_pylist(), table["train"].to_pylist()) if x is train]
+        texts = [t for t, x in found_in if x is train]
         for part in _slices(texts):
             split = [t.lower().split() for t in texts[part]]
             for t in split:
