@@ -23,8 +23,8 @@ from regflow.sources.tables import read_table
 
 SIZE = 4096
 END = 1
-#: Runs of letters or marks whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 800_000
+#: Words whose ids a worker remembers, and half the runs of letters or marks; beyond that it starts anew.
+REMEMBERED = 400_000
 #: New ones that are encoded together.
 TOGETHER = 10_000
 #: Marks that are split from the letters before them.
@@ -52,6 +52,7 @@ class WordIds:
         suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix") or "\0"
         self.last = np.zeros(model.get_vocab_size(), bool)
         self.last[[i for token, i in model.get_vocab().items() if token.endswith(suffix)]] = True
+        self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     @classmethod
@@ -77,23 +78,25 @@ class WordIds:
 
     def of(self, texts: list[bytes]) -> list[bytes]:
         split = [t.decode("utf-8", "replace").replace("\n", " ").split(" ") for t in texts]
+        if len(self.words) > REMEMBERED:
+            self.words = {}
         words = {}
-        for word in set().union(*split):
+        for word in set().union(*split).difference(self.words):
             body = word.rstrip(MARKS)
             if body.isalpha():
                 words[word] = body.lower() if body.isascii() or max(body) < "\u0130" else body, word[len(body):]
             else:
                 words[word] = word, ""
-        if len(self.parts) > REMEMBERED:
+        if len(self.parts) > 2 * REMEMBERED:
             self.parts = {}
         new = {part for both in words.values() for part in both if part}.difference(self.parts)
         letters = [part for part in new if part.isalpha()]
         for some, whole in ((letters, True), (list(new.difference(letters)), False)):
             for at in range(0, len(some), TOGETHER):
                 self._learn(some[at:at + TOGETHER], whole)
-        self.parts[""] = b""
-        ids = {word: self.parts[body] + self.parts[marks] if marks else self.parts[body] for word, (body, marks) in words.items()}
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        for word, (body, marks) in words.items():
+            self.words[word] = self.parts[body] + self.parts[marks] if marks else self.parts[body] if body else b""
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end: int = END) -> DataFrame:
