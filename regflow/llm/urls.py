@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regflow.operators.joins import salted_join
@@ -26,6 +26,8 @@ SAMPLE = 20_000
 TREES = 20
 #: Labelled URLs that a suffix needs to count half for its own share of blocked ones.
 PRIOR = 20
+#: Parts that the labelled URLs are dealt into for that.
+FOLDS = 10
 FEATURES = ["length", "host_length", "labels", "depth", "digit_ratio", "mark_ratio", "entropy", "parameters",
             "suffix_share", "suffix_blocked"]
 
@@ -80,13 +82,19 @@ def judge_urls(urls: DataFrame, labelled: Column, sample: int = SAMPLE) -> DataF
     total, bad, good = known.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not bad or not good:
         return known.select(*own, F.lit(bool(bad)).alias("blocked"))
-    suffixes = known.groupBy("suffix").agg(
-        (F.count(F.lit(1)) / total).alias("suffix_share"),
-        ((F.count_if(F.col("label") == 1) + PRIOR * bad / (bad + good)) / (F.count("label") + PRIOR)).alias("suffix_blocked"))
-    rated = salted_join(known, stored(suffixes, "suffixes"), ["suffix"], F.col("url"))
-    ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rated).select("row", "url", "label", "features")
-    drawn = ready.filter("label is not null").orderBy(F.xxhash64("url"), "url").limit(sample).select("label", "features")
-    model = GBTClassifier(maxIter=TREES, maxDepth=4, seed=1).fit(stored(drawn, "labelled-urls"))
+    # A suffix is rated by the labels of other folds, so that the trees can't read a URL's own label from it.
+    known = known.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(FOLDS)))
+    counts = known.groupBy("suffix", "fold").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("bad"),
+                                                 F.count("label").alias("labelled"))
+    alike = Window.partitionBy("suffix")
+    others = {c: F.sum(c).over(alike) - F.col(c) for c in ("bad", "labelled")}
+    suffixes = counts.select("suffix", "fold", (F.sum("n").over(alike) / total).alias("suffix_share"), (
+        (others["bad"] + PRIOR * bad / (bad + good)) / (others["labelled"] + PRIOR)).alias("suffix_blocked"))
+    rated = salted_join(known, stored(suffixes, "suffixes"), ["suffix", "fold"], F.col("url"))
+    weight = F.when(F.col("label") == 1, (bad + good) / (2 * bad)).otherwise((bad + good) / (2 * good))  # both verdicts weigh the same
+    ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rated).select("row", "url", "label", "features", weight.alias("weight"))
+    drawn = ready.filter("label is not null").orderBy(F.xxhash64("url"), "url").limit(sample).select("label", "features", "weight")
+    model = GBTClassifier(maxIter=TREES, maxDepth=4, seed=1, weightCol="weight").fit(stored(drawn, "labelled-urls"))
     model.setPredictionCol("bad").setProbabilityCol("").setRawPredictionCol("")
     return model.transform(ready).select(*own, (F.col("bad") == 1).alias("blocked"))
 
