@@ -28,10 +28,12 @@ from regflow.sources.tables import read_table
 DEPTH = 6
 #: Bytes of text in a block, and in what is turned into numbers at once.
 BLOCK = 20 << 20
-SLICE = 2 << 20
+SLICE = 1 << 20
 #: Most tasks that subtrees and words are dealt to, and keys that a task merges at once.
 SHARES = 4096
 MERGED = 4 << 20
+#: Keys that are sorted at a time.
+RANGE = 1 << 18
 
 
 def _sequences(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +84,14 @@ def _keys(packed: bytes) -> np.ndarray:
 
 
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, ascending, with the sums of their counts."""
+    """Distinct keys of ascending arrays, ascending, with the sums of their counts; long ones are merged range by range."""
+    total, longest = sum(map(len, keys)), max(keys, key=len, default=np.zeros(0, np.int64))
+    step = len(longest) * RANGE // max(total, 1)
+    if total > 2 * RANGE and 0 < step < len(longest):
+        cuts = [[0, *np.searchsorted(k, longest[step::step]), len(k)] for k in keys]
+        parts = [_merged([k[c[i]:c[i + 1]] for k, c in zip(keys, cuts)], [n[c[i]:c[i + 1]] for n, c in zip(counts, cuts)])
+                 for i in range(len(cuts[0]) - 1)]
+        return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
     key, n = np.concatenate([np.zeros(0, np.int64), *keys]), np.concatenate([np.zeros(0, np.int64), *counts])
     order = np.argsort(key, kind="stable")
     key, n = key[order], n[order]
@@ -95,29 +104,30 @@ def _listed(table, depth: int, shares: int):
     import pyarrow as pa
 
     words, keys, counts = Counter(), [], []
-    found_in = list(zip(table["text"].to_pylist(), table["train"].to_pylist()))
-    for train in (True, False):
-        texts = [t for t, x in found_in if x is train]
-        for part in _slices(texts):
-            split = [t.lower().split() for t in texts[part]]
-            for t in split:
-                words.update(t) if train else words.update(dict.fromkeys(t, 0))
-            found, starts = _sequences([b" ".join(t) + b"\n" for t in split], depth)
-            use = np.ones(len(found), bool)
-            for start in starts[1:]:
-                use[start - depth:start] = False
-            key, n = np.unique(found[use], return_counts=True)
-            keys.append(key)
-            counts.append(n if train else np.zeros_like(n))
-            if len(keys) == 8:
-                keys, counts = ([x] for x in _merged(keys, counts))
-    rows, block = [], table["block"][0].as_py()
-    key, n = _merged(keys, counts)
-    subtree = (key >> (8 * (depth - min(depth, 2)) + 8)) * 2654435761 >> 12
+    for part in table.select(["text", "train"]).to_batches(max_chunksize=512):
+        for train in (True, False):
+            texts = [t for t, x in zip(part.column(0).to_pylist(), part.column(1).to_pylist()) if x is train]
+            for some in _slices(texts):
+                split = [t.lower().split() for t in texts[some]]
+                for t in split:
+                    words.update(t) if train else words.update(dict.fromkeys(t, 0))
+                found, starts = _sequences([b" ".join(t) + b"\n" for t in split], depth)
+                use = np.ones(len(found), bool)
+                for start in starts[1:]:
+                    use[start - depth:start] = False
+                key, n = np.unique(found[use], return_counts=True)
+                keys.append(key)
+                counts.append((n if train else np.zeros_like(n)).astype(np.int32))
+        if len(keys) > 8:
+            keys, counts = ([x] for x in _merged(keys, counts))
     numbers = np.fromiter(map(_word_number, words), np.int64, len(words))
     order = np.argsort(numbers)
-    for is_word, key, n, share in ((False, key, n, subtree % shares),
-                                   (True, numbers[order], np.fromiter(words.values(), np.int64, len(words))[order], numbers[order] % shares)):
+    numbers, times = numbers[order], np.fromiter(words.values(), np.int64, len(words))[order]
+    key, n = _merged(keys, counts)
+    del words, keys, counts
+    rows, block = [], table["block"][0].as_py()
+    subtree = (key >> (8 * (depth - min(depth, 2)) + 8)) * 2654435761 >> 12
+    for is_word, key, n, share in ((False, key, n, subtree % shares), (True, numbers, times, numbers % shares)):
         order = np.argsort(share, kind="stable")
         cuts = np.flatnonzero(np.diff(share[order])) + 1
         rows += [(block, is_word, int(share[at[0]]), _packed(key[at]), _planes(n[at])) for at in np.split(order, cuts) if len(at)]
