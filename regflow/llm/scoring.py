@@ -231,7 +231,7 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     top, n_blocks = min(depth, 2), 1 + size // BLOCK
-    shares = min(n_blocks, SHARES)
+    shares = min(4 * n_blocks, SHARES)
     blocks = docs.select("doc_id", text_bytes().alias("text"), F.coalesce(train, F.lit(False)).alias("train"),
                          F.pmod(row_key(), F.lit(n_blocks)).cast("int").alias("block"))
     listed = stored(blocks.groupBy("block").applyInArrow(
