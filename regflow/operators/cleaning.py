@@ -76,3 +76,12 @@ def recover_companies(raw: DataFrame, by: Sequence[str] = ("period",)) -> DataFr
     mended = raw.filter(lost).withColumn("company_id", F.lpad(digits, C.KEY_LENGTH, "0"))
     intact = raw.filter(C.has_valid_key("company_id") & F.col("legal_name").isNotNull()).select(*by, "company_id")
     return clean_companies(mended, by=by).join(intact, [*by, "company_id"], "left_anti")
+
+
+def mask_person_documents(raw: DataFrame) -> DataFrame:
+    """Raw partner rows with people's documents masked for good. Corporate numbers, which link companies, and the foreign marker stay.
+
+    Cleaning gives the same rows before and after, and masking again changes nothing.
+    """
+    kept = F.col("document").rlike(r"\A([0-9]{14}|9+)\z")
+    return raw.withColumn("document", F.when(kept, F.col("document")).otherwise(C.mask_document("document")))

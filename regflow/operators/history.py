@@ -187,6 +187,18 @@ def repair(history: DataFrame) -> DataFrame:
     return ends.withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
 
 
+def roll_back(history: DataFrame, since: dt.datetime | str | Column) -> DataFrame:
+    """The history as it stood before ``since``: later versions are gone, and those that ended since then are open again.
+
+    Gaps and ends from before stay as stored. Rolling back twice equals rolling back once.
+    """
+    t = _ts(since)
+    reopened = F.coalesce(F.col("valid_to") >= t, F.lit(False))
+    return history.filter(F.col("valid_from") < t).dropDuplicates([KEY, "valid_from"]).withColumns({
+        "valid_to": F.when(~reopened, F.col("valid_to")),
+        "is_current": reopened | F.col("is_current")}).select(*HISTORY_COLUMNS)
+
+
 def attribute_changes(history: DataFrame) -> DataFrame:
     """One row per tracked attribute that differs between consecutive versions of a
     company (ordered by ``valid_from``), with old and new values as text."""

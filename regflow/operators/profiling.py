@@ -100,3 +100,28 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], n: int, seed: int,
     w = Window.partitionBy(*strata).orderBy("_order", *keys, "_copy")
     return (ranked.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n)
             .drop("_rank", "_order", "_copy"))
+
+
+def column_drift(old: DataFrame, new: DataFrame, entity: str, columns: Sequence[str]) -> DataFrame:
+    """Per delivered text column, how the values of release ``new`` differ from those of ``old``.
+
+    ``unseen_rows`` are new rows with a value that the column never had. ``distance`` is half the sum, over all values and
+    NULL, of the difference between their shares of the rows: 0 for equal shares, 1 for no common value, NULL where
+    a release has no rows. Both releases are counted in one pass over (column, value), which combines before the shuffle.
+    """
+    both = old.select(*columns, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+        new.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
+    none = old.sparkSession.createDataFrame([(0, 0, c, None) for c in columns], "_old int, _new int, column_name string, value string")
+    values = both.unpivot(["_old", "_new"], list(columns), "column_name", "value").unionByName(none).groupBy(
+        "column_name", "value").agg(F.sum("_old").alias("o"), F.sum("_new").alias("n"))
+    # Shares are compared as whole numbers, o * new rows against n * old rows, so that equal ones differ by exactly 0.
+    n_old, n_new = (F.lit(df.count()).cast("decimal(15,0)") for df in (old, new))
+    apart = F.abs(F.col("o").cast("decimal(15,0)") * n_new - F.col("n").cast("decimal(15,0)") * n_old)
+    missing = F.col("value").isNull()
+    return values.groupBy("column_name").agg(
+        F.sum("o").alias("old_rows"), F.sum("n").alias("new_rows"),
+        F.sum(F.when(missing, F.col("o")).otherwise(0)).alias("old_nulls"), F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("new_nulls"),
+        F.sum(F.when(~missing & (F.col("o") == 0), F.col("n")).otherwise(0)).alias("unseen_rows"),
+        F.sum(apart).cast("double").alias("_apart")).select(
+        F.lit(entity).alias("entity"), "column_name", "old_rows", "new_rows", "old_nulls", "new_nulls", "unseen_rows",
+        F.try_divide("_apart", 2 * F.col("old_rows").cast("double") * F.col("new_rows")).alias("distance"))

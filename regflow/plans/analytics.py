@@ -6,14 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regflow.operators import cleaning, graph, ownership, profiling, quality, resolution, similarity, sketches
+from regflow.operators import cleaning, graph, ownership, partnerships, profiling, quality, resolution, similarity, sketches
 from regflow.operators import history as H
+from regflow.plans import landing
 from regflow.plans.cleaning import MASK_EXPR_SQL, clean_partners_sql
 from regflow.schemas import COMPANY_FIELDS, PARTNER_FIELDS
 from regflow.session import work_dir
 from regflow.sources import tables
 
 PARTNER_PERIOD = "2025-09"
+LANDED_PERIOD = "2025-10"
 
 
 def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,6 +98,25 @@ def ownership_levels(spark: SparkSession, base_dir: str, period: str = PARTNER_P
     return ownership.ownership_levels(tables.partner_rows(spark, base_dir, period))
 
 
+def foreign_reach(spark: SparkSession, base_dir: str, period: str = PARTNER_PERIOD) -> DataFrame:
+    """Companies without a foreign partner that belong to a foreign-held one through other companies, and how far up it is."""
+    return ownership.foreign_reach(tables.partner_rows(spark, base_dir, period))
+
+
+def partner_history(spark: SparkSession, base_dir: str, period: str = LANDED_PERIOD, masking: bool = True) -> DataFrame:
+    """Who was a partner of which company from when to when, over all stored releases and the landed one."""
+    landed = landing.landed_rows(spark, base_dir, period)["partner"]
+    return partnerships.partner_history(tables.partner_rows(spark, base_dir).unionByName(landed), masking)
+
+
+def release_drift(spark: SparkSession, base_dir: str, old: str = "2025-09", new: str = LANDED_PERIOD) -> DataFrame:
+    """How each delivered column of the landed release differs from the last loaded one, to notice a broken feed before it is applied."""
+    landed = landing.landed_rows(spark, base_dir, new)
+    c = profiling.column_drift(tables.company_rows(spark, base_dir, old), landed["company"], "company", COMPANY_FIELDS)
+    p = profiling.column_drift(tables.partner_rows(spark, base_dir, old), landed["partner"], "partner", PARTNER_FIELDS)
+    return c.unionByName(p)
+
+
 def partner_churn(spark: SparkSession, base_dir: str, old: str = "2025-08", new: str = "2025-09") -> DataFrame:
     """Per company, partner identities added, removed and kept between two releases."""
     return graph.churn(_clean_partners(spark, base_dir, old), _clean_partners(spark, base_dir, new))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from regflow.functions import columns as C
 from regflow.operators import cleaning, quality
-from regflow.schemas import COMPANY_FIELDS, PARTNER_FIELDS
+from regflow.schemas import COMPANY_FIELDS, PARTNER_FIELDS, PARTNER_ROW_SCHEMA
 from regflow.session import work_dir
 from regflow.sinks import files as sinks
 from regflow.sources import tables
@@ -99,6 +99,20 @@ def quarantine_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.recover_companies(tables.company_rows(spark, base_dir))
 
 
+def mask_superseded_releases(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The raw partner table with people's documents masked in every release but the latest.
+
+    The superseded releases, and only those, are written masked to a new location. The stored table stays as it is, also when a
+    run fails: delete its superseded releases once this table has taken its place, as until then they can be read unmasked.
+    """
+    path = path or os.path.join(work_dir(spark, "masked"), "partner_rows")
+    raw = tables.partner_rows(spark, base_dir)
+    latest = F.lit(raw.agg(F.max("period")).first()[0])
+    sinks.overwrite_snapshot(cleaning.mask_person_documents(raw.filter(F.col("period") < latest)), path, partition_by=["period"])
+    masked = sinks.read_partitions(spark, path, PARTNER_ROW_SCHEMA)
+    return masked.unionByName(raw.filter(F.col("period") == latest))
+
+
 def valid_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw partner rows whose company key is present and exactly eight characters."""
     return quality.valid_keys(tables.partner_rows(spark, base_dir))
@@ -351,3 +365,8 @@ QUARANTINE_RECOVERY_SQL = f"""
 SELECT period, company_id, legal_name, legal_nature, officer_role, share_capital, size_code
 FROM ({CLEAN_COMPANIES_BY_PERIOD_SQL.replace("FROM company_rows", "FROM " + _MENDED_SQL)}) m
 ANTI JOIN ({CLEAN_COMPANIES_BY_PERIOD_SQL}) c USING (period, company_id)"""
+
+
+MASK_SUPERSEDED_RELEASES_SQL = f"""
+SELECT * REPLACE (CASE WHEN period = (SELECT max(period) FROM partner_rows) OR regexp_full_match(document, '[0-9]{{14}}|9+') THEN document
+                  ELSE {MASK_EXPR_SQL} END AS document) FROM partner_rows"""

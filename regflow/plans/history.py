@@ -4,6 +4,7 @@ application, replay of pending releases and audits."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -196,6 +197,26 @@ def history_repair(spark: SparkSession, base_dir: str, path: str | None = None)
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
+def release_rollback(spark: SparkSession, base_dir: str, since: dt.datetime = dt.datetime(2025, 5, 1, tzinfo=UTC),
+                     out_dir: str | None = None) -> DataFrame:
+    """Take back every run from ``since`` on: the history as it stood before is written to a new location, and read back.
+
+    The stored history stays as it is. ``out_dir`` also becomes the state folder of a replay that goes on from here: given the
+    returned history, :func:`replay` skips the raw releases loaded before ``since`` and applies the others again.
+    """
+    out_dir = out_dir or work_dir(spark, "rollback")
+    path = os.path.join(out_dir, "company_history")
+    sinks.cluster_by(H.roll_back(tables.company_history(spark, base_dir), since), path, "company_id")
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    starts = tables.release_starts(tables.company_rows(spark, base_dir))
+    kept = [period for period, _ in itertools.takewhile(lambda r: r[1] < since, starts)]
+    if kept:
+        current = H.current_versions(history).withColumn("period", F.lit(kept[-1]))
+        sinks.write_partitions(current, os.path.join(out_dir, "deltas"))
+    sinks.write_progress(spark, out_dir, kept[-1] if kept else None)
+    return history
+
+
 def monthly_registry_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Companies and share capital per size code at the start of every month."""
     return stock.monthly_stock(tables.company_history(spark, base_dir))
@@ -364,6 +385,11 @@ HISTORY_REPAIR_SQL = """
 SELECT * EXCLUDE (valid_to, is_current), lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
 FROM company_history WINDOW w AS (PARTITION BY company_id ORDER BY valid_from)"""
 
+RELEASE_ROLLBACK_SQL = """
+SELECT * REPLACE (CASE WHEN valid_to < TIMESTAMPTZ '2025-05-01 00:00:00+00' THEN valid_to END AS valid_to,
+                  is_current OR coalesce(valid_to >= TIMESTAMPTZ '2025-05-01 00:00:00+00', false) AS is_current)
+FROM company_history WHERE valid_from < TIMESTAMPTZ '2025-05-01 00:00:00+00'"""
+
 MONTHLY_REGISTRY_STOCK_SQL = """
 WITH months AS (
   SELECT unnest(generate_series(date_trunc('month', lo) + INTERVAL 1 MONTH, date_trunc('month', hi) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS instant

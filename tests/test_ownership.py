@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from regflow.operators.ownership import ownership_levels
+from regflow.operators.ownership import foreign_reach, ownership_levels
 
 SCHEMA = "company_id string, document string"
 
@@ -58,3 +58,24 @@ def test_only_corporate_documents_count(spark):
     got = ownership_levels(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [tuple(r) for r in got] == [("00000001", 1, 1, "00000002")]
     assert ownership_levels(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_nearest_foreign_held_companies_equal_a_plain_search(spark):
+    rng = random.Random(2)
+    pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(330)]
+    pairs += [(i, i + 1) for i in range(1000, 1200)] + [(5000 + i, 5000 + (i + 1) % 9) for i in range(9)]  # a chain and a circle
+    foreign = {*rng.sample(range(300), 25), 1100, 1150, 5004, 7000}
+    owners = defaultdict(set)
+    for child, owner in pairs:
+        owners[child].add(owner)
+    want = set()
+    for child in owners.keys() - foreign:
+        seen, level, steps = {child}, owners[child], 1
+        while level and not level & foreign:
+            seen |= level
+            level, steps = set().union(*(owners.get(x, set()) for x in level)) - seen, steps + 1
+        if level:
+            want.add((f"{child:08d}", steps, f"{min(level & foreign):08d}"))
+    rows = [(f"{a:08d}", f"{b:08d}000199") for a, b in pairs + pairs[:40]] + [(f"{a:08d}", "9" * 9) for a in foreign]
+    assert {tuple(r) for r in foreign_reach(spark.createDataFrame(rows, SCHEMA)).collect()} == want
+    assert foreign_reach(spark.createDataFrame([], SCHEMA)).count() == 0
