@@ -161,45 +161,55 @@ def _parents(node: np.ndarray, a: np.ndarray, b: np.ndarray, weighted: np.ndarra
     return (parent, a, b, np.logaddexp(own, below) - math.log(2), share), place
 
 
-class Subtrees:
-    """All contexts of ``top`` bytes or more that some sequences end in, and their predictions."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, depth: int, top: int):
-        self.keys, self.levels = keys, []
-        byte = keys & 255
-        for j in range(8):  # each decision has a tree of its own
-            node, place = np.unique(keys >> 8 << 8 | 1 << j | byte >> (8 - j), return_inverse=True)
-            one = byte >> (7 - j) & 1
-            a, b = (np.bincount(place, counts * (one == x), len(node)) for x in (0, 1))
-            levels, places = [(node, a, b, _coded(a, b), np.ones(len(node)))], [place]
-            for _ in range(depth - top):
-                level, place = _parents(*levels[-1][:4])
-                levels.append(level)
-                places.append(place)
-            self.levels.append((one, levels, places))
-
-    def tops(self) -> list[np.ndarray]:
-        """node, a, b and weighted probability of the shortest contexts here."""
-        return [np.concatenate([levels[-1][i] for _, levels, _ in self.levels]) for i in range(4)]
-
-    def predictions(self, above: tuple[np.ndarray, np.ndarray, np.ndarray] | None) -> np.ndarray:
-        """log10 probability of every key's last byte after the ones before.
-
-        ``above`` has, for the nodes one byte shorter than those here, what they and shorter ones ``said`` so far, and
-        the share left ``open``.
-        """
-        total = np.zeros(len(self.keys))
-        for one, levels, places in self.levels:
-            node = levels[-1][0]
-            said, left = np.zeros(len(node)), np.ones(len(node))
-            if above is not None:
-                place = np.searchsorted(above[0], node >> 16 << 8 | node & 255)
-                said, left = above[1][place], above[2][place]
-            for (_, a, b, _, share), place in zip(levels[::-1], places[::-1]):
-                said, left = said + left * share * (b + 0.5) / (a + b + 1), left * (1 - share)
-                said, left = said[place], left[place]
-            total += np.log10(np.where(one == 1, said, 1 - said))
-        return total
+def _levels(keys: np.ndarray, counts: np.ndarray, j: int, depth: int, top: int) -> tuple[np.ndarray, list, list]:
+    """The tree of the ``j``-th decision about the last byte, over contexts of ``depth`` down to ``top`` bytes.
+
+    Returns what every key decides, the nodes level by level as in :func:`_parents`, and where each key or node hangs. Each decision
+    has a tree of its own; callers go through them one by one, so that one at most is in memory.
+    """
+    byte = keys & 255
+    node, place = np.unique(keys >> 8 << 8 | 1 << j | byte >> (8 - j), return_inverse=True)
+    one = byte >> (7 - j) & 1
+    a, b = (np.bincount(place, counts * (one == x), len(node)) for x in (0, 1))
+    levels, places = [(node, a, b, _coded(a, b), np.ones(len(node)))], [place]
+    for _ in range(depth - top):
+        level, place = _parents(*levels[-1][:4])
+        levels.append(level)
+        places.append(place)
+    return one, levels, places
+
+
+def _tops(keys: np.ndarray, counts: np.ndarray, depth: int, top: int) -> list[np.ndarray]:
+    """node, a, b and weighted probability of the contexts of ``top`` bytes."""
+    tops = [_levels(keys, counts, j, depth, top)[1][-1][:4] for j in range(8)]
+    return [np.concatenate(column) for column in zip(*tops)]
+
+
+def _decided(keys: np.ndarray, counts: np.ndarray, j: int, depth: int, top: int, above: tuple | None) -> np.ndarray:
+    """log10 probability of every key's ``j``-th decision."""
+    one, levels, places = _levels(keys, counts, j, depth, top)
+    node = levels[-1][0]
+    said, left = np.zeros(len(node)), np.ones(len(node))
+    if above is not None:
+        place = np.searchsorted(above[0], node >> 16 << 8 | node & 255)
+        said, left = above[1][place], above[2][place]
+    for (_, a, b, _, share), place in zip(levels[::-1], places[::-1]):
+        said, left = said + left * share * (b + 0.5) / (a + b + 1), left * (1 - share)
+        said, left = said[place], left[place]
+    return np.log10(np.where(one == 1, said, 1 - said))
+
+
+def _predictions(keys: np.ndarray, counts: np.ndarray, depth: int, top: int,
+                 above: tuple[np.ndarray, np.ndarray, np.ndarray] | None) -> np.ndarray:
+    """log10 probability of every key's last byte after the ones before.
+
+    ``above`` has, for the nodes one byte shorter than those here, what they and shorter ones ``said`` so far, and
+    the share left ``open``.
+    """
+    total = np.zeros(len(keys))
+    for j in range(8):
+        total += _decided(keys, counts, j, depth, top, above)
+    return total
 
 
 def _common(tops: DataFrame, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
@@ -254,7 +264,7 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame
         words, times = _merged(*found[True])
         rows = [(share, is_word, _packed(k[i:i + MERGED]), _planes(c[i:i + MERGED]), None, None, None, None)
                 for is_word, k, c in ((False, key, n), (True, words, times)) for i in range(0, len(k), MERGED)]
-        tops = [x.tobytes() for x in Subtrees(key, n, depth, top).tops()]
+        tops = [x.tobytes() for x in _tops(key, n, depth, top)]
         rows.append((share, None, None, None, *tops))
         for row in rows:
             yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, (pa.int32(), pa.bool_(), *[pa.binary()] * 6))], names=[
@@ -289,7 +299,7 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame
             keys = [_keys(k) for is_word, k, _ in rows if is_word is kind]
             counts = [_numbers(n) for is_word, _, n in rows if is_word is kind]
             out[kind] = _merged(keys, counts)
-        out[False] = out[False][0], Subtrees(*out[False], depth, top).predictions(above)
+        out[False] = out[False][0], _predictions(*out[False], depth, top, above)
         return out
 
     def answer(index, batch):
