@@ -125,14 +125,22 @@ def _listed(table, depth: int, shares: int):
     numbers, times = numbers[order], np.fromiter(words.values(), np.int64, len(words))[order]
     key, n = _merged(keys, counts)
     del words, keys, counts
-    rows, block = [], table["block"][0].as_py()
-    subtree = (key >> (8 * (depth - min(depth, 2)) + 8)) * 2654435761 >> 12
-    for is_word, key, n, share in ((False, key, n, subtree % shares), (True, numbers, times, numbers % shares)):
-        order = np.argsort(share, kind="stable")
-        cuts = np.flatnonzero(np.diff(share[order])) + 1
-        rows += [(block, is_word, int(share[at[0]]), _packed(key[at]), _planes(n[at])) for at in np.split(order, cuts) if len(at)]
+    rows, block, top = [], table["block"][0].as_py(), min(depth, 2)
+    # Keys are ascending, so those of a subtree are neighbours.
+    ends = np.searchsorted(key, np.arange(256 ** top + 1) << (8 * (depth - top) + 8))
+    subtree = np.flatnonzero(np.diff(ends))
+    share = (subtree * 2654435761 >> 12) % shares
+    for x in np.unique(share):
+        at = [slice(*ends[i:i + 2]) for i in subtree[share == x]]
+        rows.append((block, False, int(x), _packed(np.concatenate([key[i] for i in at])), _planes(np.concatenate([n[i] for i in at]))))
+    del key, n
+    for x in np.unique(numbers % shares):
+        at = numbers % shares == x
+        rows.append((block, True, int(x), _packed(numbers[at]), _planes(times[at])))
     types = (pa.int32(), pa.bool_(), pa.int32(), pa.binary(), pa.binary())
-    return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["block", "is_word", "share", "keys", "n"])
+    out = pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["block", "is_word", "share", "keys", "n"])
+    pa.default_memory_pool().release_unused()  # the worker stays for later tasks
+    return out
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
