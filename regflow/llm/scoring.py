@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regflow.llm.common import row_key, text_bytes
+from regflow.llm.common import batches, row_key, text_bytes
 from regflow.llm.vectors import meet
 from regflow.session import stored
 from regflow.sources.tables import read_table
@@ -99,14 +101,13 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return key[first], np.add.reduceat(n, first) if len(first) else n
 
 
-def _listed(table, depth: int, shares: int):
+def _listed(stream: Iterator[pa.RecordBatch], depth: int, shares: int) -> Iterator[pa.RecordBatch]:
     """A block's byte sequences and words with how often training texts hold them, by the task that knows them."""
-    import pyarrow as pa
-
     words, keys, counts = Counter(), [], []
-    for part in table.select(["text", "train"]).to_batches(max_chunksize=512):
+    for part in batches(stream):
+        block = part.column("block")[0].as_py()
         for train in (True, False):
-            texts = [t for t, x in zip(part.column(0).to_pylist(), part.column(1).to_pylist()) if x is train]
+            texts = [t for t, x in zip(part.column("text").to_pylist(), part.column("train").to_pylist()) if x is train]
             for some in _slices(texts):
                 split = [t.lower().split() for t in texts[some]]
                 for t in split:
@@ -124,23 +125,25 @@ def _listed(table, depth: int, shares: int):
     order = np.argsort(numbers)
     numbers, times = numbers[order], np.fromiter(words.values(), np.int64, len(words))[order]
     key, n = _merged(keys, counts)
-    del words, keys, counts
-    rows, block, top = [], table["block"][0].as_py(), min(depth, 2)
+    del words, keys, counts, part, texts
+    top = min(depth, 2)
+
+    def row(is_word: bool, share: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        cells = (block, pa.int32()), (is_word, pa.bool_()), (share, pa.int32()), (_packed(keys), pa.binary()), (_planes(n), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in cells], names=["block", "is_word", "share", "keys", "n"])
+
     # Keys are ascending, so those of a subtree are neighbours.
     ends = np.searchsorted(key, np.arange(256 ** top + 1) << (8 * (depth - top) + 8))
     subtree = np.flatnonzero(np.diff(ends))
     share = (subtree * 2654435761 >> 12) % shares
     for x in np.unique(share):
         at = [slice(*ends[i:i + 2]) for i in subtree[share == x]]
-        rows.append((block, False, int(x), _packed(np.concatenate([key[i] for i in at])), _planes(np.concatenate([n[i] for i in at]))))
+        yield row(False, int(x), np.concatenate([key[i] for i in at]), np.concatenate([n[i] for i in at]))
     del key, n
     for x in np.unique(numbers % shares):
         at = numbers % shares == x
-        rows.append((block, True, int(x), _packed(numbers[at]), _planes(times[at])))
-    types = (pa.int32(), pa.bool_(), pa.int32(), pa.binary(), pa.binary())
-    out = pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=["block", "is_word", "share", "keys", "n"])
+        yield row(True, int(x), numbers[at], times[at])
     pa.default_memory_pool().release_unused()  # the worker stays for later tasks
-    return out
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -245,15 +248,17 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame
     text's log10 probability; ``base_score`` is that of its single words with one added to every
     count, for comparison. NULL is the empty text. Without training texts, every decision is even.
     """
-    import pyarrow as pa
-
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     top, n_blocks = min(depth, 2), 1 + size // BLOCK
     shares = min(4 * n_blocks, SHARES)
     blocks = docs.select("doc_id", text_bytes().alias("text"), F.coalesce(train, F.lit(False)).alias("train"),
                          F.pmod(row_key(), F.lit(n_blocks)).cast("int").alias("block"))
+
+    def listing(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _listed(stream, depth, shares)
+
     listed = stored(blocks.groupBy("block").applyInArrow(
-        lambda t: _listed(t, depth, shares), "block int, is_word boolean, share int, keys binary, n binary"), "sequences")
+        listing, "block int, is_word boolean, share int, keys binary, n binary"), "sequences")
 
     def merge(stream):
         found: dict[bool, list] = {False: [[], []], True: [[], []]}
