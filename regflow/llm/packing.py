@@ -11,13 +11,16 @@ from __future__ import annotations
 import json
 import os
 import string
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regflow.llm.common import batches, text_bytes
+from regflow.llm.common import text_bytes
 from regflow.session import stored
 from regflow.sources.tables import read_table
 
@@ -27,6 +30,8 @@ END = 1
 REMEMBERED = 800_000
 #: New ones that are encoded together.
 TOGETHER = 10_000
+#: Bytes of text whose distinct words are looked up together.
+TEXT = 16 << 20
 #: Marks that are split from the letters before them.
 MARKS = string.punctuation
 #: Pieces of one length that are ranked together, on average.
@@ -75,25 +80,48 @@ class WordIds:
             self.parts[part] = ids[start:end]
             start = end
 
-    def of(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.decode("utf-8", "replace").replace("\n", " ").split(" ") for t in texts]
-        words = {}
-        for word in set().union(*split):
+    def of_words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words."""
+        if len(self.parts) > REMEMBERED:
+            self.parts = {}
+        bodies, marks = [], {}
+        for at, word in enumerate(words):
             body = word.rstrip(MARKS)
             if body.isalpha():
-                words[word] = body.lower() if body.isascii() or max(body) < "\u0130" else body, word[len(body):]
+                if len(body) < len(word):
+                    marks[at] = word[len(body):]
+                bodies.append(body.lower() if body.isascii() or max(body) < "\u0130" else body)
             else:
-                words[word] = word, ""
-        if len(self.parts) > REMEMBERED:
-            self.parts = {}
-        new = {part for both in words.values() for part in both if part}.difference(self.parts)
+                bodies.append(word)
+        new = set(bodies).union(marks.values()).difference(self.parts, [""])
         letters = [part for part in new if part.isalpha()]
         for some, whole in ((letters, True), (list(new.difference(letters)), False)):
             for at in range(0, len(some), TOGETHER):
                 self._learn(some[at:at + TOGETHER], whole)
         self.parts[""] = b""
-        ids = {word: self.parts[body] + self.parts[marks] if marks else self.parts[body] for word, (body, marks) in words.items()}
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        ids = [*map(self.parts.__getitem__, bodies)]
+        for at, mark in marks.items():
+            ids[at] += self.parts[mark]
+        return ids
+
+    def of(self, texts: pa.Array) -> list[bytes]:
+        """Ids of every text; ``texts`` are UTF-8 bytes."""
+        split = pc.split_pattern(pc.replace_substring(texts, b"\n", b" "), b" ")
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self.of_words([w.decode("utf-8", "replace") for w in words.dictionary.to_pylist()]), pa.binary())
+        found = ids.take(words.indices)  # lies in memory in the order of the texts
+        ends = np.frombuffer(found.buffers()[1], np.int32)[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        data = memoryview(found.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows whose second columns hold about TEXT bytes together."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64)) // TEXT
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end: int = END) -> DataFrame:
@@ -103,17 +131,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end: int = E
     words. Every document ends with id ``end``; only longer ones are cut. ``ids``
     are little-endian unsigned 32-bit numbers. A NULL text is empty: one piece, the end.
     """
-    import pyarrow as pa
-
     with open(tokenizer, encoding="utf-8") as file:
         model = file.read()
     last, width = np.array([end], "<u4").tobytes(), 4 * size
 
     def cut(stream):
         known = WordIds.of_model(model)
-        for batch in batches(stream, 1024):
+        for batch in chain.from_iterable(map(_slices, stream)):
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), known.of(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), known.of(batch.column(1))):
                 ids += last
                 rows += [(doc_id, k, k * size, len(part) // 4, part) for k, part in enumerate(
                     ids[i:i + width] for i in range(0, len(ids), width))]
@@ -218,8 +244,6 @@ def pack(pieces: DataFrame, size: int = SIZE) -> DataFrame:
     Needs doc_id, piece and ``length`` (1 to ``size``); other columns stay. Sequences
     are numbered from 0 and have no gaps between pieces. Repeated rows are packed each.
     """
-    import pyarrow as pa
-
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     lengths = pieces.groupBy("length").agg(F.count(F.lit(1)).alias("alike"))  # at most ``size`` rows
     dealt = _deal(compose(dict(lengths.collect()), size))
