@@ -9,6 +9,7 @@ totals from the corpus, and every document updates its own rate.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 import numpy as np
@@ -112,7 +113,7 @@ def document_rates(soft: DataFrame, targets: Mapping[str, float] = TARGETS, step
     of how the domains overlap: there a step of size 1 closes every gap at once, unless rates would fall
     below 0. The first domain's present tokens set the total, so its documents stay near
     rate 1. A domain with fewer tokens than its target gets ``most`` times those it has: a scarce
-    domain isn't repeated over and over.
+    domain isn't repeated over and over. A warning names the domains that are off their targets after ``steps`` steps.
     """
     import pyarrow as pa
 
@@ -140,6 +141,10 @@ def document_rates(soft: DataFrame, targets: Mapping[str, float] = TARGETS, step
         ahead = now + (_momentum(len(taken) - 1) if taken else 0) * (now - before)
         taken.append(closing @ (ahead - goal))
         before, now = now, total(lambda n, p: (n * _rates(p, taken)) @ p, k)
+    gap = np.abs(now - goal) / max(size.sum(), 1)
+    if gap.max() > TOLERANCE:
+        missed = ", ".join(f"{d} by {g:.2%}" for d, g in zip(targets, gap) if g > TOLERANCE)
+        warnings.warn(f"After {steps} steps these domains are off their targets, in shares of all tokens: {missed}", stacklevel=2)
 
     def rate(stream):
         for batch in stream:
