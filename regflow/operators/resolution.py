@@ -31,8 +31,8 @@ def resolve(raw: DataFrame) -> DataFrame:
     name = F.coalesce(C.normalize_text("partner_name"), F.lit(C.PARTNER_NAME_DEFAULT))
     masked = C.mask_document(doc)
     foreign = C.is_foreign_document(doc) | (doc == F.lit("***999999**"))
-    person = doc.rlike(r"^[0-9]{11}$") | doc.rlike(r"^\*\*\*[0-9]{6}\*\*$")
-    rule = (F.when(doc.rlike(r"^[0-9]{14}$"), F.lit("corporate"))
+    person = doc.rlike(r"^[0-9]{11}\z") | doc.rlike(r"^\*\*\*[0-9]{6}\*\*\z")
+    rule = (F.when(doc.rlike(r"^[0-9]{14}\z"), F.lit("corporate"))
             .when(foreign, F.lit("foreign"))
             .when(person, F.lit("person"))
             .otherwise(F.lit("unresolved")))

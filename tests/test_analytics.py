@@ -103,12 +103,15 @@ def test_entity_resolution_rules(spark):
         ("p", "f", "00000005", "1", "EMPRESA X LTDA", "12345678000199", "22"),
         ("p", "f", "00000006", "2", "SEM DOC", None, "22"),
         ("p", "f", "00000007", "2", "SEM DOC", None, "22"),
+        ("p", "f", "00000008", "1", "EMPRESA X", "12345678000199\n", "22"),
     ], "period string, source_file string, company_id string, partner_type string, partner_name string, "
        "document string, role_code string")
-    ids = {r["company_id"]: r["entity_id"] for r in resolution.resolve(raw).collect()}
+    found = resolution.resolve(raw).collect()
+    ids, rules = ({r["company_id"]: r[c] for r in found} for c in ("entity_id", "match_rule"))
     assert ids["00000001"] == ids["00000002"] != ids["00000003"]
     assert ids["00000004"] == ids["00000005"]
     assert ids["00000006"] != ids["00000007"]
+    assert rules["00000004"] == "corporate" and rules["00000008"] == "unresolved"  # a line end is no part of a number
 
 
 def test_summary_rules(spark):
