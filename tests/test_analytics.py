@@ -84,6 +84,32 @@ def test_near_duplicates_against_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
 
 
+def test_similar_names_without_a_set_number_of_partitions(spark):
+    names = spark.createDataFrame([("1", "PADARIA BOA VISTA LTDA"), ("2", "PADARIA BOA VISTA LTDA."), ("3", "OFICINA DO SUL")],
+                                  "company_id string, legal_name string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    try:
+        found = similarity.similar_pairs(names, "company_id", "legal_name", 0.8).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(r.company_a, r.company_b, r.similarity) for r in found] == [("1", "2", 20 / 21)]
+
+
+def test_dropped_candidates_never_reach_the_threshold(spark):
+    rng = random.Random(8)
+    names = [(i, "".join(rng.choice("ABC ") for _ in range(rng.randint(3, 30)))) for i in range(150)]
+    sets = spark.createDataFrame(names, "id long, name string").withColumn("sh", similarity.shingles("name"))
+    one = similarity.band_buckets(sets, "id", "sh", 1, 1)
+    text = dict(names)
+    for threshold in (0.2, 0.5):
+        dropped = one.alias("a").join(one.alias("b"), ~similarity.may_reach("a", "b", threshold)).select("a._id", "b._id").collect()
+        assert dropped
+        for a, b in dropped:
+            x, y = _shingles(text[a]), _shingles(text[b])
+            assert len(x & y) / len(x | y) < threshold
+
+
 def test_stratified_sample(spark):
     rows = [("p1", "key", f"r{i % 7}") for i in range(50)] + [("p1", "name", "x")] * 3 + [("p2", "key", "y")]
     df = spark.createDataFrame(rows, "period string, rule string, v string")
