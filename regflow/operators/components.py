@@ -9,7 +9,7 @@ from regflow.operators.joins import salted_join
 from regflow.session import stored
 
 
-def _star(links: DataFrame, keep_larger: bool) -> DataFrame:
+def _star(links: DataFrame, keep_larger: bool, name: str) -> DataFrame:
     """Hang neighbours of every node on the smallest node around it.
 
     With ``keep_larger`` a node ``u`` moves its larger neighbours, else itself and its
@@ -17,8 +17,11 @@ def _star(links: DataFrame, keep_larger: bool) -> DataFrame:
     """
     around = (links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
               if keep_larger else links)
-    lowest = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    joined = salted_join(around, lowest, ["u"], F.col("v"))
+    # Most nodes have one neighbour, which the aggregation itself tells; only the others' links need the join.
+    seen = stored(around.groupBy("u").agg(F.min("v").alias("v"), (F.count(F.lit(1)) == 1).alias("single")).select(
+        "u", "v", F.least("u", "v").alias("m"), "single"), name)
+    joined = salted_join(around, seen.filter("not single").select("u", "m"), ["u"], F.col("v")).select("u", "v", "m").unionByName(
+        seen.filter("single").select("u", "v", "m"))
     if keep_larger:
         moved = joined.filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:
@@ -39,8 +42,8 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
     neighbours on the smallest node it sees, then its smaller ones. Each pass about
     halves the distances, so a chain of n nodes takes about log2(n) of them, and no pass
     makes more rows than twice the links. Minimums combine before the shuffle, a busy node's
-    links spread over several tasks, and each pass is a written table, so a lost executor
-    costs one pass at most.
+    links spread over several tasks, and each contraction is a written table, so a lost executor
+    costs one at most.
     """
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(
@@ -51,4 +54,4 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
         if state == before or not state[0]:
             return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
         before = state
-        links = stored(_star(_star(links, True), False), name)
+        links = stored(_star(stored(_star(links, True, name), name), False, name), name)

@@ -47,12 +47,17 @@ def connected_groups(partners: DataFrame) -> DataFrame:
     64-bit hashes until the end. Returns company_id, group_id (smallest company of the
     component), group_size.
     """
+    partners = stored(partners.select(*IDENTITY, "company_id"), "groups")
     node = F.xxhash64("company_id")
     companies = partners.select("company_id").distinct().withColumn("node", node)
     held = partners.filter(F.col("document").isNotNull()).select(*IDENTITY, node.alias("node"))
-    lowest = held.groupBy(*IDENTITY).agg(F.min("node").alias("low"))
+    # Identities found in one company link nothing.
+    lowest = held.groupBy(*IDENTITY).agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").drop("high")
     links = salted_join(held, lowest, IDENTITY, F.col("node")).select("node", "low")
     labels = stored(companies.join(connected_components(links, "groups"), "node", "left").select(
         "company_id", F.coalesce("component", "node").alias("component")), "groups")
-    groups = labels.groupBy("component").agg(F.min("company_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    return salted_join(labels, groups, ["component"], F.col("company_id")).select("company_id", "group_id", "group_size")
+    groups = stored(labels.groupBy("component").agg(
+        F.min("company_id").alias("group_id"), F.count(F.lit(1)).alias("group_size")), "groups")
+    alone = groups.filter("group_size = 1").select(F.col("group_id").alias("company_id"), "group_id", "group_size")
+    return salted_join(labels, groups.filter("group_size > 1"), ["component"], F.col("company_id")).select(
+        "company_id", "group_id", "group_size").unionByName(alone)

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from regflow.operators import components
 from regflow.operators.components import connected_components
 from regflow.operators.joins import salted_join
 
@@ -39,6 +40,19 @@ def test_chain_hub_and_random_links(spark):
     assert got == expected(pairs)
 
 
+def test_nodes_with_one_neighbour_need_no_join(spark, monkeypatch):
+    joined = []
+
+    def counted(rows, lookup, *how):
+        joined.append(lookup.count())
+        return salted_join(rows, lookup, *how)
+
+    monkeypatch.setattr(components, "salted_join", counted)
+    links = spark.createDataFrame([(1, 2 + i) for i in range(50)], "a long, b long")
+    assert {r.node: r.component for r in connected_components(links).collect()} == {2 + i: 1 for i in range(50)}
+    assert max(joined) == 1
+
+
 def test_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
