@@ -68,11 +68,17 @@ def _word_number(word: bytes) -> int:
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with all their lowest bytes first, then the next ones: small numbers compress well so."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """64-bit numbers, compressed, after how many they are.
+
+    All their lowest bytes come first, then the next ones: small numbers compress well so. They are compressed here
+    because Spark holds many rows at once, as they are, when it reads, sorts and hands them to workers.
+    """
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _numbers(planes: bytes) -> np.ndarray:
+def _numbers(packed: bytes) -> np.ndarray:
+    planes = pa.decompress(memoryview(packed)[8:], 8 * int.from_bytes(packed[:8], "little"), "zstd")
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 

@@ -6,9 +6,10 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from regflow.llm.scoring import score_texts
+from regflow.llm.scoring import _keys, _numbers, _packed, _planes, score_texts
 
 
 class Tree:
@@ -101,3 +102,11 @@ def test_held_out_texts_score_better_than_by_single_words(spark):
     docs = spark.createDataFrame([(i, text()) for i in range(400)], "doc_id long, text string")
     held = [r for r in score_texts(docs, docs.doc_id % 7 != 2).collect() if not r.trained]
     assert len(held) == 57 and all(r.score > r.base_score for r in held)
+
+
+def test_sequences_travel_in_few_bytes():
+    keys = np.cumsum(np.random.default_rng(1).integers(1, 1 << 16, 100_000))
+    counts = np.where(np.arange(len(keys)) % 10, 1, 300)
+    for numbers, pack, unpack, most in ((keys, _packed, _keys, 3), (counts, _planes, _numbers, 1)):
+        assert (unpack(pack(numbers)) == numbers).all() and len(pack(numbers)) < most * len(numbers)
+        assert len(unpack(pack(numbers[:0]))) == 0
