@@ -13,8 +13,8 @@ it holds, and scores its documents with the answers.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ DEPTH = 6
 #: Bytes of text in a block, and in what is turned into numbers at once.
 BLOCK = 20 << 20
 SLICE = 1 << 20
+#: Most texts that are turned into numbers at once: as many as one byte can tell apart.
+TEXTS = 256
 #: Most tasks that subtrees and words are dealt to, and keys that a task merges at once.
 SHARES = 4096
 MERGED = 4 << 20
@@ -38,35 +40,39 @@ MERGED = 4 << 20
 RANGE = 1 << 18
 
 
-def _sequences(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the ``depth`` before it as a number, text after text, and where texts start.
+def _sequences(texts: list[list[bytes]], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte with the ``depth`` before it as a number, text after text, and how many each text has.
 
-    The byte itself is lowest, the one just before it highest. Before a text stand line ends, as if another had
-    ended. Between two texts lie ``depth`` numbers of no use.
+    Texts are words; one blank stands between two, and a line end closes a text. The byte itself is lowest in its number, the
+    one just before it highest. Before a text stand line ends, as if another had ended.
     """
-    data = np.frombuffer(b"".join(b"\n" * depth + t for t in texts), np.uint8).astype(np.int64)
-    out = data[depth:].copy()
-    for j in range(1, depth + 1):
-        out |= data[depth - j:len(data) - j] << (8 * (depth + 1 - j))
-    return out, np.cumsum([0, *[len(t) + depth for t in texts]])[:-1]
+    streams = [b"\n" * depth + b" ".join(t) + b"\n" for t in texts]
+    lengths = np.array([*map(len, streams)])
+    data = b"".join(streams) + bytes(8)
+    use = np.ones(len(data) - 8 - depth, bool)
+    for end in np.cumsum(lengths)[:-1]:
+        use[end - depth:end] = False
+    eight = np.ndarray(len(use), "<i8", data, strides=(1,))[use]  # the bytes from each place on, first one lowest
+    return (eight & (1 << 8 * depth) - 1) << 8 | eight >> 8 * depth & 255, lengths - depth
+
+
+def _words(texts: list[list[bytes]]) -> np.ndarray:
+    """Every word as a number."""
+    from xxhash import xxh3_64_intdigest
+    return (np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(texts)), np.uint64) >> np.uint64(1)).view(np.int64)
 
 
 def _slices(texts: list[bytes]) -> list[slice]:
-    """Neighbouring texts of about SLICE bytes together."""
+    """Neighbouring texts of about SLICE bytes together, at most TEXTS."""
     ends, size, start = [], 0, 0
     for i, text in enumerate(texts):
         size += len(text)
-        if size >= SLICE or i + 1 == len(texts):
+        if size >= SLICE or i + 1 in (len(texts), start + TEXTS):
             ends.append(slice(start, i + 1))
             start, size = i + 1, 0
     return ends
 
 
-def _word_number(word: bytes) -> int:
-    import xxhash
-    return xxhash.xxh3_64_intdigest(word) >> 1
-
-
 def _planes(numbers: np.ndarray) -> bytes:
     """64-bit numbers, compressed, after how many they are.
 
@@ -107,31 +113,29 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return key[first], np.add.reduceat(n, first) if len(first) else n
 
 
+def _hold(held: list[list[np.ndarray]], keys: np.ndarray, counts: np.ndarray) -> None:
+    """Adds ascending keys and their counts to those held, which are merged when the later ones outweigh the first."""
+    held[0].append(keys)
+    held[1].append(counts)
+    if len(held[0]) > 1 and sum(map(len, held[0][1:])) > max(MERGED, len(held[0][0])):
+        held[:] = ([x] for x in _merged(*held))
+
+
 def _listed(stream: Iterator[pa.RecordBatch], depth: int, shares: int) -> Iterator[pa.RecordBatch]:
     """A block's byte sequences and words with how often training texts hold them, by the task that knows them."""
-    words, keys, counts = Counter(), [], []
+    words, sequences = [[], []], [[], []]
     for part in batches(stream):
         block = part.column("block")[0].as_py()
         for train in (True, False):
             texts = [t for t, x in zip(part.column("text").to_pylist(), part.column("train").to_pylist()) if x is train]
             for some in _slices(texts):
                 split = [t.lower().split() for t in texts[some]]
-                for t in split:
-                    words.update(t) if train else words.update(dict.fromkeys(t, 0))
-                found, starts = _sequences([b" ".join(t) + b"\n" for t in split], depth)
-                use = np.ones(len(found), bool)
-                for start in starts[1:]:
-                    use[start - depth:start] = False
-                key, n = np.unique(found[use], return_counts=True)
-                keys.append(key)
-                counts.append((n if train else np.zeros_like(n)).astype(np.int32))
-        if len(keys) > 8:
-            keys, counts = ([x] for x in _merged(keys, counts))
-    numbers = np.fromiter(map(_word_number, words), np.int64, len(words))
-    order = np.argsort(numbers)
-    numbers, times = numbers[order], np.fromiter(words.values(), np.int64, len(words))[order]
-    key, n = _merged(keys, counts)
-    del words, keys, counts, part, texts
+                for held, found in (words, _words(split)), (sequences, _sequences(split, depth)[0]):
+                    key, n = np.unique(found, return_counts=True)
+                    _hold(held, key, (train * n).astype(np.int32))
+    numbers, times = _merged(*words)
+    key, n = _merged(*sequences)
+    del words, sequences, part, texts
     top = min(depth, 2)
 
     def row(is_word: bool, share: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -229,6 +233,19 @@ def _predictions(keys: np.ndarray, counts: np.ndarray, depth: int, top: int,
     return total
 
 
+def _sums(found: np.ndarray, lengths: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values of each text's ``found`` numbers, summed; ``lengths`` says how many each of at most TEXTS texts has.
+
+    Numbers are sorted with their text in the lowest byte, so that each is looked up once, and near the one before.
+    """
+    both = found.view(np.uint64) << np.uint64(8) | np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
+    both.sort()
+    number = (both >> np.uint64(8)).view(np.int64)
+    first = np.flatnonzero(np.diff(number, prepend=-1))
+    value = values[np.searchsorted(keys, number[first])]
+    return np.bincount((both & np.uint64(255)).view(np.int64), np.repeat(value, np.diff(first, append=len(number))), len(lengths))
+
+
 def _common(tops: DataFrame, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """What the contexts shorter than ``top`` (1 or 2) bytes say: at most 65,280 nodes, whatever the corpus."""
     if not top:
@@ -272,11 +289,7 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame
         for batch in stream:
             share = batch.column("share")[0].as_py() if batch.num_rows else share
             for is_word, keys, n in zip(*(batch.column(c).to_pylist() for c in ("is_word", "keys", "n"))):
-                held = found[is_word]
-                held[0].append(_keys(keys))
-                held[1].append(_numbers(n))
-                if len(held[0]) > 1 and sum(map(len, held[0][1:])) > max(MERGED, len(held[0][0])):
-                    held[:] = ([x] for x in _merged(*held))
+                _hold(found[is_word], _keys(keys), _numbers(n))
         if share is None:
             return
         key, n = _merged(*found[False])
@@ -339,25 +352,16 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH) -> DataFrame
             value = np.concatenate([np.zeros(0, dtype), *[np.frombuffer(v, dtype) for is_word, _, v in rows if is_word is kind]])
             order = np.argsort(key)
             table[kind] = key[order], value[order]
-        (key, value), (numbers, counts) = table[False], table[True]
-        count: dict[bytes, float] = {}
-        out, texts = [], left["text"].to_pylist()
-        whole = n_train + distinct + 1
+        whole, out, texts = n_train + distinct + 1, [], left["text"].to_pylist()
         for part in _slices(texts):
             split = [t.lower().split() for t in texts[part]]
-            new = list(set().union(*split).difference(count))
-            place = np.searchsorted(numbers, np.fromiter(map(_word_number, new), np.int64, len(new)))
-            count.update(zip(new, counts[place].tolist()))
-            streams = [b" ".join(t) + b"\n" for t in split]
-            found, starts = _sequences(streams, depth)
-            listed_once = pa.array(found).dictionary_encode()  # few of them, so few are looked up
-            place = np.minimum(np.searchsorted(key, listed_once.dictionary.to_numpy()), len(key) - 1)
-            logs = value[place][listed_once.indices.to_numpy()]
-            for t, stream, start in zip(split, streams, starts):
-                c = np.array([*map(count.__getitem__, t), ends])
-                out.append((len(c), int((c > 0).sum()), float(np.log10((c + 1) / whole).sum()),
-                            float(logs[start:start + len(stream)].sum(dtype=np.float64))))
-        columns = [pa.array(c, k) for c, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+            n_words = [*map(len, split)]
+            count = table[True][1][np.searchsorted(table[True][0], _words(split))]
+            text = np.repeat(np.arange(len(split)), n_words)
+            known, base = (np.bincount(text, x, len(split)) for x in (count > 0, np.log10((count + 1) / whole)))
+            out.append((np.add(n_words, 1), known + (ends > 0), base + math.log10((ends + 1) / whole),
+                        _sums(*_sequences(split, depth), *table[False])))
+        columns = [np.concatenate(c).astype(k) for c, k in zip(zip(*out), (np.int64, np.int64, np.float64, np.float64))]
         return pa.table([left["doc_id"], left["train"], *columns],
                         names=["doc_id", "trained", "n_tokens", "n_known", "base_score", "score"])
 

@@ -7,8 +7,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from regflow.llm import scoring
 from regflow.llm.scoring import _keys, _numbers, _packed, _planes, score_texts
 
 
@@ -110,3 +112,26 @@ def test_sequences_travel_in_few_bytes():
     for numbers, pack, unpack, most in ((keys, _packed, _keys, 3), (counts, _planes, _numbers, 1)):
         assert (unpack(pack(numbers)) == numbers).all() and len(pack(numbers)) < most * len(numbers)
         assert len(unpack(pack(numbers[:0]))) == 0
+
+
+def test_sequences_of_short_texts_are_merged_seldom(monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefgh", k=12)).encode() for _ in range(40 * 512)]
+    sizes, merged = [], scoring._merged
+    monkeypatch.setattr(scoring, "_merged", lambda keys, counts: sizes.append(sum(map(len, keys))) or merged(keys, counts))
+    block = pa.record_batch({"block": pa.array([0] * len(texts), pa.int32()), "text": texts, "train": [i % 7 != 2 for i in range(len(texts))]})
+    listed = [r for r in scoring._listed(iter([block]), 6, 4) if not r.column("is_word")[0].as_py()]
+    assert sum(int(_numbers(r.column("n")[0].as_py()).sum()) for r in listed) == 13 * sum(block.column("train").to_pylist())
+    assert sum(sizes) <= 2 * 13 * len(texts)
+
+
+def test_sums_look_each_number_up_once(monkeypatch):
+    rng = np.random.default_rng(4)
+    keys, lengths = np.unique(rng.integers(0, 1 << 56, 500)), rng.integers(1, 40, scoring.TEXTS)
+    values = rng.random(len(keys))
+    at = rng.integers(0, len(keys), lengths.sum())
+    wanted = [values[x].sum() for x in np.split(at, np.cumsum(lengths)[:-1])]
+    search, asked = np.searchsorted, []
+    monkeypatch.setattr(np, "searchsorted", lambda a, v: asked.append(len(v)) or search(a, v))
+    assert scoring._sums(keys[at], lengths, keys, values) == pytest.approx(wanted)
+    assert asked == [len(np.unique(at))]
